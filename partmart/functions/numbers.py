@@ -63,3 +63,9 @@ def round_half_up(c, scale: int, precision: int = 18) -> Column:
 def round_double(c, scale: int) -> Column:
     """Half-up rounding of a double that stays a double."""
     return round_half_up(c, scale, 38).cast("double")
+
+
+def ratio(num, den) -> Column:
+    """num / den as a double; NULL when den is 0 or either side is NULL."""
+    n, d = _col(num), _col(den)
+    return F.when(d != 0, n.cast("double") / d.cast("double"))

@@ -54,31 +54,33 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequenc
     """One row per group with one column per probability (exact, interpolated).
 
     Groups without a non-NULL value are absent; ``n`` is the count of values.
+    NULL group values form their own group.
     """
     groups = list(groups)
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
-    ranked = ranked_values(df, value, groups)
-    counts = ranked.groupBy(*groups).agg(F.max("_n").alias("n")) if groups else None
-    spark = df.sparkSession
-    probs_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_qi int, _p double")
-    if groups:
-        targets = counts.crossJoin(F.broadcast(probs_df))
-    else:
-        targets = ranked.agg(F.max("_n").alias("n")).where(F.col("n").isNotNull()).crossJoin(probs_df)
-    targets = (targets
+    keyed = df.select(F.to_json(F.struct(*[F.col(g) for g in groups])).alias("_gk") if groups else F.lit("").alias("_gk"),
+                      *groups, F.col(value).alias("_val"))
+    labels = keyed.select("_gk", *groups).distinct() if groups else None
+    ranked = ranked_values(keyed.select("_gk", "_val"), "_val", ["_gk"])
+    counts = ranked.groupBy("_gk").agg(F.max("_n").alias("n"))
+    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+    targets = (counts.select("_gk", "n", F.posexplode(probs_arr).alias("_qi", "_p"))
                .withColumn("_pos", (F.col("n") - 1) * F.col("_p"))
                .withColumn("_lo", F.floor("_pos").cast("bigint"))
                .withColumn("_hi", F.ceil("_pos").cast("bigint"))
                .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    wanted = targets.select(*groups, "_qi", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-    picked = ranked.join(wanted, [*groups, "_rank"]).select(*groups, "_qi", "_rank", "_v")
-    lo = picked.select(*groups, "_qi", F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*groups, "_qi", F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    values = (targets.join(lo, [*groups, "_qi", "_lo"]).join(hi, [*groups, "_qi", "_hi"])
-              .select(*groups, "n", "_qi",
+    wanted = targets.select("_gk", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
+    picked = ranked.join(wanted, ["_gk", "_rank"]).select("_gk", "_rank", "_v")
+    lo = picked.select("_gk", F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select("_gk", F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
+    values = (targets.join(lo, ["_gk", "_lo"]).join(hi, ["_gk", "_hi"])
+              .select("_gk", "n", "_qi",
                       (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
-    wide = values.groupBy(*groups, "n").pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
-    return wide.select(*groups, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    wide = values.groupBy("_gk", "n").pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
+    out = wide.select("_gk", "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    if groups:
+        out = labels.join(out, "_gk")
+    return out.select(*groups, "n", *names)
 
 
 def batch_quantiles(df: DataFrame, value: str, probs: Sequence[float],

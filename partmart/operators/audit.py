@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import round_half_up
+from ..functions.numbers import ratio, round_half_up
 from ..functions.quantiles import batch_quantiles
 from ..params import AS_OF, AUDIT_FACTORS, AlertParams, SeverityThresholds
 from .origins import factor_of, priced_origin_of_country
@@ -42,7 +42,7 @@ def stock_margins(stock: DataFrame, history: DataFrame, lists=("09", "04"), as_o
     rows = stock.withColumn("list_id", F.explode(F.array(*[F.lit(x) for x in lists])))
     df = rows.join(prices.select("item_id", "list_id", "price"), ["item_id", "list_id"], "left")
     margin = F.when((F.col("price") != 0) & F.col("unit_cost").isNotNull(),
-                    F.try_divide((F.col("price") - F.col("unit_cost")) * 100, F.col("price")).cast("double"))
+                    ratio((F.col("price") - F.col("unit_cost")) * 100, F.col("price")))
     latest = F.greatest("last_purchase", "last_sale", "last_issue")
     idle = F.when(latest.isNotNull(), F.datediff(F.lit(as_of), latest)).otherwise(
         F.datediff(F.lit(as_of), F.col("last_receipt")))

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numbers import ratio
+
 from ..functions.quantiles import quantiles
 from ..operators import audit as au
 from ..operators.origins import factor_of, origin_of_country
@@ -133,7 +135,7 @@ def cost_to_list_ratio(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     scored = audit_frames(t)["scored"].join(au.list_price_of(t.price_history, "09"), "item_id", "left")
     ratio = F.when(F.col("list_price") != 0,
-                   F.try_divide(F.col("landed_local") * 100, F.col("list_price")).cast("double"))
+                   ratio(F.col("landed_local") * 100, F.col("list_price")))
     r = scored.withColumn("ratio", ratio)
     return r.agg(F.count("ratio").alias("items"), F.count_if(F.col("ratio") >= 85).alias("n_85"),
                  F.count_if(F.col("ratio") >= 100).alias("n_100"),
