@@ -2,10 +2,11 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
 buffer, which fails when a batch or group holds a large share of the rows.
-Here values are range-partitioned and sorted once; each row's rank inside its
-group is its position in the sorted partition plus the count of the group's
-rows in earlier partitions (a table with at most partitions x groups rows).
-Only the rows at the ranks that a quantile needs are then kept.
+Here values are range-partitioned and sorted once. A small table with one row
+per (partition, group) gives each group's count and each partition's offset in
+the group, from which the partition and in-partition position of every rank a
+quantile needs is computed. Only those rows are then picked from the sorted
+data through a broadcast join with that small table.
 
 Quantile q of n sorted values is linear interpolation between the values at
 0-based positions floor((n - 1) q) and ceil((n - 1) q).
@@ -21,66 +22,55 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
-def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (),
-                  partitions: int | None = None) -> DataFrame:
-    """Non-NULL ``value`` rows with ``_rank`` (0-based, ascending) and ``_n`` per group."""
-    groups = list(groups)
-    v = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*groups, "_v"]
-    ordered = (v.repartitionByRange(n_parts, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    pieces = ordered.groupBy("_pid", *groups).agg(F.count("*").alias("_cnt"),
-                                                   F.min("_local").alias("_first"))
-    w = Window.partitionBy(*groups).orderBy("_pid") if groups else Window.orderBy("_pid")
-    pieces = (pieces
-              .withColumn("_offset", F.coalesce(
-                  F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_n", F.sum("_cnt").over(
-                  (Window.partitionBy(*groups) if groups else Window.partitionBy())
-                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    ranked = ordered.join(pieces, ["_pid", *groups])
-    return ranked.select(*groups, "_v",
-                         (F.col("_offset") + F.col("_local") - F.col("_first")).alias("_rank"),
-                         "_n")
-
-
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-              names: Sequence[str] | None = None) -> DataFrame:
-    """One row per group with one column per probability (exact, interpolated).
+              names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """One row per group with ``n`` and one column per probability (exact, interpolated).
 
-    Groups without a non-NULL value are absent; ``n`` is the count of values.
-    NULL group values form their own group.
+    Groups without a non-NULL value are absent; NULL group values form their own group.
     """
     groups = list(groups)
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
-    keyed = df.select(F.to_json(F.struct(*[F.col(g) for g in groups])).alias("_gk") if groups else F.lit("").alias("_gk"),
-                      *groups, F.col(value).alias("_val"))
-    labels = keyed.select("_gk", *groups).distinct() if groups else None
-    ranked = ranked_values(keyed.select("_gk", "_val"), "_val", ["_gk"])
-    counts = ranked.groupBy("_gk").agg(F.max("_n").alias("n"))
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gk = F.to_json(F.struct(*[F.col(g) for g in groups])) if groups else F.lit("")
+    grp = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(1).alias("_none"))
+    v = (df.select(gk.alias("_gk"), grp.alias("_grp"), F.col(value).cast("double").alias("_v"))
+         .where(F.col("_v").isNotNull()))
+    ordered = (v.repartitionByRange(n_parts, "_gk", "_v").sortWithinPartitions("_gk", "_v")
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .select("_gk", "_grp", "_v", F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
+                       F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local")))
+    pieces = ordered.groupBy("_pid", "_gk").agg(F.count("*").alias("_cnt"), F.min("_local").alias("_first"),
+                                                F.first("_grp").alias("_grp"))
+    before = Window.partitionBy("_gk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_gk")
+    pieces = (pieces.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+              .withColumn("n", F.sum("_cnt").over(whole)))
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (counts.select("_gk", "n", F.posexplode(probs_arr).alias("_qi", "_p"))
+    targets = (pieces.select("_gk", "n").distinct()
+               .select("_gk", "n", F.posexplode(probs_arr).alias("_qi", "_p"))
                .withColumn("_pos", (F.col("n") - 1) * F.col("_p"))
                .withColumn("_lo", F.floor("_pos").cast("bigint"))
                .withColumn("_hi", F.ceil("_pos").cast("bigint"))
                .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    wanted = targets.select("_gk", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
-    picked = ranked.join(wanted, ["_gk", "_rank"]).select("_gk", "_rank", "_v")
+    ranks = targets.select("_gk", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
+    # place each wanted rank in its partition: offset <= rank < offset + count
+    where = (ranks.join(pieces.select("_gk", "_pid", "_offset", "_cnt", "_first"), "_gk")
+             .where((F.col("_rank") >= F.col("_offset")) & (F.col("_rank") < F.col("_offset") + F.col("_cnt")))
+             .select("_gk", "_rank", "_pid", (F.col("_first") + F.col("_rank") - F.col("_offset")).alias("_local")))
+    picked = ordered.select("_pid", "_local", "_v").join(F.broadcast(where), ["_pid", "_local"]).select(
+        "_gk", "_rank", "_v")
     lo = picked.select("_gk", F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = picked.select("_gk", F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
     values = (targets.join(lo, ["_gk", "_lo"]).join(hi, ["_gk", "_hi"])
-              .select("_gk", "n", "_qi",
-                      (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
-    wide = values.groupBy("_gk", "n").pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
-    out = wide.select("_gk", "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+              .select("_gk", "n", "_qi", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
+    wide = values.groupBy("_gk", "n").agg(
+        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
     if groups:
-        out = labels.join(out, "_gk")
-    return out.select(*groups, "n", *names)
+        labels = pieces.groupBy("_gk").agg(F.first("_grp").alias("_grp"))
+        wide = wide.join(labels, "_gk").select(*[F.col(f"_grp.{g}").alias(g) for g in groups], "n", *names)
+        return wide
+    return wide.select("n", *names)
 
 
 def batch_quantiles(df: DataFrame, value: str, probs: Sequence[float],
