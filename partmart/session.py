@@ -42,3 +42,19 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def work_dir(spark: SparkSession) -> str:
+    """Shared folder for checkpoints, stream state and written intermediate tables.
+
+    It is ``spark.checkpoint.dir``. Only a local session without that setting
+    gets a fresh private temporary folder, which is then set as its checkpoint dir.
+    """
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="partmart-")
+    return checkpoint_dir(spark, folder)
