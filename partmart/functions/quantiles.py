@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 _LOCAL_BITS = 33
 
 
@@ -40,6 +42,10 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequenc
                .withColumn("_mid", F.monotonically_increasing_id())
                .select("_gk", "_grp", "_v", F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
                        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local")))
+    # The sorted values are read twice (partition sizes, then the picked ranks); both
+    # reads must see the same range bounds and row ids, and the input is computed once.
+    work_dir(spark)
+    ordered = ordered.checkpoint(eager=True)
     pieces = ordered.groupBy("_pid", "_gk").agg(F.count("*").alias("_cnt"), F.min("_local").alias("_first"),
                                                 F.first("_grp").alias("_grp"))
     before = Window.partitionBy("_gk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 _LOCAL_BITS = 33
 
 
@@ -23,7 +25,10 @@ def _sorted_with_partition_ids(df: DataFrame, order: Sequence[Column | str], par
                .withColumn("_mid", F.monotonically_increasing_id())
                .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
                .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    return ordered
+    # Read twice (partition sizes, then the rows): both reads must see the same
+    # range bounds and row ids, so the sorted rows are written once.
+    work_dir(spark)
+    return ordered.checkpoint(eager=True)
 
 
 def dense_positions(df: DataFrame, order: Sequence[Column | str], name: str = "position",

@@ -134,9 +134,9 @@ def cost_to_list_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Last landed purchase as a percent of list-09 price, with threshold counts."""
     t = Tables(spark, root)
     scored = audit_frames(t)["scored"].join(au.list_price_of(t.price_history, "09"), "item_id", "left")
-    ratio = F.when(F.col("list_price") != 0,
-                   ratio(F.col("landed_local") * 100, F.col("list_price")))
-    r = scored.withColumn("ratio", ratio)
+    pct = F.when(F.col("list_price") != 0,
+                 ratio(F.col("landed_local") * 100, F.col("list_price")))
+    r = scored.withColumn("ratio", pct)
     return r.agg(F.count("ratio").alias("items"), F.count_if(F.col("ratio") >= 85).alias("n_85"),
                  F.count_if(F.col("ratio") >= 100).alias("n_100"),
                  F.count_if((F.col("ratio") >= 80) & (F.col("landed_change") > 0)).alias("n_80_rising"))
