@@ -15,6 +15,7 @@ from ..operators import audit as au
 from ..operators.origins import factor_of, origin_of_country
 from ..params import AS_OF, AUDIT_FACTORS, PIPELINE_FACTORS, AlertParams
 from ..sources.tables import Tables
+from .duckdb_sql import audit_chain, current_prices, factor, region, stock_margin_rows, stock_rows
 
 SEVERITIES = ["critical", "moderate-high", "moderate-low", "aligned", "no data"]
 
@@ -180,3 +181,76 @@ def classify_origin(spark: SparkSession, root: str) -> DataFrame:
     imports = Tables(spark, root).import_lines
     o = origin_of_country("country")
     return imports.select("line_id", o.alias("origin"), factor_of(o, PIPELINE_FACTORS).alias("factor"))
+
+
+CURRENT_LIST_PRICE_SQL = f"WITH {current_prices()} SELECT * FROM cl"
+
+STOCK_MARGINS_SQL = f"""WITH {stock_rows()}, {current_prices()}, {stock_margin_rows()}
+SELECT item_id, site, warehouse, list_id, available, price, margin, idle_days FROM sm"""
+
+BEST_MARGIN_PER_PART_SQL = f"""WITH {stock_rows()}, {current_prices()}, {stock_margin_rows()}
+SELECT item_id, max(margin) FILTER (WHERE on_hand > 0) AS best_margin FROM sm WHERE list_id = '09' GROUP BY item_id"""
+
+COST_TIERS_SQL = f"""WITH {audit_chain()}
+SELECT item_id, low_cost, mid_cost, high_cost, total_stock, n_warehouses FROM tiers"""
+
+LAST_TWO_PURCHASES_SQL = f"""WITH {audit_chain()}
+SELECT item_id, last_import, last_date, last_usd, last_fx, last_country, prev_import, prev_date, prev_usd, prev_fx
+FROM l2"""
+
+PURCHASE_VARIATION_SQL = f"WITH {audit_chain()} SELECT * FROM var"
+
+COST_GAP_SQL = f"WITH {audit_chain()} SELECT item_id, landed_local, gap, rel_gap FROM gaps"
+
+COST_SEVERITY_SQL = f"WITH {audit_chain()} SELECT item_id, severity, severity_rank FROM sevr"
+
+ALERT_SCORE_SQL = f"WITH {audit_chain()} SELECT item_id, p, c, score, significant, quadrant FROM sc"
+
+AUDIT_SUMMARY_SQL = f"""WITH {audit_chain()}
+SELECT segment, count(*) AS items,
+       count(*) FILTER (WHERE severity = 'critical') AS critical,
+       count(*) FILTER (WHERE severity = 'moderate-high') AS moderate_high,
+       count(*) FILTER (WHERE severity = 'moderate-low') AS moderate_low,
+       count(*) FILTER (WHERE severity = 'aligned') AS aligned,
+       count(*) FILTER (WHERE severity = 'no data') AS no_data,
+       avg(gap::DOUBLE) AS mean_gap, quantile_cont(gap::DOUBLE, 0.5) AS median_gap,
+       avg(score) AS mean_score, max(score) AS max_score,
+       100.0 * count(*) FILTER (WHERE significant) / count(*) AS pct_significant,
+       sum(coalesce(mid_cost, 0)::DECIMAL(38,6) * total_stock)::DOUBLE AS exposed_mid,
+       sum(high_cost::DECIMAL(38,6) * total_stock)::DOUBLE AS exposed_full
+FROM seg GROUP BY segment"""
+
+PRICE_DIRECTION_SQL = f"""WITH {audit_chain()},
+d AS (SELECT item_id, CASE WHEN landed_change * 100 > 5 THEN 'up' WHEN landed_change * 100 < -5 THEN 'down'
+                           ELSE 'flat' END AS direction FROM sc WHERE landed_change IS NOT NULL),
+sd AS (SELECT seg.segment, d.direction FROM seg JOIN d USING (item_id))
+SELECT s.segment, dirs.direction, count(sd.direction) AS items
+FROM (SELECT DISTINCT segment FROM seg) s CROSS JOIN (VALUES ('up'), ('down'), ('flat')) dirs(direction)
+LEFT JOIN sd ON sd.segment = s.segment AND sd.direction = dirs.direction
+GROUP BY s.segment, dirs.direction"""
+
+COST_TO_LIST_RATIO_SQL = f"""WITH {audit_chain()}, {current_prices()},
+r AS (SELECT sc.*, CASE WHEN cl.price <> 0 THEN 100 * sc.landed_local::DOUBLE / cl.price::DOUBLE END AS ratio
+      FROM sc LEFT JOIN cl ON cl.item_id = sc.item_id AND cl.list_id = '09')
+SELECT count(ratio) AS items, count(*) FILTER (WHERE ratio >= 85) AS n_85,
+       count(*) FILTER (WHERE ratio >= 100) AS n_100,
+       count(*) FILTER (WHERE ratio >= 80 AND landed_change > 0) AS n_80_rising
+FROM r"""
+
+ACTION_PLAN_SQL = f"""WITH {audit_chain()},
+pr AS (SELECT item_id, severity, (c * 0.60 + p * 0.25 + score * 0.15)
+              * CASE severity WHEN 'critical' THEN 1.5 WHEN 'moderate-high' THEN 1.2 ELSE 1.0 END AS priority
+       FROM sc)
+SELECT (row_number() OVER (ORDER BY priority DESC, item_id))::INT AS position, item_id, priority, severity
+FROM pr ORDER BY priority DESC, item_id LIMIT 20"""
+
+REVIEW_QUEUE_SQL = f"""WITH {audit_chain()}
+SELECT (row_number() OVER (ORDER BY severity_rank DESC, item_id))::INT AS position, item_id, severity
+FROM sevr ORDER BY severity_rank DESC, item_id LIMIT 100"""
+
+STOCK_AUDIT_REFRESH_SQL = f"""WITH {audit_chain()}
+SELECT item_id, low_cost, mid_cost, high_cost, total_stock, landed_local, gap, rel_gap, severity FROM sevr"""
+
+CLASSIFY_ORIGIN_SQL = f"""
+SELECT line_id, {region('country')} AS origin, ({factor('country', 1.25, 1.25, 1.5)})::DOUBLE AS factor
+FROM import_lines"""
