@@ -11,6 +11,7 @@ from ..operators import audit as au
 from ..operators import catalog as cat
 from ..operators import margins as mg
 from ..sources.tables import Tables
+from .duckdb_sql import attributes, current_prices, stock_margin_rows, stock_rows
 
 
 def _priced(t: Tables, list_id: str = "09") -> DataFrame:
@@ -83,5 +84,54 @@ def sample_rows(spark: SparkSession, root: str, n: int = 12000, seed: int = 42)
     """Repeatable sample of at most n stock rows, ordered by an MD5 of key and seed (a sampling operator)."""
     stock = Tables(spark, root).warehouse_stock
     h = F.md5(F.concat_ws("|", F.col("item_id").cast("string"), F.col("warehouse"), F.lit(str(seed))))
-    return (stock.withColumn("_h", h).orderBy("_h").limit(n)
+    return (stock.withColumn("_h", h).orderBy("_h", "item_id", "site", "warehouse").limit(n)
             .select("item_id", "site", "warehouse", "on_hand", "unit_cost"))
+
+
+_PRICED = f"{stock_rows()}, {current_prices()}, {stock_margin_rows()}"
+_BAND = ("CASE WHEN margin IS NULL THEN 'no data' WHEN margin < 15 THEN '<15' WHEN margin < 30 THEN '15-30' "
+         "WHEN margin < 50 THEN '30-50' WHEN margin < 60 THEN '50-60' ELSE '>=60' END")
+
+MARGIN_KPIS_SQL = f"""WITH {_PRICED},
+a AS (SELECT count(DISTINCT item_id) AS items, sum(coalesce(on_hand, 0))::DECIMAL(18,4) AS units,
+             sum(coalesce(on_hand, 0)::DECIMAL(38,4) * coalesce(unit_cost, 0))::DOUBLE AS value,
+             sum(coalesce(on_hand, 0)::DECIMAL(38,4) * coalesce(price, 0))::DOUBLE AS qp
+      FROM sm WHERE list_id = '09')
+SELECT items, units, value, qp - value AS margin, CASE WHEN qp <> 0 THEN 100 * (1 - value / qp) END AS margin_pct,
+       CASE WHEN units <> 0 THEN value / units::DOUBLE END AS mean_cost FROM a"""
+
+MARGIN_SEGMENTS_SQL = f"""WITH {_PRICED}
+SELECT warehouse, count(*) AS n, avg(margin) AS mean, quantile_cont(margin, 0.5) AS median,
+       quantile_cont(margin, 0.25) AS q1, min(margin) AS min, max(margin) AS max,
+       count(*) FILTER (WHERE margin < 0) AS negatives, 100.0 * count(*) FILTER (WHERE margin < 0) / count(*) AS neg_pct,
+       sum(on_hand)::DECIMAL(18,4) AS stock, sum(on_hand::DECIMAL(38,4) * unit_cost)::DOUBLE AS value
+FROM sm WHERE list_id = '09' AND margin IS NOT NULL GROUP BY warehouse"""
+
+MARGIN_BANDS_SQL = f"""WITH {_PRICED}
+SELECT warehouse, band, count(*) AS rows, count(DISTINCT item_id) AS items,
+       sum(on_hand::DECIMAL(38,4) * unit_cost)::DOUBLE AS value
+FROM (SELECT *, {_BAND} AS band FROM sm WHERE list_id = '09') GROUP BY warehouse, band"""
+
+MARGIN_EXPOSURE_SQL = f"""WITH {_PRICED}, {attributes()}
+SELECT pa.pricing_group, sum(on_hand::DECIMAL(38,4) * unit_cost)::DOUBLE AS value, count(*) AS rows
+FROM sm LEFT JOIN pa USING (item_id) WHERE list_id = '09' AND margin < 0 AND on_hand > 0
+GROUP BY pa.pricing_group ORDER BY value DESC, pricing_group ASC NULLS LAST LIMIT 15"""
+
+MARGIN_INCONSISTENCY_SQL = f"""WITH {_PRICED}
+SELECT item_id, count(*) AS warehouses, min(margin) AS min_margin, max(margin) AS max_margin,
+       max(margin) - min(margin) AS span
+FROM sm WHERE list_id = '09' AND margin IS NOT NULL GROUP BY item_id
+HAVING count(*) >= 2 AND max(margin) - min(margin) > 20 ORDER BY span DESC, item_id LIMIT 40"""
+
+CROSS_TAB_SQL = f"""WITH {_PRICED}, {attributes()},
+r AS (SELECT pa.pricing_group, {_BAND} AS band FROM sm JOIN pa USING (item_id)
+      WHERE list_id = '09' AND pa.pricing_group IS NOT NULL),
+tg AS (SELECT pricing_group, count(*) AS total FROM r GROUP BY pricing_group ORDER BY total DESC, pricing_group LIMIT 10)
+SELECT tg.pricing_group, b.band, count(r.band) AS n, 100.0 * count(r.band) / tg.total AS row_pct
+FROM tg CROSS JOIN (VALUES ('<15'), ('15-30'), ('30-50'), ('50-60'), ('>=60'), ('no data')) b(band)
+LEFT JOIN r ON r.pricing_group = tg.pricing_group AND r.band = b.band
+GROUP BY tg.pricing_group, b.band, tg.total"""
+
+SAMPLE_ROWS_SQL = f"""WITH {stock_rows()}
+SELECT item_id, site, warehouse, on_hand, unit_cost FROM ws
+ORDER BY md5(item_id::VARCHAR || '|' || warehouse || '|' || '42'), item_id, site, warehouse LIMIT 12000"""

@@ -16,6 +16,8 @@ from ..operators.topk import top_k_per_group
 from ..functions.keys import norm_key
 from ..params import AS_OF
 from ..sources.tables import Tables
+from .duckdb_sql import attributes, current_prices, leakage_rows, norm, sales_rows
+from .pricing import PRICE_REFRESH_SQL as _PRICE_MART_SQL
 from .pricing import price_refresh_frames
 
 
@@ -204,3 +206,107 @@ def filter_sales(spark: SparkSession, root: str, sites=("BOG", "MED"), years=(20
     df = filter_ranges(df, {"net_sale": net_range}, keep_nulls={"net_sale": "drop"})
     df = filter_text(df, ["customer"], customer_text)
     return df.select("line_id", "site", "invoice_date", "customer", "net_sale")
+
+
+SALES_LINES_SQL = f"WITH {sales_rows()} SELECT line_id, document, signed_qty, net_sale, profit, margin FROM sl"
+
+PRICE_LEAKAGE_SQL = f"""WITH {sales_rows()}, {current_prices()}, {leakage_rows()}
+SELECT line_id, list_price, expected_sale, expected_margin, shortfall, used_list FROM lk"""
+
+ATTACH_SUPPLIER_PRICE_SQL = f"""WITH pm AS ({_PRICE_MART_SQL})
+SELECT l.line_id, l.item_id, pm.winner_part, pm.blended_price AS supplier_price
+FROM invoice_lines l LEFT JOIN pm USING (item_id) WHERE l.status = 1"""
+
+SALES_REFRESH_SQL = f"""WITH {sales_rows()}, {current_prices()}, {leakage_rows()}, pm AS ({_PRICE_MART_SQL})
+SELECT lk.line_id, lk.item_id, {norm('m.part')} AS part_key, lk.invoice_date, lk.document, lk.signed_qty, lk.net_sale,
+       lk.profit, lk.margin, lk.list_price, lk.expected_sale, lk.shortfall, pm.blended_price AS supplier_price
+FROM lk LEFT JOIN part_master m ON m.item_id = lk.item_id LEFT JOIN pm ON pm.item_id = lk.item_id
+WHERE lk.invoice_date >= DATE '2024-01-01' AND lk.invoice_date < DATE '2026-07-01'"""
+
+LATEST_SALE_PER_ITEM_SQL = """
+SELECT item_id, line_id, invoice_date, CASE WHEN quantity <> 0 THEN net::DOUBLE / quantity::DOUBLE END AS unit_price,
+       CASE WHEN net <> 0 AND cost IS NOT NULL THEN (net - cost)::DOUBLE / net::DOUBLE END AS margin, customer
+FROM (SELECT *, gross - line_discount - global_discount AS net,
+             row_number() OVER (PARTITION BY item_id ORDER BY line_id DESC) AS rn
+      FROM invoice_lines WHERE status = 1 AND nature = 2
+        AND invoice_date BETWEEN DATE '2023-07-01' AND DATE '2026-06-30') WHERE rn = 1"""
+
+MONTHLY_SALES_SQL = f"""WITH {sales_rows()},
+l AS (SELECT date_trunc('month', invoice_date)::DATE AS month, trim(business_unit) AS bu, net_sale, profit FROM sl),
+a AS (SELECT month, bu, sum(net_sale) AS sales, sum(profit) AS profit FROM l GROUP BY month, bu
+      UNION ALL SELECT month, 'ALL', sum(net_sale), sum(profit) FROM l GROUP BY month),
+u AS (SELECT DISTINCT bu FROM l UNION SELECT 'ALL'),
+m AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM l)
+SELECT m.month, u.bu AS business_unit, coalesce(a.sales, 0)::DECIMAL(18,6) AS sales,
+       coalesce(a.profit, 0)::DECIMAL(18,6) AS profit,
+       CASE WHEN coalesce(a.sales, 0) <> 0 THEN a.profit::DOUBLE / a.sales::DOUBLE END AS ratio
+FROM m CROSS JOIN u LEFT JOIN a ON a.month = m.month AND a.bu = u.bu"""
+
+SALES_BY_DIMENSION_SQL = f"""WITH {sales_rows()}, {attributes()},
+l AS (SELECT sl.*, year(invoice_date) AS yr, pa.pricing_group, pa.model, pa.turnover
+      FROM sl LEFT JOIN pa USING (item_id) WHERE year(invoice_date) IN (2026, 2025)),
+g AS (SELECT 'site' AS dimension, site AS value, yr, net_sale, profit FROM l
+      UNION ALL SELECT 'pricing_group', pricing_group, yr, net_sale, profit FROM l
+      UNION ALL SELECT 'seller', seller, yr, net_sale, profit FROM l
+      UNION ALL SELECT 'customer', customer, yr, net_sale, profit FROM l
+      UNION ALL SELECT 'model', model, yr, net_sale, profit FROM l
+      UNION ALL SELECT 'turnover', turnover, yr, net_sale, profit FROM l
+      UNION ALL SELECT 'TOTAL', NULL, yr, net_sale, profit FROM l),
+s AS (SELECT dimension, value, yr::INT AS year, sum(net_sale)::DECIMAL(18,6) AS sales,
+             sum(profit)::DECIMAL(18,6) AS profit FROM g GROUP BY dimension, value, yr)
+SELECT *, CASE WHEN sales <> 0 THEN profit::DOUBLE / sales::DOUBLE END AS ratio FROM s"""
+
+YEAR_OVER_YEAR_SQL = f"""WITH {sales_rows()},
+l AS (SELECT site, year(invoice_date) AS yr, net_sale, profit FROM sl WHERE year(invoice_date) IN (2025, 2026)),
+per AS (SELECT site, sum(net_sale) FILTER (WHERE yr = 2025) AS nb, sum(profit) FILTER (WHERE yr = 2025) AS pb,
+               sum(net_sale) FILTER (WHERE yr = 2026) AS nc, sum(profit) FILTER (WHERE yr = 2026) AS pc
+        FROM l GROUP BY site),
+top AS (SELECT * FROM per ORDER BY nb DESC NULLS LAST, site LIMIT 35),
+both_ AS (SELECT * FROM top
+          UNION ALL SELECT 'TOTAL', sum(nb), sum(pb), sum(nc), sum(pc) FROM top)
+SELECT site, nb::DECIMAL(18,6) AS base_sales, nc::DECIMAL(18,6) AS comp_sales, (nc - nb)::DECIMAL(18,6) AS change,
+       CASE WHEN nb <> 0 THEN (nc - nb)::DOUBLE / nb::DOUBLE END AS rel_change,
+       (CASE WHEN nc <> 0 THEN pc::DOUBLE / nc::DOUBLE END - CASE WHEN nb <> 0 THEN pb::DOUBLE / nb::DOUBLE END) * 100
+         AS margin_points
+FROM both_"""
+
+TRAILING_COMPARISON_SQL = f"""WITH {sales_rows()},
+l AS (SELECT *, invoice_date >= DATE '2025-07-01' AS recent FROM sl
+      WHERE invoice_date >= DATE '2024-07-01' AND invoice_date <= DATE '2026-06-30'),
+a AS (SELECT warehouse, item_id,
+             coalesce(sum(signed_qty) FILTER (WHERE recent), 0)::DECIMAL(18,4) AS recent_units,
+             coalesce(sum(net_sale) FILTER (WHERE recent), 0)::DECIMAL(18,6) AS recent_value,
+             coalesce(sum(signed_qty) FILTER (WHERE NOT recent), 0)::DECIMAL(18,4) AS prior_units,
+             coalesce(sum(net_sale) FILTER (WHERE NOT recent), 0)::DECIMAL(18,6) AS prior_value
+      FROM l GROUP BY warehouse, item_id)
+SELECT warehouse, item_id, recent_units, recent_value,
+       CASE WHEN recent_units <> 0 THEN recent_value::DOUBLE / recent_units::DOUBLE END AS recent_price,
+       prior_units, prior_value,
+       CASE WHEN prior_units <> 0 THEN prior_value::DOUBLE / prior_units::DOUBLE END AS prior_price FROM a"""
+
+PARETO_SQL = f"""WITH {sales_rows()},
+v AS (SELECT item_id, sum(net_sale)::DECIMAL(18,6) AS value FROM sl GROUP BY item_id HAVING sum(net_sale) > 0),
+r AS (SELECT item_id, row_number() OVER (ORDER BY value DESC, item_id) AS rank, value,
+             sum(value) OVER (ORDER BY value DESC, item_id ROWS UNBOUNDED PRECEDING) AS run,
+             sum(value) OVER () AS total FROM v)
+SELECT item_id, rank, value, run::DOUBLE * 100 / total::DOUBLE AS cum_pct,
+       rank = 1 OR (run - value)::DOUBLE * 100 / total::DOUBLE < 80 AS in_cut FROM r"""
+
+RECENT_SALES_SQL = """
+SELECT item_id, rank::INT AS rank, line_id, invoice_date, customer FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY invoice_date DESC, line_id DESC) AS rank
+  FROM invoice_lines WHERE status = 1) WHERE rank <= 20"""
+
+DIMENSION_VALUES_SQL = """
+WITH p AS (SELECT * FROM invoice_lines WHERE status = 1),
+v AS (SELECT 'site' AS dimension, trim(site) AS value FROM p UNION SELECT 'warehouse', trim(warehouse) FROM p
+      UNION SELECT 'seller', trim(seller) FROM p UNION SELECT 'customer', trim(customer) FROM p
+      UNION SELECT 'business_unit', trim(business_unit) FROM p UNION SELECT 'list_id', trim(list_id) FROM p)
+SELECT dimension, position::INT AS position, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY value) AS position FROM v
+  WHERE value IS NOT NULL AND value <> '') WHERE position <= 5000"""
+
+FILTER_SALES_SQL = f"""WITH {sales_rows()}
+SELECT line_id, site, invoice_date, customer, net_sale FROM sl
+WHERE site IN ('BOG', 'MED') AND year(invoice_date) = 2025 AND net_sale BETWEEN 100 AND 1000000
+  AND upper(customer) LIKE '%CLI0%'"""

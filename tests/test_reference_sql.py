@@ -20,7 +20,7 @@ def _cases():
     for info in pkgutil.iter_modules(plans.__path__):
         mod = importlib.import_module(f"partmart.plans.{info.name}")
         for attr in sorted(vars(mod)):
-            if attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(getattr(mod, attr), str):
                 name = attr[:-4].lower()
                 out.append(pytest.param(getattr(mod, name), getattr(mod, attr), id=name))
     return out
