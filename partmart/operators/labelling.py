@@ -95,6 +95,20 @@ def merge_labels(declarations: DataFrame, checkpoint: DataFrame, new: DataFrame)
     return out.select("row_id", *[F.coalesce(F.col(f"l.{c}"), F.lit(NA)).alias(c) for c in ("class", "brand", "condition")])
 
 
+def pending_rows(declarations: DataFrame, saved: DataFrame) -> DataFrame:
+    """Declarations that have no saved label yet (set difference by row id)."""
+    return declarations.join(saved.select("row_id"), "row_id", "left_anti")
+
+
+def saved_labels(declarations: DataFrame, saved: DataFrame, order_col: str = "saved_round") -> DataFrame:
+    """Each declaration's label from the saved rows, the newest save winning; NA and unlabelled without one."""
+    latest = saved.groupBy("row_id").agg(
+        F.max_by(F.struct("class", "brand", "condition"), F.col(order_col)).alias("l"))
+    out = declarations.select("row_id").join(latest, "row_id", "left")
+    return out.select("row_id", *[F.coalesce(F.col(f"l.{c}"), F.lit(NA)).alias(c) for c in ("class", "brand", "condition")],
+                      F.col("l").isNotNull().alias("labelled"))
+
+
 def label_rows(declarations: DataFrame, model_fn: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
     """Apply a caller-supplied model to every row in Arrow batches; a failing batch or row gets NA labels.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from ..functions.quantiles import quantiles
 from ..operators import audit as au
 from ..operators.origins import factor_of, origin_of_country
 from ..params import AS_OF, AUDIT_FACTORS, PIPELINE_FACTORS, AlertParams
+from ..sources.sinks import new_output_dir, write_marts, write_report
 from ..sources.tables import Tables
 from .duckdb_sql import audit_chain, current_prices, factor, region, stock_margin_rows, stock_rows
 
@@ -171,9 +173,28 @@ def stock_audit_frames(t: Tables, as_of: dt.date = AS_OF) -> dict[str, DataFrame
     return {"audit": audit, "stock_margins": margins}
 
 
-def stock_audit_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Cost audit mart: per stocked item, tiers, last landed price, gap and severity."""
-    return stock_audit_frames(Tables(spark, root))["audit"]
+def stock_audit_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cost audit mart rebuild: per stocked item, tiers, last landed price, gap and severity.
+
+    Writes the audit mart and the stock margin mart; returns the audit mart.
+    """
+    written = write_marts(stock_audit_frames(Tables(spark, root)), out or new_output_dir(spark, "stock-audit"))
+    return written["audit"]
+
+
+# Business labels of the exported audit report.
+AUDIT_REPORT_LABELS = {"item_id": "Referencia", "low_cost": "Costo bajo", "mid_cost": "Costo medio",
+                       "high_cost": "Costo alto", "total_stock": "Existencia total",
+                       "landed_local": "Última compra nacionalizada", "gap": "Brecha",
+                       "rel_gap": "Brecha relativa", "severity": "Severidad"}
+
+
+def report_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Audit mart exported as one ';'-separated UTF-8 report (with BOM) under business labels."""
+    folder = out or new_output_dir(spark, "audit-report")
+    audit = stock_audit_refresh(spark, root, os.path.join(folder, "marts"))
+    write_report(audit.orderBy("item_id"), os.path.join(folder, "report"), AUDIT_REPORT_LABELS, sep=";")
+    return audit.select("item_id", "severity")
 
 
 def classify_origin(spark: SparkSession, root: str) -> DataFrame:

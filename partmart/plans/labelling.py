@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ..operators import labelling as lb
 from ..operators import tagging as tg
 from ..params import AS_OF
+from ..operators.ordering import dense_positions
+from ..sources.sinks import new_output_dir, write_batches
 from ..sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 
 def replies(t: Tables) -> DataFrame:
     """Parsed model replies stored with the declarations (NULL reply: none came back)."""
@@ -18,9 +26,14 @@ def replies(t: Tables) -> DataFrame:
 
 
 def load_replies(spark: SparkSession, root: str) -> DataFrame:
-    """Reply lines parsed into class, brand and condition, held to their enums; bad lines dropped."""
-    r = replies(Tables(spark, root)).where("kept")
-    return r.select("row_id", "class", "brand", "condition", "status_code")
+    """Reply lines parsed into class, brand and condition, held to their enums; bad lines dropped.
+
+    The number of dropped lines (malformed, or an id that is not one of the
+    declarations) is logged.
+    """
+    parsed = replies(Tables(spark, root))
+    LOG.info("dropped %d reply lines", parsed.where(~F.col("kept")).count())
+    return parsed.where("kept").select("row_id", "class", "brand", "condition", "status_code")
 
 
 def dropped_reply_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -35,18 +48,58 @@ def pending_rows(spark: SparkSession, root: str) -> DataFrame:
     return t.customs_declarations.select("row_id").join(done, "row_id", "left_anti")
 
 
-def build_requests(spark: SparkSession, root: str) -> DataFrame:
-    """One JSON request line per declaration with a description, in batches of 300."""
-    return lb.build_requests(Tables(spark, root).customs_declarations).select("custom_id", "batch", "text_len", "body")
+def build_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One JSON request line per declaration with a description, in batches of 300, one JSONL file per batch."""
+    requests = lb.build_requests(Tables(spark, root).customs_declarations)
+    write_batches(requests, out or new_output_dir(spark, "label-requests"), "batch", "body")
+    return requests.select("custom_id", "batch", "text_len", "body")
+
 
+LABEL_COLUMNS = ("class", "brand", "condition")
 
-def declaration_labelling(spark: SparkSession, root: str) -> DataFrame:
-    """Final labels of every declaration after all replies are loaded (valid replies only)."""
+
+def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:
+    """Saved labels (row_id, class, brand, condition, saved_round); empty when nothing was saved yet."""
+    schema = "row_id BIGINT, class STRING, brand STRING, condition STRING, saved_round BIGINT"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def declaration_labelling(spark: SparkSession, root: str, out: str | None = None,
+                          batches_per_round: int = 1000) -> DataFrame:
+    """Label every declaration from the model replies, resumable from a saved checkpoint.
+
+    A run writes the request batches (300 rows each) of the rows that have no
+    saved label, moves malformed reply lines to a quarantine folder, then saves
+    the valid labels batch range by batch range (``batches_per_round`` batches
+    per save) by appending to the checkpoint. A run that stops and is started
+    again with the same ``out`` skips the rows already saved, so every row is
+    labelled once; the final labels upsert by row id, newest save wins.
+    """
     t = Tables(spark, root)
-    valid = replies(t).where(F.col("kept") & F.col("valid")).select("row_id", "class", "brand", "condition")
-    out = t.customs_declarations.select("row_id").join(valid, "row_id", "left")
-    return out.select("row_id", *[F.coalesce(F.col(c), F.lit(lb.NA)).alias(c) for c in ("class", "brand", "condition")],
-                      F.col("class").isNotNull().alias("labelled"))
+    folder = out or new_output_dir(spark, "declaration-labelling")
+    checkpoint = os.path.join(folder, "checkpoint")
+    parsed = replies(t)
+    bad = parsed.where(~F.col("kept")).select("row_id")
+    bad.join(t.customs_declarations.select("row_id", "reply"), "row_id").write.mode("overwrite").parquet(
+        os.path.join(folder, "quarantine"))
+    valid = parsed.where(F.col("kept") & F.col("valid")).select("row_id", *LABEL_COLUMNS)
+    saved = read_checkpoint(spark, checkpoint)
+    last_round = saved.agg(F.max("saved_round")).first()[0]
+    pending = lb.pending_rows(t.customs_declarations, saved)
+    write_batches(lb.build_requests(pending), os.path.join(folder, "requests"), "batch", "body")
+    numbered = dense_positions(pending.select("row_id"), ["row_id"], "_pos").select(
+        "row_id", F.floor(F.col("_pos") / lb.BATCH_ROWS).alias("batch"))
+    n_batches = numbered.agg(F.max("batch")).first()[0]
+    first_round = (last_round or 0) + 1
+    for k, start in enumerate(range(0, (n_batches if n_batches is not None else -1) + 1, batches_per_round)):
+        chunk = numbered.where(F.col("batch").between(start, start + batches_per_round - 1))
+        labels = chunk.join(valid, "row_id").select("row_id", *LABEL_COLUMNS,
+                                                    F.lit(first_round + k).cast("bigint").alias("saved_round"))
+        labels.write.mode("append").parquet(checkpoint)
+    return lb.saved_labels(t.customs_declarations, read_checkpoint(spark, checkpoint))
 
 
 def reply_brands(t: Tables) -> DataFrame:

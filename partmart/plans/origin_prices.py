@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ..operators import history as hs
 from ..operators import pricing as pr
 from ..operators.catalog import item_universe, pivot_attributes
 from ..params import AS_OF
+from ..sources.sinks import new_output_dir, write_marts, write_report
 from ..sources.tables import Tables, company_items
 
 
@@ -72,9 +74,24 @@ def origin_history_frames(t: Tables, as_of: dt.date = AS_OF) -> dict[str, DataFr
     return {"origin_board": board, "origin_history": history}
 
 
-def origin_history_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Origin dashboard rebuild: history type, landed prices, consensus and dispersion per principal."""
-    return origin_history_frames(Tables(spark, root))["origin_board"]
+# Business labels of the exported origin dashboard.
+ORIGIN_BOARD_LABELS = {"item_id": "Item", "origin_type": "Tipo origen", "landed_br": "Precio BR",
+                       "landed_usa": "Precio USA", "landed_eur": "Precio EUR", "consensus": "Precio consenso",
+                       "history_price": "Precio histórico", "accepted_gap": "Brecha aceptada",
+                       "has_price": "Tiene precio"}
+
+
+def origin_history_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Origin dashboard rebuild: history type, landed prices, consensus and dispersion per principal.
+
+    Writes the dashboard and history marts and exports the dashboard under
+    business labels; returns the dashboard mart.
+    """
+    folder = out or new_output_dir(spark, "origin-history-refresh")
+    written = write_marts(origin_history_frames(Tables(spark, root)), folder)
+    board = written["origin_board"]
+    write_report(board, os.path.join(folder, "origin_board_report"), ORIGIN_BOARD_LABELS)
+    return board
 
 
 def landed_cost(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import norm_key
 from ..operators import pages as pg
+from ..sources.sinks import new_output_dir, write_marts
 from ..sources.tables import Tables
 
 
@@ -46,6 +47,13 @@ def page_extraction_frame(t: Tables) -> DataFrame:
                      F.when(ok, F.coalesce(F.col("successors"), F.array().cast("array<string>"))).alias("successors"))
 
 
-def page_extraction(spark: SparkSession, root: str) -> DataFrame:
-    """One offer row per stored page: prices, stock and successors; failed pages flagged."""
-    return page_extraction_frame(Tables(spark, root))
+def page_extraction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One offer row per stored page: prices, stock and successors; failed pages flagged.
+
+    Writes the offers table and the list of failed pages; returns the offers.
+    """
+    folder = out or new_output_dir(spark, "page-extraction")
+    offers = write_marts({"offers": page_extraction_frame(Tables(spark, root))}, folder)["offers"]
+    write_marts({"failed_pages": offers.where(F.col("status") != "ok").select("page_id", "part_key", "order_type")},
+                folder)
+    return offers

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from ..operators import matching as mt
 from ..operators import pricing as pr
 from ..operators import quotes as qt
 from ..params import QuoteParams
+from ..sources.sinks import new_output_dir, write_batches, write_marts, write_report
 from ..sources.tables import Tables, company_items
 
 
@@ -90,9 +93,23 @@ def bulk_quote_frame(t: Tables, p: QuoteParams = QuoteParams()) -> DataFrame:
                       "price_local", "floor_price", "price_vs_floor_pct")
 
 
-def bulk_quote(spark: SparkSession, root: str) -> DataFrame:
-    """Quote sheet for an uploaded key list: resolve, best offer, price and compare with stock cost."""
-    return bulk_quote_frame(Tables(spark, root))
+# Business labels of the exported quote sheet.
+QUOTE_SHEET_LABELS = {"ordinal": "Orden", "request_key": "Referencia solicitada", "item_id": "Item",
+                      "found": "Encontrada", "best_origin": "Mejor origen", "base_usd": "Base USD",
+                      "cost_local": "Costo reposición", "price_local": "Precio venta",
+                      "floor_price": "Precio piso", "price_vs_floor_pct": "% precio vs piso"}
+
+
+def bulk_quote(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quote sheet for an uploaded key list: resolve, best offer, price and compare with stock cost.
+
+    The key list drops blanks and repeats; the sheet is written as a mart and
+    exported in upload order under business labels.
+    """
+    folder = out or new_output_dir(spark, "bulk-quote")
+    sheet = write_marts({"quote_sheet": bulk_quote_frame(Tables(spark, root))}, folder)["quote_sheet"]
+    write_report(sheet.orderBy("ordinal"), os.path.join(folder, "quote_sheet_report"), QUOTE_SHEET_LABELS)
+    return sheet
 
 
 def enrich_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -134,10 +151,13 @@ def expand_neighbours(spark: SparkSession, root: str, n_seeds: int = 50, hops: i
     return mt.expand_neighbours(cat.alternate_edges(t.part_alternates), seeds, hops)
 
 
-def key_batch_export(spark: SparkSession, root: str, size: int = 198) -> DataFrame:
-    """Normalised request keys numbered in upload order and cut into batches of ``size``."""
+def key_batch_export(spark: SparkSession, root: str, size: int = 198, out: str | None = None) -> DataFrame:
+    """Normalised request keys numbered in upload order, cut into batches of ``size``, one text file each."""
     keys = cat.read_key_list(Tables(spark, root).quote_requests)
-    return keys.select((F.floor(F.col("position") / size) + 1).cast("int").alias("batch"), "position", "request_key")
+    batches = keys.select((F.floor(F.col("position") / size) + 1).cast("int").alias("batch"), "position",
+                          "request_key")
+    write_batches(batches, out or new_output_dir(spark, "key-batches"), "batch", "request_key")
+    return batches
 
 
 def purchase_mix_report(spark: SparkSession, root: str, years=(2026, 2025, 2024, 2023)) -> DataFrame:

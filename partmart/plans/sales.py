@@ -15,6 +15,7 @@ from ..operators.ordering import running_sum
 from ..operators.topk import top_k_per_group
 from ..functions.keys import norm_key
 from ..params import AS_OF
+from ..sources.sinks import new_output_dir, write_marts
 from ..sources.tables import Tables
 from .duckdb_sql import attributes, current_prices, leakage_rows, norm, sales_rows
 from .pricing import PRICE_REFRESH_SQL as _PRICE_MART_SQL
@@ -55,9 +56,24 @@ def sales_refresh_frame(t: Tables, start: dt.date = dt.date(2024, 1, 1), end: dt
                      "site", "business_unit", "warehouse", "customer", "seller")
 
 
-def sales_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Sales mart rebuild: posted lines since 1 January two years back, up to this month."""
-    return sales_refresh_frame(Tables(spark, root)).drop("site", "business_unit", "warehouse", "customer", "seller")
+SALES_MART_COLUMNS = ["line_id", "item_id", "part_key", "invoice_date", "document", "signed_qty", "net_sale",
+                      "profit", "margin", "list_price", "expected_sale", "shortfall", "supplier_price"]
+
+
+def sales_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sales mart rebuild: posted lines since 1 January two years back, up to this month.
+
+    The mart replaces the previous one and is partitioned by invoice year, so
+    date filters prune whole years. A one-row coverage table reports the share
+    of lines that found a blended supplier price.
+    """
+    folder = out or new_output_dir(spark, "sales-refresh")
+    mart = sales_refresh_frame(Tables(spark, root)).withColumn("year", F.year("invoice_date"))
+    written = write_marts({"sales": mart}, folder, {"sales": ["year"]})["sales"]
+    coverage = written.agg(F.count("*").alias("lines"), F.count("supplier_price").alias("with_supplier_price"))
+    coverage = coverage.withColumn("pct", F.round(ratio(F.col("with_supplier_price") * 100, F.col("lines")), 2))
+    write_marts({"supplier_price_coverage": coverage}, folder)
+    return written.select(*SALES_MART_COLUMNS)
 
 
 def latest_sale_per_item(spark: SparkSession, root: str, start: dt.date = dt.date(2023, 7, 1),
