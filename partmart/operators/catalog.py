@@ -78,11 +78,17 @@ def pivot_attributes(criteria: DataFrame, plans: dict | None = None) -> DataFram
 
 
 def target_margins(cells: DataFrame, group_attr: int = 1154, pct_attr: int = 1156) -> DataFrame:
-    """Target margin per pricing group from entity-attribute cells (row_id, attribute_id, text_value, number_value)."""
-    per_entity = cells.groupBy("row_id").agg(
-        F.max(F.when(F.col("attribute_id") == group_attr, F.col("text_value"))).alias("pricing_group"),
-        F.max(F.when(F.col("attribute_id") == pct_attr, F.col("number_value"))).alias("pct"))
-    paired = per_entity.where(F.col("pricing_group").isNotNull() & F.col("pct").isNotNull())
+    """Target margin per pricing group from entity-attribute cells (row_id, attribute_id, text_value, number_value).
+
+    Each entity's group cells are paired with its percent cells (a join on the
+    entity id); a group's target is the largest paired percent over 100.
+    Entities lacking either attribute drop out.
+    """
+    groups = cells.where(F.col("attribute_id") == group_attr).select(
+        "row_id", F.col("text_value").alias("pricing_group")).where(F.col("pricing_group").isNotNull())
+    pcts = cells.where(F.col("attribute_id") == pct_attr).select(
+        "row_id", F.col("number_value").cast("double").alias("pct")).where(F.col("pct").isNotNull())
+    paired = groups.join(pcts, "row_id")
     return paired.groupBy("pricing_group").agg((F.max("pct") / 100.0).alias("target"))
 
 
