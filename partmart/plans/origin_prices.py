@@ -15,6 +15,10 @@ from ..operators.catalog import item_universe, pivot_attributes
 from ..params import AS_OF
 from ..sources.sinks import new_output_dir, write_marts, write_report
 from ..sources.tables import Tables, company_items
+from .catalog import ITEM_UNIVERSE_SQL as _ITEM_UNIVERSE_SQL
+from .duckdb_sql import (attributes, consensus_rows, first_prices, history_price_rows, landed_rows,
+                         origin_history_rows, shares)
+from .sales import LATEST_SALE_PER_ITEM_SQL as _LATEST_SALE_SQL
 
 
 def origin_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -135,3 +139,72 @@ def item_master(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     return df.select("item_id", "part_key", "pricing_group", "status_text", "last_sale_price", "last_import_date",
                      F.col("unit_cost").alias("last_unit_cost"),
                      *[F.coalesce(F.col(f"share_{o}"), F.lit(0.0)).alias(f"share_{o}") for o in ("br", "usa", "eur")])
+
+
+ORIGIN_HISTORY_SQL = f"WITH {origin_history_rows()} SELECT * FROM h"
+
+ORIGIN_TYPE_SQL = f"""WITH {origin_history_rows()},
+po AS (SELECT item_id, origin, sum(units) FILTER (WHERE period IN ('y1', 'y2', 'y3')) AS r,
+              sum(units) FILTER (WHERE period = 'all') AS a FROM h GROUP BY item_id, origin),
+ag AS (SELECT item_id, count(*) FILTER (WHERE r > 0) AS nr, max(origin) FILTER (WHERE r > 0) AS o_r,
+              count(*) FILTER (WHERE a > 0) AS na, max(origin) FILTER (WHERE a > 0) AS o_a FROM po GROUP BY item_id),
+x AS (SELECT i.item_id, coalesce(nr, 0) AS nr, o_r, coalesce(na, 0) AS na, o_a
+      FROM (SELECT DISTINCT item_id FROM import_lines) i LEFT JOIN ag USING (item_id))
+SELECT item_id, CASE WHEN nr = 1 THEN 'single' WHEN nr >= 2 THEN 'mixed' WHEN na = 1 THEN 'single'
+                     WHEN na >= 2 THEN 'mixed' ELSE 'none' END AS origin_type,
+       CASE WHEN nr = 1 THEN o_r WHEN nr = 0 AND na = 1 THEN o_a END AS single_origin,
+       nr = 0 AND na > 0 AS historical FROM x"""
+
+LANDED_PRICES_SQL = f"""WITH {first_prices()}, {landed_rows()}
+SELECT item_id, B AS landed_br, U AS landed_usa, E AS landed_eur, least(B, U, E) AS min_landed, any_stock FROM lp"""
+
+CONSENSUS_PRICE_SQL = f"""WITH {first_prices()}, {landed_rows()}, {consensus_rows()}
+SELECT item_id, tol AS tolerance_used, consensus FROM cs"""
+
+PRICE_DISPERSION_SQL = f"""WITH {first_prices()}, {landed_rows()}, {consensus_rows()}
+SELECT item_id, g1, g2, g3,
+       CASE WHEN coalesce(B, U, E) IS NULL THEN NULL WHEN used = 3 THEN g3 WHEN used = 2 THEN g1 ELSE 0 END
+         AS accepted_gap, overall_gap FROM cs"""
+
+HISTORY_WEIGHTED_PRICE_SQL = f"""WITH {first_prices()}, {landed_rows()}, {consensus_rows()}, {origin_history_rows()},
+{history_price_rows()}
+SELECT item_id, history_price, has_price FROM hw"""
+
+ORIGIN_HISTORY_REFRESH_SQL = f"""WITH {first_prices()}, {landed_rows('status <> 0')}, {consensus_rows()},
+{origin_history_rows()}, {history_price_rows()},
+po AS (SELECT item_id, origin, sum(units) FILTER (WHERE period IN ('y1', 'y2', 'y3')) AS r,
+              sum(units) FILTER (WHERE period = 'all') AS a FROM h GROUP BY item_id, origin),
+ag AS (SELECT item_id, count(*) FILTER (WHERE r > 0) AS nr, count(*) FILTER (WHERE a > 0) AS na
+       FROM po GROUP BY item_id)
+SELECT hw.item_id, CASE WHEN coalesce(nr, 0) = 1 THEN 'single' WHEN coalesce(nr, 0) >= 2 THEN 'mixed'
+                        WHEN coalesce(na, 0) = 1 THEN 'single' WHEN coalesce(na, 0) >= 2 THEN 'mixed' ELSE 'none' END
+         AS origin_type,
+       B AS landed_br, U AS landed_usa, E AS landed_eur, consensus, history_price,
+       CASE WHEN coalesce(B, U, E) IS NULL THEN NULL WHEN used = 3 THEN g3 WHEN used = 2 THEN g1 ELSE 0 END
+         AS accepted_gap, has_price
+FROM hw LEFT JOIN ag USING (item_id)"""
+
+LANDED_COST_SQL = """
+WITH c AS (SELECT line_id, coalesce(sum(amount) FILTER (WHERE concept = 1), 0) AS c1,
+                  coalesce(sum(amount) FILTER (WHERE concept = 2), 0) AS c2,
+                  coalesce(sum(amount) FILTER (WHERE concept = 3), 0) AS c3,
+                  coalesce(sum(amount) FILTER (WHERE concept = 4), 0) AS c4,
+                  coalesce(sum(amount) FILTER (WHERE concept = 5), 0) AS c5 FROM import_charges GROUP BY line_id)
+SELECT c.line_id, (c1 + c2 + c3 + c4 + c5)::DECIMAL(18,6) AS total_cost,
+       CASE WHEN c1 <> 0 THEN ((c2 + c3 + c4 + c5) * 100)::DOUBLE / c1::DOUBLE END AS uplift_pct,
+       CASE WHEN l.quantity <> 0 THEN (c1 + c2 + c3 + c4 + c5)::DOUBLE / l.quantity::DOUBLE END AS unit_cost
+FROM c LEFT JOIN import_lines l USING (line_id)"""
+
+ITEM_MASTER_SQL = f"""WITH {attributes()}, {shares()},
+iu AS ({_ITEM_UNIVERSE_SQL}), ls AS ({_LATEST_SALE_SQL}), lc AS ({LANDED_COST_SQL}),
+li AS (SELECT item_id, import_date, line_id FROM (
+         SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY import_date DESC, line_id DESC) AS rn
+         FROM import_lines WHERE status = 4 AND import_date >= DATE '2024-01-01' AND import_date <= DATE '2026-07-01')
+       WHERE rn = 1)
+SELECT iu.item_id, iu.part_key, pa.pricing_group,
+       CASE pm.status WHEN 0 THEN 'inactive' WHEN 2 THEN 'blocked' ELSE 'active' END AS status_text,
+       ls.unit_price AS last_sale_price, li.import_date AS last_import_date, lc.unit_cost AS last_unit_cost,
+       coalesce(sh.share_br, 0) AS share_br, coalesce(sh.share_usa, 0) AS share_usa,
+       coalesce(sh.share_eur, 0) AS share_eur
+FROM iu JOIN part_master pm USING (item_id) LEFT JOIN pa USING (item_id) LEFT JOIN ls USING (item_id)
+LEFT JOIN li USING (item_id) LEFT JOIN lc ON lc.line_id = li.line_id LEFT JOIN sh USING (item_id)"""
