@@ -10,6 +10,7 @@ from ..functions.quantiles import batch_quantiles, quantiles
 from ..operators import pricing as pr
 from ..operators import sales as sa
 from ..sources.tables import Tables
+from .duckdb_sql import first_prices, sales_rows
 
 
 def pooled_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +83,43 @@ def quantile_bin_stats(spark: SparkSession, root: str, q: int = 10) -> DataFrame
     out = stats.join(qs, "bin", "left")
     return out.select("bin", F.get("_edges", F.col("bin") - 1).alias("lower"), F.get("_edges", F.col("bin")).alias("upper"),
                       "n", "mean", "median", "q1")
+
+
+POOLED_QUARTILES_SQL = f"""WITH {first_prices()},
+v AS (SELECT price::DOUBLE AS p FROM fp WHERE origin IN ('BR', 'USA') AND price > 0),
+q AS (SELECT coalesce(quantile_cont(p, 0.25), 0) AS q1, coalesce(quantile_cont(p, 0.5), 0) AS q2,
+             coalesce(quantile_cont(p, 0.75), 0) AS q3, count(*) AS n FROM v)
+SELECT q1, q2, q3, q3 - q1 AS iqr, n FROM q"""
+
+DISTRIBUTION_SUMMARY_SQL = f"""WITH {sales_rows()},
+l AS (SELECT trim(business_unit) AS bu, margin FROM sl WHERE margin IS NOT NULL),
+b AS (SELECT * FROM l UNION ALL SELECT 'ALL', margin FROM l),
+s AS (SELECT bu AS business_unit, count(*) AS n, avg(margin) AS mean, stddev_samp(margin) AS stddev,
+             quantile_cont(margin, 0.05) AS p05, quantile_cont(margin, 0.25) AS q1, quantile_cont(margin, 0.5) AS median,
+             quantile_cont(margin, 0.75) AS q3, quantile_cont(margin, 0.9) AS p90, quantile_cont(margin, 0.95) AS p95
+      FROM b GROUP BY bu)
+SELECT *, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence FROM s"""
+
+MARGIN_HISTOGRAM_SQL = f"""WITH {sales_rows()},
+m AS (SELECT margin FROM sl WHERE margin IS NOT NULL),
+q AS (SELECT quantile_cont(margin, 0.01) AS lo, quantile_cont(margin, 0.99) AS hi FROM m),
+k AS (SELECT margin FROM m, q WHERE margin >= lo AND margin <= hi),
+r AS (SELECT min(margin) AS mn, max(margin) AS mx FROM k),
+c AS (SELECT (CASE WHEN (mx - mn) / 30 > 0 THEN least(floor((margin - mn) / ((mx - mn) / 30)) + 1, 30) ELSE 1 END)::INT
+               AS bin, count(*) AS n FROM k, r GROUP BY 1),
+g AS (SELECT unnest(range(1, 31))::INT AS bin, mn, mx FROM r WHERE mn IS NOT NULL),
+o AS (SELECT g.bin, mn + (g.bin - 1) * ((mx - mn) / 30) AS lower, mn + g.bin * ((mx - mn) / 30) AS upper,
+             coalesce(c.n, 0) AS n FROM g LEFT JOIN c USING (bin))
+SELECT *, row_number() OVER (ORDER BY n DESC, bin) = 1 AS is_mode FROM o"""
+
+QUANTILE_BIN_STATS_SQL = f"""WITH {sales_rows()},
+l AS (SELECT CASE WHEN signed_qty <> 0 THEN net_sale::DOUBLE / signed_qty::DOUBLE END AS up, margin
+      FROM sl WHERE margin IS NOT NULL AND signed_qty > 0),
+l2 AS (SELECT * FROM l WHERE up IS NOT NULL),
+e AS (SELECT list_sort(list_distinct([{", ".join(f"quantile_cont(up, {i / 10})" for i in range(11))}])) AS edges
+      FROM l2),
+b AS (SELECT l2.*, edges, least(greatest(1, len(list_filter(edges, lambda x: x < up))),
+                                greatest(len(edges) - 1, 1))::INT AS bin
+      FROM l2, e WHERE edges[1] IS NOT NULL)
+SELECT bin, edges[bin] AS lower, edges[bin + 1] AS upper, count(*) AS n, avg(margin) AS mean,
+       quantile_cont(margin, 0.5) AS median, quantile_cont(margin, 0.25) AS q1 FROM b GROUP BY bin, edges"""
