@@ -1,8 +1,9 @@
 """Exact interpolated quantiles computed by a distributed sort.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which fails when a batch or group holds a large share of the rows.
-Here values are range-partitioned and sorted once. A small table with one row
+buffer, which fails when a batch or group holds a large share of the rows. It
+is used only for groups of bounded size; beyond that, values are
+range-partitioned and sorted once. A small table with one row
 per (partition, group) gives each group's count and each partition's offset in
 the group, from which the partition and in-partition position of every rank a
 quantile needs is computed. Only those rows are then picked from the sorted
@@ -24,14 +25,38 @@ from ..session import work_dir
 _LOCAL_BITS = 33
 
 
+# Largest group whose values may sit in one aggregation buffer (Spark's exact
+# ``percentile`` keeps a map of distinct values per group).
+IN_MEMORY_LIMIT = 2_000_000
+
+
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-              names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
+              names: Sequence[str] | None = None, partitions: int | None = None,
+              in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
     """One row per group with ``n`` and one column per probability (exact, interpolated).
 
-    Groups without a non-NULL value are absent; NULL group values form their own group.
+    Groups without a non-NULL value are absent; NULL group values form their own
+    group. The size of the largest group is counted first: when every group
+    holds at most ``in_memory_limit`` values they are aggregated with Spark's
+    exact ``percentile``; otherwise the distributed sort below is used.
     """
     groups = list(groups)
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
+    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sizes = values.groupBy(*groups).count() if groups else values.groupBy().count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    if largest <= in_memory_limit:
+        agg = values.groupBy(*groups).agg(F.count("*").alias("n"),
+                                          F.percentile("_v", [float(p) for p in probs]).alias("_q"))
+        return agg.where(F.col("n") > 0).select(*groups, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    return sorted_quantiles(df, value, probs, groups, names, partitions)
+
+
+def sorted_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
+                     names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """``quantiles`` by a range-partitioned sort; no group's values need to fit in one task."""
+    groups = list(groups)
+    names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gk = F.to_json(F.struct(*[F.col(g) for g in groups])) if groups else F.lit("")

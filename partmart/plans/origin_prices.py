@@ -66,10 +66,12 @@ def history_weighted_price(spark: SparkSession, root: str, as_of: dt.date = AS_O
         "item_id", "history_price", "has_price")
 
 
-def origin_history_frames(t: Tables, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
+def origin_history_frames(t: Tables, as_of: dt.date = AS_OF, history: DataFrame | None = None
+                          ) -> dict[str, DataFrame]:
     """The origin dashboard mart (one row per active principal) and its history table."""
     items = t.part_master.where(F.col("status") != 0)
-    history = hs.origin_history(t.import_lines, as_of)
+    if history is None:
+        history = hs.origin_history(t.import_lines, as_of)
     otype = hs.origin_type(history, items.select("item_id"))
     prices = hs.history_weighted(hs.consensus(_landed(t, items)), history)
     board = items.select("item_id").join(otype, "item_id", "left").join(prices, "item_id", "left")
@@ -92,8 +94,10 @@ def origin_history_refresh(spark: SparkSession, root: str, out: str | None = Non
     business labels; returns the dashboard mart.
     """
     folder = out or new_output_dir(spark, "origin-history-refresh")
-    written = write_marts(origin_history_frames(Tables(spark, root)), folder)
-    board = written["origin_board"]
+    t = Tables(spark, root)
+    history = write_marts({"origin_history": hs.origin_history(t.import_lines)}, folder)["origin_history"]
+    board = write_marts({"origin_board": origin_history_frames(t, history=history)["origin_board"]},
+                        folder)["origin_board"]
     write_report(board, os.path.join(folder, "origin_board_report"), ORIGIN_BOARD_LABELS)
     return board
 
