@@ -18,17 +18,16 @@ def norm_key(c) -> Column:
     space; strip leading and trailing dots; collapse dot runs; collapse dash
     runs; delete spaces around dashes; collapse space runs; trim; upper-case.
     """
-    x = F.regexp_replace(_col(c), "[\\t\\r\\n]", "")
-    x = F.trim(x)
-    x = F.translate(x, "_", "-")
+    # '_' becomes '-' and tab, CR, LF are deleted in one character map; neither
+    # touches spaces, so the trim that follows sees what the separate steps see.
+    x = F.trim(F.translate(_col(c), "_\t\r\n", "-"))
     x = F.regexp_replace(x, '[^A-Za-z0-9.\\-"/ ]', "")
     x = F.regexp_replace(x, "^\\.+|\\.+$", "")
-    x = F.regexp_replace(x, "\\.{2,}", ".")
-    x = F.regexp_replace(x, "-{2,}", "-")
+    # a run holds one character, so dot runs and dash runs collapse in one pass
+    x = F.regexp_replace(x, "([.-])\\1+", "$1")
     x = F.regexp_replace(x, " *- *", "-")
     x = F.regexp_replace(x, " {2,}", " ")
-    x = F.upper(F.trim(x))
-    return F.when(x != "", x)
+    return F.nullif(F.upper(F.trim(x)), F.lit(""))
 
 
 def request_key(c) -> Column:
