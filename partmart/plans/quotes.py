@@ -16,6 +16,9 @@ from ..operators import quotes as qt
 from ..params import QuoteParams
 from ..sources.sinks import new_output_dir, write_batches, write_marts, write_report
 from ..sources.tables import Tables, company_items
+from .duckdb_sql import (alternate_pairs, audit_chain, consolidated, current_prices, first_prices, norm, quote_rows,
+                         region, resolution_rows, stock_rows)
+from .origin_prices import ORIGIN_TYPE_SQL as _ORIGIN_TYPE_SQL
 
 
 def _catalog(t: Tables) -> DataFrame:
@@ -187,3 +190,77 @@ def purchase_mix_report(spark: SparkSession, root: str, years=(2026, 2025, 2024,
     return df.select("request_key", "origin", F.col("year").cast("int").alias("year"), "units", "usd",
                      share("units").alias("unit_pct"), share("usd").alias("usd_pct"),
                      (F.sum("units").over(wk) > 0).alias("has_purchases"))
+
+
+RESOLVE_KEYS_SQL = f"""WITH {first_prices()}, {alternate_pairs()}, {resolution_rows()}
+SELECT request_key, ordinal, item_id, matched_by, found FROM res"""
+
+BEST_ORIGIN_SQL = f"""WITH {first_prices()}, {audit_chain()}, {current_prices()}, {quote_rows()}
+SELECT item_id, best_origin, best_price, best_stock, base_usd FROM bo"""
+
+REPLACEMENT_PRICE_SQL = f"""WITH {first_prices()}, {audit_chain()}, {current_prices()}, {quote_rows()}
+SELECT item_id, source, base AS base_usd, cost_local, price_local FROM qr2"""
+
+QUOTE_SHEET_SQL = f"""WITH {first_prices()}, {audit_chain()}, {current_prices()}, {quote_rows()}
+SELECT item_id, floor_price, stock_value, cost_gap_pct, price_vs_floor_pct, list_vs_price_pct FROM qsheet"""
+
+BULK_QUOTE_SQL = f"""WITH {first_prices()}, {alternate_pairs()}, {resolution_rows()}, {audit_chain()},
+{current_prices()}, {quote_rows()}
+SELECT res.ordinal, res.request_key, res.item_id, res.found, q.best_origin, q.base_usd, q.cost_local, q.price_local,
+       q.floor_price, q.price_vs_floor_pct FROM res LEFT JOIN qsheet q USING (item_id)"""
+
+ENRICH_LOOKUP_SQL = f"""WITH {first_prices()}, {alternate_pairs()}, {resolution_rows()}, {audit_chain()},
+{current_prices()}, ot AS ({_ORIGIN_TYPE_SQL})
+SELECT res.request_key, res.item_id, t.low_cost, t.total_stock, cl.price AS list_price, l2.last_date, l2.last_usd,
+       ot.origin_type
+FROM res LEFT JOIN tiers t USING (item_id) LEFT JOIN (SELECT * FROM cl WHERE list_id = '09') cl USING (item_id)
+LEFT JOIN l2 USING (item_id) LEFT JOIN ot USING (item_id)"""
+
+LOOKUP_PART_SQL = f"""WITH {first_prices()}, {consolidated()}, {stock_rows()},
+i AS (SELECT item_id, {norm('part')} AS k FROM part_master WHERE company_id = 1 AND {norm('part')} = '84000001')
+SELECT i.item_id, ws.site, ws.warehouse, ws.on_hand, cp.price_br, cp.price_usa, cp.price_eur,
+       coalesce(cp.total_stock, 0) > 0 AS in_stock
+FROM i LEFT JOIN cp ON cp.part_key = i.k LEFT JOIN ws ON ws.item_id = i.item_id"""
+
+SEARCH_PARTS_SQL = f"""WITH {alternate_pairs()},
+i AS (SELECT item_id, {norm('part')} AS k, upper(description) AS d FROM part_master),
+ah AS (SELECT DISTINCT own FROM alt WHERE contains(m, '8400001')),
+c AS (SELECT DISTINCT i.item_id, i.k AS part_key,
+             (CASE WHEN starts_with(i.k, '8400001') THEN 1 WHEN starts_with(i.d, '8400001') THEN 2
+                   WHEN ah.own IS NOT NULL THEN 3 ELSE 4 END)::INT AS rank
+      FROM i LEFT JOIN ah ON ah.own = i.k
+      WHERE contains(i.k, '8400001') OR contains(i.d, '8400001') OR ah.own IS NOT NULL)
+SELECT (row_number() OVER (ORDER BY rank, part_key NULLS LAST, item_id))::INT AS position, item_id, part_key, rank
+FROM c ORDER BY rank, part_key NULLS LAST, item_id LIMIT 30"""
+
+EXPAND_NEIGHBOURS_SQL = f"""WITH RECURSIVE {first_prices()}, {alternate_pairs()}, {resolution_rows()},
+und AS (SELECT own AS src, m AS dst FROM alt UNION SELECT m, own FROM alt),
+walk AS (SELECT request_key AS seed, request_key AS part_key, 0 AS hop FROM rk WHERE position < 50
+         UNION ALL SELECT w.seed, u.dst, w.hop + 1 FROM walk w JOIN und u ON u.src = w.part_key WHERE w.hop < 3)
+SELECT seed, part_key, min(hop)::INT AS hop FROM walk GROUP BY seed, part_key"""
+
+KEY_BATCH_EXPORT_SQL = f"""WITH {first_prices()}, {alternate_pairs()}, {resolution_rows()}
+SELECT (position // 198 + 1)::INT AS batch, position, request_key FROM rk"""
+
+PURCHASE_MIX_REPORT_SQL = f"""WITH {first_prices()}, {alternate_pairs()}, {resolution_rows()},
+imp AS (SELECT item_id, year(import_date) AS yr,
+               CASE WHEN {region('country')} = 'OTHER' THEN 'EUR' ELSE {region('country')} END AS o, quantity,
+               quantity::DECIMAL(38,4) * coalesce(unit_usd, 0) AS usd
+        FROM import_lines WHERE status = 4 AND year(import_date) IN (2026, 2025, 2024, 2023)),
+fnd AS (SELECT request_key, item_id FROM res WHERE found),
+agg AS (SELECT request_key, o, yr, sum(quantity) AS units, sum(usd) AS usd FROM fnd JOIN imp USING (item_id)
+        GROUP BY request_key, o, yr),
+g AS (SELECT request_key, o, yr FROM fnd CROSS JOIN (VALUES ('BR'), ('USA'), ('EUR')) a(o)
+      CROSS JOIN (VALUES (2026), (2025), (2024), (2023)) b(yr)),
+j AS (SELECT g.request_key, g.o AS origin, g.yr::INT AS year, coalesce(agg.units, 0)::DECIMAL(18,4) AS units,
+             coalesce(agg.usd, 0)::DECIMAL(18,6) AS usd
+      FROM g LEFT JOIN agg ON agg.request_key = g.request_key AND agg.o = g.o AND agg.yr = g.yr)
+SELECT *,
+       CASE WHEN sum(units) OVER (PARTITION BY request_key, year) <> 0
+            THEN round(units::DOUBLE * 100 / (sum(units) OVER (PARTITION BY request_key, year))::DOUBLE, 2) ELSE 0 END
+         AS unit_pct,
+       CASE WHEN sum(usd) OVER (PARTITION BY request_key, year) <> 0
+            THEN round(usd::DOUBLE * 100 / (sum(usd) OVER (PARTITION BY request_key, year))::DOUBLE, 2) ELSE 0 END
+         AS usd_pct,
+       sum(units) OVER (PARTITION BY request_key) > 0 AS has_purchases
+FROM j"""
