@@ -12,6 +12,7 @@ from ..functions.keys import norm_key
 from ..functions.numbers import PLAIN_DECIMAL
 from ..operators.catalog import pivot_attributes
 from ..sources.tables import DOMAIN_TABLES, Tables, company_items
+from .duckdb_sql import alternate_pairs, attributes, norm, stock_rows
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
@@ -86,11 +87,11 @@ def bridge_frame(t: Tables) -> DataFrame:
     c1 = (company_items(t.part_master).select(norm_key("part").alias("principal"), "item_id")
           .groupBy("principal").agg(F.min("item_id").alias("_via_item")))
     via = principals.join(c1, "principal").join(attrs.withColumnRenamed("item_id", "_via_item"), "_via_item") \
-                    .select("key", F.col("pricing_group").alias("_vg"), F.col("line").alias("_vl"))
+                    .select("key", F.col("pricing_group").alias("_vg"), F.col("line").alias("_vl"),
+                            F.lit(True).alias("_via"))
     df = stock.join(attrs, "item_id", "left").join(via, "key", "left")
     has_own = df.join(attrs.select("item_id").withColumn("_own", F.lit(True)), "item_id", "left")
-    route = (F.when(F.col("_own"), "catalog").when(F.col("_vg").isNotNull() | F.col("_vl").isNotNull(), "alternate")
-             .otherwise("none"))
+    route = F.when(F.col("_own"), "catalog").when(F.col("_via"), "alternate").otherwise("none")
     out = has_own.withColumn("route", route)
     return out.select("item_id", "site", "warehouse", "route",
                       F.when(F.col("route") == "catalog", F.col("pricing_group")).when(F.col("route") == "alternate", F.col("_vg")).alias("pricing_group"),
@@ -113,3 +114,121 @@ def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     out = out.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
     return out.select("route", "rows", F.when(F.col("_total") > 0, F.round(F.col("rows") * 100.0 / F.col("_total"), 2))
                       .otherwise(0.0).alias("pct"))
+
+
+PROFILE_TABLES_SQL = """
+SELECT 'part_master' AS table_name, 'item_id' AS column_name, count(*) AS rows, count(item_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_master
+UNION ALL SELECT 'part_master' AS table_name, 'company_id' AS column_name, count(*) AS rows, count(company_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_master
+UNION ALL SELECT 'part_master' AS table_name, 'part' AS column_name, count(*) AS rows, count(part) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_master
+UNION ALL SELECT 'part_master' AS table_name, 'description' AS column_name, count(*) AS rows, count(description) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_master
+UNION ALL SELECT 'part_master' AS table_name, 'unit' AS column_name, count(*) AS rows, count(unit) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_master
+UNION ALL SELECT 'part_master' AS table_name, 'item_type' AS column_name, count(*) AS rows, count(item_type) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_master
+UNION ALL SELECT 'part_master' AS table_name, 'inventory_type' AS column_name, count(*) AS rows, count(inventory_type) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_master
+UNION ALL SELECT 'part_master' AS table_name, 'status' AS column_name, count(*) AS rows, count(status) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_master
+UNION ALL SELECT 'part_master' AS table_name, 'updated_at' AS column_name, count(*) AS rows, count(updated_at) AS non_null, min(updated_at)::DATE AS min_date, max(updated_at)::DATE AS max_date FROM part_master
+UNION ALL SELECT 'item_criteria' AS table_name, 'item_id' AS column_name, count(*) AS rows, count(item_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM item_criteria
+UNION ALL SELECT 'item_criteria' AS table_name, 'plan' AS column_name, count(*) AS rows, count(plan) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM item_criteria
+UNION ALL SELECT 'item_criteria' AS table_name, 'code' AS column_name, count(*) AS rows, count(code) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM item_criteria
+UNION ALL SELECT 'item_criteria' AS table_name, 'label' AS column_name, count(*) AS rows, count(label) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM item_criteria
+UNION ALL SELECT 'part_alternates' AS table_name, 'part' AS column_name, count(*) AS rows, count(part) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_alternates
+UNION ALL SELECT 'part_alternates' AS table_name, 'alternate' AS column_name, count(*) AS rows, count(alternate) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM part_alternates
+UNION ALL SELECT 'supplier_lists' AS table_name, 'ordinal' AS column_name, count(*) AS rows, count(ordinal) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM supplier_lists
+UNION ALL SELECT 'supplier_lists' AS table_name, 'origin' AS column_name, count(*) AS rows, count(origin) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM supplier_lists
+UNION ALL SELECT 'supplier_lists' AS table_name, 'part' AS column_name, count(*) AS rows, count(part) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM supplier_lists
+UNION ALL SELECT 'supplier_lists' AS table_name, 'price' AS column_name, count(*) AS rows, count(price) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM supplier_lists
+UNION ALL SELECT 'supplier_lists' AS table_name, 'stock' AS column_name, count(*) AS rows, count(stock) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM supplier_lists
+UNION ALL SELECT 'supplier_lists' AS table_name, 'dealer_net_text' AS column_name, count(*) AS rows, count(dealer_net_text) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM supplier_lists
+UNION ALL SELECT 'import_lines' AS table_name, 'line_id' AS column_name, count(*) AS rows, count(line_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'import_id' AS column_name, count(*) AS rows, count(import_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'item_id' AS column_name, count(*) AS rows, count(item_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'import_date' AS column_name, count(*) AS rows, count(import_date) AS non_null, min(import_date)::DATE AS min_date, max(import_date)::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'posted_date' AS column_name, count(*) AS rows, count(posted_date) AS non_null, min(posted_date)::DATE AS min_date, max(posted_date)::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'status' AS column_name, count(*) AS rows, count(status) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'doc_type' AS column_name, count(*) AS rows, count(doc_type) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'country' AS column_name, count(*) AS rows, count(country) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'supplier' AS column_name, count(*) AS rows, count(supplier) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'buyer' AS column_name, count(*) AS rows, count(buyer) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'quantity' AS column_name, count(*) AS rows, count(quantity) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'unit_usd' AS column_name, count(*) AS rows, count(unit_usd) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_lines' AS table_name, 'fx' AS column_name, count(*) AS rows, count(fx) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_lines
+UNION ALL SELECT 'import_charges' AS table_name, 'line_id' AS column_name, count(*) AS rows, count(line_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_charges
+UNION ALL SELECT 'import_charges' AS table_name, 'concept' AS column_name, count(*) AS rows, count(concept) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_charges
+UNION ALL SELECT 'import_charges' AS table_name, 'amount' AS column_name, count(*) AS rows, count(amount) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM import_charges
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'item_id' AS column_name, count(*) AS rows, count(item_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'site' AS column_name, count(*) AS rows, count(site) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'warehouse' AS column_name, count(*) AS rows, count(warehouse) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'on_hand' AS column_name, count(*) AS rows, count(on_hand) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'committed' AS column_name, count(*) AS rows, count(committed) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'unit_cost' AS column_name, count(*) AS rows, count(unit_cost) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'last_purchase' AS column_name, count(*) AS rows, count(last_purchase) AS non_null, min(last_purchase)::DATE AS min_date, max(last_purchase)::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'last_sale' AS column_name, count(*) AS rows, count(last_sale) AS non_null, min(last_sale)::DATE AS min_date, max(last_sale)::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'last_issue' AS column_name, count(*) AS rows, count(last_issue) AS non_null, min(last_issue)::DATE AS min_date, max(last_issue)::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'warehouse_stock' AS table_name, 'last_receipt' AS column_name, count(*) AS rows, count(last_receipt) AS non_null, min(last_receipt)::DATE AS min_date, max(last_receipt)::DATE AS max_date FROM warehouse_stock
+UNION ALL SELECT 'price_history' AS table_name, 'id' AS column_name, count(*) AS rows, count(id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM price_history
+UNION ALL SELECT 'price_history' AS table_name, 'item_id' AS column_name, count(*) AS rows, count(item_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM price_history
+UNION ALL SELECT 'price_history' AS table_name, 'list_id' AS column_name, count(*) AS rows, count(list_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM price_history
+UNION ALL SELECT 'price_history' AS table_name, 'activated_on' AS column_name, count(*) AS rows, count(activated_on) AS non_null, min(activated_on)::DATE AS min_date, max(activated_on)::DATE AS max_date FROM price_history
+UNION ALL SELECT 'price_history' AS table_name, 'price' AS column_name, count(*) AS rows, count(price) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM price_history
+UNION ALL SELECT 'invoice_lines' AS table_name, 'line_id' AS column_name, count(*) AS rows, count(line_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'item_id' AS column_name, count(*) AS rows, count(item_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'invoice_date' AS column_name, count(*) AS rows, count(invoice_date) AS non_null, min(invoice_date)::DATE AS min_date, max(invoice_date)::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'doc_type' AS column_name, count(*) AS rows, count(doc_type) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'doc_number' AS column_name, count(*) AS rows, count(doc_number) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'status' AS column_name, count(*) AS rows, count(status) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'nature' AS column_name, count(*) AS rows, count(nature) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'customer' AS column_name, count(*) AS rows, count(customer) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'seller' AS column_name, count(*) AS rows, count(seller) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'site' AS column_name, count(*) AS rows, count(site) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'business_unit' AS column_name, count(*) AS rows, count(business_unit) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'warehouse' AS column_name, count(*) AS rows, count(warehouse) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'list_id' AS column_name, count(*) AS rows, count(list_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'quantity' AS column_name, count(*) AS rows, count(quantity) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'gross' AS column_name, count(*) AS rows, count(gross) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'line_discount' AS column_name, count(*) AS rows, count(line_discount) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'global_discount' AS column_name, count(*) AS rows, count(global_discount) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'invoice_lines' AS table_name, 'cost' AS column_name, count(*) AS rows, count(cost) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM invoice_lines
+UNION ALL SELECT 'quote_requests' AS table_name, 'ordinal' AS column_name, count(*) AS rows, count(ordinal) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM quote_requests
+UNION ALL SELECT 'quote_requests' AS table_name, 'part' AS column_name, count(*) AS rows, count(part) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM quote_requests
+UNION ALL SELECT 'customs_declarations' AS table_name, 'row_id' AS column_name, count(*) AS rows, count(row_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM customs_declarations
+UNION ALL SELECT 'customs_declarations' AS table_name, 'description' AS column_name, count(*) AS rows, count(description) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM customs_declarations
+UNION ALL SELECT 'customs_declarations' AS table_name, 'supplier' AS column_name, count(*) AS rows, count(supplier) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM customs_declarations
+UNION ALL SELECT 'customs_declarations' AS table_name, 'importer' AS column_name, count(*) AS rows, count(importer) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM customs_declarations
+UNION ALL SELECT 'customs_declarations' AS table_name, 'reply' AS column_name, count(*) AS rows, count(reply) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM customs_declarations
+UNION ALL SELECT 'product_pages' AS table_name, 'page_id' AS column_name, count(*) AS rows, count(page_id) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM product_pages
+UNION ALL SELECT 'product_pages' AS table_name, 'part' AS column_name, count(*) AS rows, count(part) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM product_pages
+UNION ALL SELECT 'product_pages' AS table_name, 'order_type' AS column_name, count(*) AS rows, count(order_type) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM product_pages
+UNION ALL SELECT 'product_pages' AS table_name, 'locale' AS column_name, count(*) AS rows, count(locale) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM product_pages
+UNION ALL SELECT 'product_pages' AS table_name, 'fetched_at' AS column_name, count(*) AS rows, count(fetched_at) AS non_null, min(fetched_at)::DATE AS min_date, max(fetched_at)::DATE AS max_date FROM product_pages
+UNION ALL SELECT 'product_pages' AS table_name, 'html' AS column_name, count(*) AS rows, count(html) AS non_null, NULL::DATE AS min_date, NULL::DATE AS max_date FROM product_pages"""
+
+INFER_NUMERIC_COLUMNS_SQL = """
+SELECT 'supplier_lists' AS table_name, 'dealer_net_text' AS column_name, count(dealer_net_text) AS non_null,
+       count(*) FILTER (WHERE regexp_full_match(trim(dealer_net_text), '-?[0-9]+(\\.[0-9]+)?')) AS parsed,
+       count(*) FILTER (WHERE trim(dealer_net_text) <> '') > 0
+       AND count(*) FILTER (WHERE regexp_full_match(trim(dealer_net_text), '-?[0-9]+(\\.[0-9]+)?'))
+           > count(*) FILTER (WHERE trim(dealer_net_text) <> '') * 0.9 AS numeric
+FROM supplier_lists"""
+
+_BRIDGE = f"""{stock_rows()}, {attributes()}, {alternate_pairs()},
+keys AS (SELECT item_id, {norm('part')} AS k FROM part_master),
+pr AS (SELECT m AS k, min(own) AS principal FROM alt GROUP BY m),
+c1 AS (SELECT {norm('part')} AS principal, min(item_id) AS via_item FROM part_master
+       WHERE company_id = 1 AND {norm('part')} IS NOT NULL GROUP BY 1),
+via AS (SELECT pr.k, pa.pricing_group AS vg, pa.line AS vl FROM pr JOIN c1 USING (principal)
+        JOIN pa ON pa.item_id = c1.via_item),
+br AS (SELECT ws.item_id, ws.site, ws.warehouse,
+              CASE WHEN own.item_id IS NOT NULL THEN 'catalog' WHEN via.k IS NOT NULL THEN 'alternate' ELSE 'none' END
+                AS route,
+              CASE WHEN own.item_id IS NOT NULL THEN own.pricing_group ELSE via.vg END AS pricing_group,
+              CASE WHEN own.item_id IS NOT NULL THEN own.line ELSE via.vl END AS line,
+              (ws.on_hand::DECIMAL(38,4) * coalesce(ws.unit_cost, 0))::DECIMAL(18,6) AS value
+       FROM ws LEFT JOIN keys USING (item_id) LEFT JOIN pa own ON own.item_id = ws.item_id
+       LEFT JOIN via ON via.k = keys.k)"""
+
+BRIDGE_JOIN_SQL = f"WITH {_BRIDGE} SELECT * FROM br"
+
+JOIN_COVERAGE_SQL = f"""WITH {_BRIDGE}
+SELECT r.route, count(br.route) AS rows,
+       CASE WHEN (SELECT count(*) FROM br) > 0 THEN round(count(br.route) * 100.0 / (SELECT count(*) FROM br), 2)
+            ELSE 0 END AS pct
+FROM (VALUES ('catalog'), ('alternate'), ('none')) r(route) LEFT JOIN br ON br.route = r.route GROUP BY r.route"""
