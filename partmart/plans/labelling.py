@@ -15,6 +15,7 @@ from ..params import AS_OF
 from ..operators.ordering import dense_positions
 from ..sources.sinks import new_output_dir, write_batches
 from ..sources.tables import Tables
+from .duckdb_sql import reply_rows
 
 LOG = logging.getLogger(__name__)
 
@@ -147,3 +148,14 @@ def label_rows(spark: SparkSession, root: str) -> DataFrame:
     """Apply a labelling model to every declaration in Arrow batches (here the keyword model)."""
     return lb.label_rows(Tables(spark, root).customs_declarations,
                         keyword_model(tg.CLASS_KEYWORDS, tg.USED_KEYWORDS))
+
+
+LOAD_REPLIES_SQL = f"WITH {reply_rows()} SELECT row_id, class, brand, condition, status_code FROM rp"
+
+PENDING_ROWS_SQL = f"""WITH {reply_rows()}
+SELECT row_id FROM customs_declarations WHERE row_id NOT IN (SELECT row_id FROM rp WHERE ok)"""
+
+DECLARATION_LABELLING_SQL = f"""WITH {reply_rows()}
+SELECT d.row_id, coalesce(rp.class, 'NA') AS class, coalesce(rp.brand, 'NA') AS brand,
+       coalesce(rp.condition, 'NA') AS condition, rp.row_id IS NOT NULL AS labelled
+FROM customs_declarations d LEFT JOIN (SELECT * FROM rp WHERE ok) rp USING (row_id)"""
