@@ -9,6 +9,7 @@ from ..functions.keys import norm_key
 from ..operators import pages as pg
 from ..sources.sinks import new_output_dir, write_marts
 from ..sources.tables import Tables
+from .duckdb_sql import norm, page_rows
 
 
 def extract_offers(spark: SparkSession, root: str) -> DataFrame:
@@ -57,3 +58,25 @@ def page_extraction(spark: SparkSession, root: str, out: str | None = None) -> D
     write_marts({"failed_pages": offers.where(F.col("status") != "ok").select("page_id", "part_key", "order_type")},
                 folder)
     return offers
+
+
+EXTRACT_OFFERS_SQL = f"""WITH {page_rows()}
+SELECT page_id, order_type, status, list_price, dealer_net, core_charge FROM pgx"""
+
+EXTRACT_STOCK_SQL = f"WITH {page_rows()} SELECT page_id, stock FROM pgx"
+
+EXTRACT_SUCCESSORS_SQL = f"""WITH {page_rows()}
+SELECT page_id, position::INT AS position, successor FROM (
+  SELECT page_id, unnest(succ) AS successor, unnest(range(1, len(succ) + 1)) AS position FROM pgx)"""
+
+LATEST_PAGE_OFFER_SQL = f"""WITH {page_rows()}
+SELECT part_key, order_type, page_id, list_price, dealer_net FROM (
+  SELECT *, {norm('part')} AS part_key,
+         row_number() OVER (PARTITION BY {norm('part')}, order_type ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM pgx WHERE status = 'ok') WHERE rn = 1"""
+
+PAGE_EXTRACTION_SQL = f"""WITH {page_rows()}
+SELECT page_id, {norm('part')} AS part_key, order_type, status,
+       CASE WHEN status = 'ok' THEN list_price END AS list_price, CASE WHEN status = 'ok' THEN dealer_net END AS dealer_net,
+       CASE WHEN status = 'ok' THEN stock ELSE 0 END AS stock,
+       CASE WHEN status = 'ok' THEN coalesce(succ, []) END AS successors FROM pgx"""
