@@ -54,7 +54,11 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequenc
 
 def sorted_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
                      names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
-    """``quantiles`` by a range-partitioned sort; no group's values need to fit in one task."""
+    """``quantiles`` by a range-partitioned sort; no group's values need to fit in one task.
+
+    Meant for few groups (a batch, warehouses, bins): the table of wanted ranks,
+    which is broadcast, has a handful of rows per group.
+    """
     groups = list(groups)
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
     spark = df.sparkSession

@@ -13,12 +13,19 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ansi.enabled": "true",
+    # checkpointed sorts (exact quantiles, global positions) are removed once unreferenced
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str = "local[*]", app_name: str = "partmart",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and skew handling on."""
+    """Create (or reuse) a session with adaptive execution and skew handling on.
+
+    On a cluster set ``shuffle_partitions`` for the largest shuffle (about one
+    partition per 128 MB of shuffled data); adaptive execution coalesces the
+    small ones and splits skewed join partitions.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
