@@ -16,6 +16,7 @@ from ..operators import audit as au
 from ..operators.origins import factor_of, origin_of_country
 from ..params import AS_OF, AUDIT_FACTORS, PIPELINE_FACTORS, AlertParams
 from ..sources.sinks import new_output_dir, write_marts, write_report
+from ..session import materialize
 from ..sources.tables import Tables
 from .duckdb_sql import audit_chain, current_prices, factor, region, stock_margin_rows, stock_rows
 
@@ -27,7 +28,7 @@ def audit_frames(t: Tables, as_of: dt.date = AS_OF, factors: dict = AUDIT_FACTOR
     tiers = au.cost_tiers(t.warehouse_stock)
     last_two = au.last_two_purchases(t.import_lines)
     variation = au.purchase_variation(last_two, factors)
-    gaps = au.cost_gap(tiers, variation)
+    gaps = materialize(au.cost_gap(tiers, variation))
     severity = au.cost_severity(gaps)
     scored = au.alert_score(severity)
     return {"tiers": tiers, "last_two": last_two, "variation": variation, "gaps": gaps,

@@ -65,3 +65,14 @@ def work_dir(spark: SparkSession) -> str:
     import tempfile
     folder = tempfile.mkdtemp(prefix="partmart-")
     return checkpoint_dir(spark, folder)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from those files.
+
+    For frames read several times by one job (a batch that feeds its own
+    quantiles and is then joined back): the plan above runs once, and the
+    lineage is cut, so a lost executor recomputes from the files.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
