@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +24,26 @@ def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str,
                 ) -> dict[str, DataFrame]:
     """Overwrite the marts that were rebuilt (one Parquet folder each) and leave the others.
 
-    Returns each written mart read back, so later steps start from the files
-    instead of recomputing the plan.
+    The frames must not depend on each other: they are written as concurrent
+    Spark jobs. Returns each written mart read back, so later steps start from
+    the files instead of recomputing the plan.
     """
     spark = next(iter(frames.values())).sparkSession
-    out = {}
-    for name, df in frames.items():
-        path = os.path.join(root, name)
+
+    def write(name: str, df: DataFrame) -> None:
         writer = df.write.mode("overwrite")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
-        writer.parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+        writer.parquet(os.path.join(root, name))
+
+    if len(frames) == 1:
+        write(*next(iter(frames.items())))
+    else:
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            for job in [pool.submit(write, name, df) for name, df in frames.items()]:
+                job.result()
+    return {name: spark.read.parquet(os.path.join(root, name)) for name in frames}
 
 
 def write_report(df: DataFrame, path: str, labels: dict[str, str] | None = None, sep: str = ";",
