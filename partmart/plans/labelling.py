@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -73,7 +74,8 @@ def declaration_labelling(spark: SparkSession, root: str, out: str | None = None
     """Label every declaration from the model replies, resumable from a saved checkpoint.
 
     A run writes the request batches (300 rows each) of the rows that have no
-    saved label, moves malformed reply lines to a quarantine folder, then saves
+    saved label and copies malformed reply lines to a quarantine folder (both in
+    a folder of their own per run), then saves
     the valid labels batch range by batch range (``batches_per_round`` batches
     per save) by appending to the checkpoint. A run that stops and is started
     again with the same ``out`` skips the rows already saved, so every row is
@@ -83,14 +85,15 @@ def declaration_labelling(spark: SparkSession, root: str, out: str | None = None
     folder = out or new_output_dir(spark, "declaration-labelling")
     checkpoint = os.path.join(folder, "checkpoint")
     parsed = replies(t)
+    run = uuid.uuid4().hex
     bad = parsed.where(~F.col("kept")).select("row_id")
-    bad.join(t.customs_declarations.select("row_id", "reply"), "row_id").write.mode("overwrite").parquet(
-        os.path.join(folder, "quarantine"))
+    bad.join(t.customs_declarations.select("row_id", "reply"), "row_id").write.mode("errorifexists").parquet(
+        os.path.join(folder, "quarantine", run))
     valid = parsed.where(F.col("kept") & F.col("valid")).select("row_id", *LABEL_COLUMNS)
     saved = read_checkpoint(spark, checkpoint)
     last_round = saved.agg(F.max("saved_round")).first()[0]
     pending = lb.pending_rows(t.customs_declarations, saved)
-    write_batches(lb.build_requests(pending), os.path.join(folder, "requests"), "batch", "body")
+    write_batches(lb.build_requests(pending), os.path.join(folder, "requests", run), "batch", "body")
     numbered = dense_positions(pending.select("row_id"), ["row_id"], "_pos").select(
         "row_id", F.floor(F.col("_pos") / lb.BATCH_ROWS).alias("batch"))
     n_batches = numbered.agg(F.max("batch")).first()[0]

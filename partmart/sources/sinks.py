@@ -22,16 +22,18 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None
                 ) -> dict[str, DataFrame]:
-    """Overwrite the marts that were rebuilt (one Parquet folder each) and leave the others.
+    """Write the rebuilt marts, one Parquet folder each, under ``root``; other marts are left alone.
 
-    The frames must not depend on each other: they are written as concurrent
-    Spark jobs. Returns each written mart read back, so later steps start from
-    the files instead of recomputing the plan.
+    Nothing is deleted: a mart folder that already exists is an error, so a
+    rebuild writes into a new root (a fresh run folder by default) and readers
+    move to it. The frames must not depend on each other: they are written as
+    concurrent Spark jobs. Returns each written mart read back, so later steps
+    start from the files instead of recomputing the plan.
     """
     spark = next(iter(frames.values())).sparkSession
 
     def write(name: str, df: DataFrame) -> None:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
@@ -50,7 +52,7 @@ def write_report(df: DataFrame, path: str, labels: dict[str, str] | None = None,
                  bom: bool = True, single_file: bool = True) -> str:
     """Write ``df`` as a delimited report under business column labels, header once.
 
-    ``bom`` starts the file with a UTF-8 byte-order mark (spreadsheet tools read
+    ``path`` must not exist yet. ``bom`` starts the file with a UTF-8 byte-order mark (spreadsheet tools read
     the accents right). ``single_file`` writes one file, which one task does;
     keep it for per-item reports and turn it off for line-level exports.
     """
@@ -62,15 +64,18 @@ def write_report(df: DataFrame, path: str, labels: dict[str, str] | None = None,
         renamed = renamed.withColumnRenamed(first, BOM + first)
     if single_file:
         renamed = renamed.coalesce(1)
-    (renamed.write.mode("overwrite").option("sep", sep).option("header", "true").option("encoding", "UTF-8")
+    (renamed.write.mode("errorifexists").option("sep", sep).option("header", "true").option("encoding", "UTF-8")
      .option("emptyValue", "").csv(path))
     return path
 
 
 def write_batches(df: DataFrame, path: str, batch_col: str, line_col: str) -> str:
-    """One text file per batch (folder ``batch=<n>``), lines in ``line_col``; each batch is one task."""
+    """One text file per batch (folder ``batch=<n>``), lines in ``line_col``; each batch is one task.
+
+    ``path`` must not exist yet.
+    """
     (df.select(batch_col, line_col).repartition(batch_col).sortWithinPartitions(batch_col)
-     .write.mode("overwrite").partitionBy(batch_col).text(path))
+     .write.mode("errorifexists").partitionBy(batch_col).text(path))
     return path
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from partmart.streaming.sales_stream import monthly_totals, start_monthly_sales_stream
+from partmart.streaming.sales_stream import current_totals, monthly_totals, start_monthly_sales_stream
 
 
 def test_stream_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
@@ -23,6 +23,6 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
     q.awaitTermination()
     q = start_monthly_sales_stream(spark, os.path.join(source, "*"), sink, checkpoint, schema=lines.schema)
     q.awaitTermination()
-    got = {(r.month, r.site): (r.sales, r.lines) for r in spark.read.parquet(sink).collect()}
+    got = {(r.month, r.site): (r.sales, r.lines) for r in current_totals(spark, sink).collect()}
     want = {(r.month, r.site): (r.sales, r.lines) for r in monthly_totals(lines).collect()}
     assert got == want
