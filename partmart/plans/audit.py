@@ -122,13 +122,13 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
 def price_direction(spark: SparkSession, root: str, threshold_pct: float = 5.0) -> DataFrame:
     """Audited items whose landed purchase price rose, fell or held, per site, in long form."""
     t = Tables(spark, root)
-    scored = audit_frames(t)["scored"].where(F.col("landed_change").isNotNull())
+    audited = audit_frames(t)["scored"]
     ch = F.col("landed_change") * 100
-    scored = scored.withColumn("direction", F.when(ch > threshold_pct, "up")
-                               .when(ch < -threshold_pct, "down").otherwise("flat"))
+    scored = audited.where(F.col("landed_change").isNotNull()).withColumn(
+        "direction", F.when(ch > threshold_pct, "up").when(ch < -threshold_pct, "down").otherwise("flat"))
     seg = _segments(scored, t.warehouse_stock)
     counts = seg.groupBy("segment").agg(*[F.count_if(F.col("direction") == d).alias(d) for d in ("up", "down", "flat")])
-    all_segments = _segments(audit_frames(t)["scored"], t.warehouse_stock).select("segment").distinct()
+    all_segments = _segments(audited, t.warehouse_stock).select("segment").distinct()
     counts = all_segments.join(counts, "segment", "left")
     long = counts.unpivot("segment", ["up", "down", "flat"], "direction", "items")
     return long.select("segment", "direction", F.coalesce("items", F.lit(0)).cast("bigint").alias("items"))
