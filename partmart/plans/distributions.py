@@ -10,7 +10,7 @@ from ..functions.quantiles import batch_quantiles, quantiles
 from ..operators import pricing as pr
 from ..operators import sales as sa
 from ..sources.tables import Tables
-from .duckdb_sql import first_prices, sales_rows
+from .duckdb_sql import audit_chain, first_prices, sales_rows
 
 
 def pooled_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -68,21 +68,43 @@ def quantile_bin_stats(spark: SparkSession, root: str, q: int = 10) -> DataFrame
     lines = _margins(Tables(spark, root)).where(F.col("signed_qty") > 0)
     lines = lines.select(ratio(F.col("net_sale"), F.col("signed_qty")).alias("unit_price"), "margin").where(
         F.col("unit_price").isNotNull())
-    probs = [i / q for i in range(q + 1)]
+    return binned_stats(lines, "unit_price", "margin", q, {"median": 0.5, "q1": 0.25})
+
+
+def binned_stats(df: DataFrame, by: str, value: str, q: int, probs: dict[str, float]) -> DataFrame:
+    """Count, mean and quantiles of ``value`` per q-quantile bin of ``by``; equal edges merge.
+
+    Edges are the interpolated quantiles 0, 1/q, ..., 1 of ``by``; a row goes to
+    the bin (lower, upper], the first bin closed.
+    """
     names = [f"e{i}" for i in range(q + 1)]
-    edges = batch_quantiles(lines, "unit_price", probs, names, empty=None)
+    edges = batch_quantiles(df, by, [i / q for i in range(q + 1)], names, empty=None)
     edges = edges.select(F.array_sort(F.array_distinct(F.array(*names))).alias("_edges")).where(
         F.col("_edges")[0].isNotNull())
     one = F.lit(1)
-    df = lines.withColumn("_one", one).join(F.broadcast(edges.withColumn("_one", one)), "_one")
-    bin_ = F.greatest(F.lit(1), F.size(F.filter("_edges", lambda e: e < F.col("unit_price"))))
-    df = df.withColumn("bin", F.least(bin_, F.greatest(F.size("_edges") - 1, F.lit(1))).cast("int"))
-    stats = df.groupBy("bin").agg(F.count("*").alias("n"), F.avg("margin").alias("mean"),
-                                  F.first("_edges").alias("_edges"))
-    qs = quantiles(df, "margin", [0.5, 0.25], ["bin"], ["median", "q1"]).drop("n")
+    rows = df.withColumn("_one", one).join(F.broadcast(edges.withColumn("_one", one)), "_one")
+    bin_ = F.greatest(F.lit(1), F.size(F.filter("_edges", lambda e: e < F.col(by))))
+    rows = rows.withColumn("bin", F.least(bin_, F.greatest(F.size("_edges") - 1, F.lit(1))).cast("int"))
+    stats = rows.groupBy("bin").agg(F.count("*").alias("n"), F.avg(value).alias("mean"),
+                                    F.first("_edges").alias("_edges"))
+    qs = quantiles(rows, value, list(probs.values()), ["bin"], list(probs)).drop("n")
     out = stats.join(qs, "bin", "left")
-    return out.select("bin", F.get("_edges", F.col("bin") - 1).alias("lower"), F.get("_edges", F.col("bin")).alias("upper"),
-                      "n", "mean", "median", "q1")
+    return out.select("bin", F.get("_edges", F.col("bin") - 1).alias("lower"),
+                      F.get("_edges", F.col("bin")).alias("upper"), "n", "mean", *probs)
+
+
+def purchase_interval_bins(spark: SparkSession, root: str, q: int = 8) -> DataFrame:
+    """Landed purchase price change per octile of days between an item's last two purchases.
+
+    For items with both a previous purchase and a price change: mean and upper
+    quartile of the change in percent per bin of days between the purchases,
+    showing whether long gaps between purchases bring larger price moves.
+    """
+    from ..operators import audit as au
+    var = au.purchase_variation(au.last_two_purchases(Tables(spark, root).import_lines))
+    rows = var.where(F.col("days_between").isNotNull() & F.col("landed_change").isNotNull()).select(
+        F.col("days_between").cast("double").alias("days"), (F.col("landed_change") * 100).alias("change_pct"))
+    return binned_stats(rows, "days", "change_pct", q, {"q3": 0.75})
 
 
 POOLED_QUARTILES_SQL = f"""WITH {first_prices()},
@@ -123,3 +145,14 @@ b AS (SELECT l2.*, edges, least(greatest(1, len(list_filter(edges, lambda x: x <
       FROM l2, e WHERE edges[1] IS NOT NULL)
 SELECT bin, edges[bin] AS lower, edges[bin + 1] AS upper, count(*) AS n, avg(margin) AS mean,
        quantile_cont(margin, 0.5) AS median, quantile_cont(margin, 0.25) AS q1 FROM b GROUP BY bin, edges"""
+
+PURCHASE_INTERVAL_BINS_SQL = f"""WITH {audit_chain()},
+l2x AS (SELECT days_between::DOUBLE AS days, landed_change * 100 AS change_pct FROM var
+        WHERE days_between IS NOT NULL AND landed_change IS NOT NULL),
+e AS (SELECT list_sort(list_distinct([{", ".join(f"quantile_cont(days, {i / 8})" for i in range(9))}])) AS edges
+      FROM l2x),
+b AS (SELECT l2x.*, edges, least(greatest(1, len(list_filter(edges, lambda x: x < days))),
+                                 greatest(len(edges) - 1, 1))::INT AS bin
+      FROM l2x, e WHERE edges[1] IS NOT NULL)
+SELECT bin, edges[bin] AS lower, edges[bin + 1] AS upper, count(*) AS n, avg(change_pct) AS mean,
+       quantile_cont(change_pct, 0.75) AS q3 FROM b GROUP BY bin, edges"""
