@@ -121,7 +121,8 @@ def family_winner(members: DataFrame, consolidated: DataFrame,
     rep_pos = F.when(F.col("_rep") != 0, F.col("_rep"))
     out = cand.groupBy("item_id").agg(
         F.min_by(keep, rank).alias("w"),
-        F.countDistinct("member").cast("int").alias("n_members"),
+        # members are distinct per item and each meets at most one offer row
+        F.count("member").cast("int").alias("n_members"),
         F.max(rep_pos).alias("_hi"), F.min(rep_pos).alias("_lo"), F.count(rep_pos).alias("_nrep"))
     ratio = F.when(F.col("_nrep") >= 2, F.round(F.col("_hi") / F.col("_lo"), 4))
     return out.select("item_id", F.col("w.member").alias("winner_part"), "n_members",
