@@ -98,7 +98,8 @@ def origin_history_refresh(spark: SparkSession, root: str, out: str | None = Non
     history = write_marts({"origin_history": hs.origin_history(t.import_lines)}, folder)["origin_history"]
     board = write_marts({"origin_board": origin_history_frames(t, history=history)["origin_board"]},
                         folder)["origin_board"]
-    write_report(board, os.path.join(folder, "origin_board_report"), ORIGIN_BOARD_LABELS)
+    # one row per catalog item: written in parallel parts, not through one task
+    write_report(board, os.path.join(folder, "origin_board_report"), ORIGIN_BOARD_LABELS, single_file=False)
     return board
 
 
