@@ -45,9 +45,22 @@ def margin_bands(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("on_hand") * F.col("unit_cost")).cast("double").alias("value"))
 
 
-def margin_exposure(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
-    """Largest stock value at negative list margin by pricing group (a top-n report)."""
+def margin_exposure(spark: SparkSession, root: str, n: int = 15, rule: str = "negative",
+                    band: tuple[float, float] = (30.0, 50.0)) -> DataFrame:
+    """Largest stock value at risk (a top-n report).
+
+    ``negative``: stock value at a negative list margin per pricing group (top 15).
+    ``band``: stock value per item whose list margin falls outside ``band``
+    (closed below, open above), for stocked rows (pass ``n=20`` for the usual list).
+    """
     t = Tables(spark, root)
+    if rule == "band":
+        m = F.col("margin")
+        rows = _priced(t).where(m.isNotNull() & ((m < band[0]) | (m >= band[1])) & (F.col("on_hand") > 0))
+        agg = rows.groupBy("item_id").agg(
+            F.sum(F.col("on_hand") * F.col("unit_cost")).cast("double").alias("value"), F.count("*").alias("rows"),
+            F.min("margin").alias("min_margin"), F.max("margin").alias("max_margin"))
+        return agg.orderBy(F.desc_nulls_last("value"), F.asc("item_id")).limit(n)
     groups = cat.pivot_attributes(t.item_criteria).select("item_id", "pricing_group")
     rows = _priced(t).where((F.col("margin") < 0) & (F.col("on_hand") > 0)).join(groups, "item_id", "left")
     agg = rows.groupBy("pricing_group").agg(

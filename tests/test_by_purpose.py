@@ -126,3 +126,18 @@ def test_labelling_resumes_without_repeating_rows(spark, sf001, tmp_path):
     assert again == first
     assert spark.read.parquet(os.path.join(out, "checkpoint")).count() == n_saved
     assert sum(1 for r in first.values() if r[-1]) == n_saved
+
+
+def test_band_exposure_matches_brute_force(spark, sf001):
+    from partmart.operators.audit import stock_margins
+    from partmart.plans.margins import margin_exposure
+    from partmart.sources.tables import Tables
+    t = Tables(spark, sf001)
+    rows = stock_margins(t.warehouse_stock, t.price_history, lists=("09",)).toPandas()
+    rows = rows[rows["margin"].notna() & ((rows["margin"] < 30) | (rows["margin"] >= 50)) & (rows["on_hand"] > 0)]
+    rows = rows.assign(value=rows["on_hand"].astype(float) * rows["unit_cost"].astype(float))
+    want = rows.groupby("item_id")["value"].sum().reset_index().sort_values(["value", "item_id"],
+                                                                            ascending=[False, True]).head(20)
+    got = margin_exposure(spark, sf001, n=20, rule="band").toPandas()
+    assert list(got["item_id"]) == list(want["item_id"])
+    assert got["value"].tolist() == pytest.approx(want["value"].tolist())
