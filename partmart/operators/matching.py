@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import norm_key, request_key
+from ..session import materialize
 from .catalog import alternate_edges
 
 MATCH_ROUTES = {1: "raw", 2: "key", 3: "alternate"}
@@ -74,7 +75,9 @@ def expand_neighbours(edges: DataFrame, seeds: DataFrame, hops: int = 3) -> Data
     """Keys reachable from each seed within ``hops`` undirected edge steps, with the least hop.
 
     ``edges`` (principal, alternate); ``seeds`` (seed). A bounded loop of joins,
-    one per hop; each hop keeps only keys not reached before.
+    one per hop; each hop keeps only keys not reached before. The keys reached
+    so far are read twice per hop, so they are checkpointed after each hop and
+    the plan does not double with every hop.
     """
     und = (edges.select(F.col("principal").alias("src"), F.col("alternate").alias("dst"))
            .unionByName(edges.select(F.col("alternate").alias("src"), F.col("principal").alias("dst")))
@@ -85,6 +88,6 @@ def expand_neighbours(edges: DataFrame, seeds: DataFrame, hops: int = 3) -> Data
         nxt = (frontier.join(und, F.col("part_key") == F.col("src")).select("seed", F.col("dst").alias("part_key"))
                .distinct().join(reached.select("seed", "part_key"), ["seed", "part_key"], "left_anti")
                .withColumn("hop", F.lit(h)))
-        reached = reached.unionByName(nxt)
-        frontier = nxt
+        reached = materialize(reached.unionByName(nxt))
+        frontier = reached.where(F.col("hop") == h)
     return reached.select("seed", "part_key", F.col("hop").cast("int").alias("hop"))
