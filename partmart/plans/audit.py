@@ -177,7 +177,8 @@ def stock_audit_refresh(spark: SparkSession, root: str, out: str | None = None)
 
     Writes the audit mart and the stock margin mart; returns the audit mart.
     """
-    written = write_marts(stock_audit_frames(Tables(spark, root)), out or new_output_dir(spark, "stock-audit"))
+    written = write_marts(stock_audit_frames(Tables(spark, root)), out or new_output_dir(spark, "stock-audit"),
+                          sort_by={"audit": ["item_id"], "stock_margins": ["item_id"]})
     return written["audit"]
 
 

@@ -70,7 +70,7 @@ def sales_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """
     folder = out or new_output_dir(spark, "sales-refresh")
     mart = sales_refresh_frame(Tables(spark, root)).withColumn("year", F.year("invoice_date"))
-    written = write_marts({"sales": mart}, folder, {"sales": ["year"]})["sales"]
+    written = write_marts({"sales": mart}, folder, {"sales": ["year"]}, {"sales": ["item_id", "invoice_date"]})["sales"]
     coverage = written.agg(F.count("*").alias("lines"), F.count("supplier_price").alias("with_supplier_price"))
     coverage = coverage.withColumn("pct", F.round(ratio(F.col("with_supplier_price") * 100, F.col("lines")), 2))
     write_marts({"supplier_price_coverage": coverage}, folder)

@@ -20,19 +20,24 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None
-                ) -> dict[str, DataFrame]:
+def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None,
+                sort_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Write the rebuilt marts, one Parquet folder each, under ``root``; other marts are left alone.
 
     Nothing is deleted: a mart folder that already exists is an error, so a
     rebuild writes into a new root (a fresh run folder by default) and readers
     move to it. The frames must not depend on each other: they are written as
-    concurrent Spark jobs. Returns each written mart read back, so later steps
+    concurrent Spark jobs. ``sort_by`` sorts a mart's rows by key within each
+    file (no shuffle), so Parquet row-group statistics let lookups by that key
+    skip most of a file. Returns each written mart read back, so later steps
     start from the files instead of recomputing the plan.
     """
     spark = next(iter(frames.values())).sparkSession
 
     def write(name: str, df: DataFrame) -> None:
+        keys = (sort_by or {}).get(name)
+        if keys:
+            df = df.sortWithinPartitions(*keys)
         writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
