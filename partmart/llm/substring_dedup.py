@@ -90,38 +90,48 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     shared = seeds.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     wanted = materialize(seeds.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
 
-    def extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Blocks, np.ndarray]]:
+        """The blocks of some texts and the indexes of those that are listed for them."""
         for batch in batches:
-            chosen = batch.column("blocks")
             for row, texts in in_chunks(batch.column("text")):
                 b = Blocks(texts, window)
-                base = np.searchsorted(b.doc, np.arange(len(texts)))
-                part = chosen.slice(row, len(texts))
-                lengths = np.diff(part.offsets.to_numpy())
-                at = part.flatten().to_numpy() + np.repeat(base, lengths)
-                at = at[at < len(b.first)]
-                windows = np.repeat(b.first[at] - np.cumsum(b.size[at]) + b.size[at], b.size[at]) + np.arange(b.size[at].sum())
-                ends = np.concatenate([[0], np.cumsum(b.size[at])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [signed(b.hashes()[at]), signed(b.anchor[at]), batch.column("doc_id").take(pa.array(row + b.doc[at])),
-                     pa.array(b.start[at].astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), signed(b.windows[windows]))],
-                    ["block", "anchor", "doc_id", "start", "windows"])
-
-    blocks = (docs.join(wanted.hint("shuffle_hash"), "doc_id", "left").where(F.col("blocks").isNotNull())
-              .mapInArrow(extended, f"block bigint, anchor bigint, doc_id {ids}, start int, windows array<bigint>"))
-    earliest = materialize(blocks.groupBy("anchor", "block").agg(F.min(F.struct("doc_id", "start", "windows")).alias("e"))
-                           .select("anchor", "block", "e.*"))
+                part = batch.column("blocks").slice(row, len(texts))
+                at = part.flatten().to_numpy() + np.repeat(np.searchsorted(b.doc, np.arange(len(texts))), np.diff(part.offsets))
+                yield batch, row, b, at[at < len(b.first)]
+
+    def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row, b, at in chosen(batches):
+            yield pa.RecordBatch.from_arrays(
+                [signed(b.anchor[at]), signed(b.hashes()[at]), batch.column("doc_id").take(pa.array(row + b.doc[at])),
+                 *(pa.array(part[at].astype(np.int32)) for part in (b.start, b.size, b.index))],
+                ["anchor", "hash", "doc_id", "start", "n", "block"])
+
+    def single_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row, b, at in chosen(batches):
+            size = b.size[at]
+            step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            yield pa.RecordBatch.from_arrays(
+                [signed(np.repeat(b.anchor[at], size)), signed(b.windows[np.repeat(b.first[at], size) + step]),
+                 batch.column("doc_id").take(pa.array(np.repeat(row + b.doc[at], size))),
+                 pa.array((np.repeat(b.start[at], size) + step).astype(np.int32))],
+                ["anchor", "hash", "doc_id", "start"])
+
+    def texts_with(listed: DataFrame) -> DataFrame:
+        # the same left join each time, so that the texts are shuffled once and read again
+        return docs.join(listed.hint("shuffle_hash"), "doc_id", "left").where(F.col("blocks").isNotNull())
+
     place = F.struct("doc_id", "start")
-    whole = (blocks.select("anchor", "block", "doc_id", "start", F.size("windows").alias("n"))
-             .join(earliest.select("anchor", "block", place.alias("e")), ["anchor", "block"])
-             .where(place != F.col("e")).select("doc_id", "start", "n"))
+    blocks = texts_with(wanted).mapInArrow(whole_blocks, f"anchor bigint, hash bigint, doc_id {ids}, start int, n int, block int")
+    earliest = blocks.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "block")).alias("e"))
+    whole = (blocks.join(earliest, ["anchor", "hash"])
+             .where(place != F.struct("e.doc_id", "e.start")).select("doc_id", "start", "n"))
     # an anchor with a single kind of block has no other windows to compare
     varied = earliest.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    single = (earliest.join(varied, "anchor").select("anchor", "doc_id", "start", F.posexplode("windows").alias("k", "w"))
-              .select("anchor", "w", "doc_id", (F.col("start") + F.col("k")).alias("start")))
-    least = single.groupBy("anchor", "w").agg(F.min(place).alias("e"), F.count("*").alias("c")).where("c > 1")
-    edges = single.join(least, ["anchor", "w"]).where(place != F.col("e")).select("doc_id", "start", F.lit(1).alias("n"))
-    return whole.unionByName(edges).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("cuts"))
+    edges = earliest.join(varied, "anchor").groupBy(F.col("e.doc_id").alias("doc_id")).agg(F.collect_set("e.block").alias("blocks"))
+    single = texts_with(edges).mapInArrow(single_windows, f"anchor bigint, hash bigint, doc_id {ids}, start int")
+    least = single.groupBy("anchor", "hash").agg(F.min(place).alias("e"), F.count("*").alias("c")).where("c > 1")
+    parts = single.join(least, ["anchor", "hash"]).where(place != F.col("e")).select("doc_id", "start", F.lit(1).alias("n"))
+    return whole.unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("cuts"))
 
 
 def without(text: Column | str, cuts: Column | str, window: int = 20) -> Column:

@@ -30,7 +30,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 READ_BYTES = 1 << 16
 #: Payload bytes handed to Spark at once, and archive bytes read by one task if the files are small.
-BATCH_BYTES, TASK_BYTES = 8 << 20, 64 << 20
+BATCH_BYTES, TASK_BYTES = 8 << 20, 16 << 20
 
 
 def store(path: str) -> tuple[fs.FileSystem, str]:
