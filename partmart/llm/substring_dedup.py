@@ -68,6 +68,11 @@ def signed(h: np.ndarray) -> pa.Array:
     return pa.array(h.view(np.int64))
 
 
+def half(h: np.ndarray) -> pa.Array:
+    """Upper half of each hash: with another 64-bit hash beside it, enough to tell values apart."""
+    return pa.array((h >> np.uint64(32)).astype(np.uint32).view(np.int32))
+
+
 def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Per ``doc_id`` with repeats: ``cuts``, the first word and number of each run of repeated windows.
 
@@ -102,7 +107,7 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, b, at in chosen(batches):
             yield pa.RecordBatch.from_arrays(
-                [signed(b.anchor[at]), signed(b.hashes()[at]), batch.column("doc_id").take(pa.array(row + b.doc[at])),
+                [half(b.anchor[at]), signed(b.hashes()[at]), batch.column("doc_id").take(pa.array(row + b.doc[at])),
                  *(pa.array(part[at].astype(np.int32)) for part in (b.start, b.size, b.index))],
                 ["anchor", "hash", "doc_id", "start", "n", "block"])
 
@@ -111,7 +116,7 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             size = b.size[at]
             step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             yield pa.RecordBatch.from_arrays(
-                [signed(np.repeat(b.anchor[at], size)), signed(b.windows[np.repeat(b.first[at], size) + step]),
+                [half(np.repeat(b.anchor[at], size)), signed(b.windows[np.repeat(b.first[at], size) + step]),
                  batch.column("doc_id").take(pa.array(np.repeat(row + b.doc[at], size))),
                  pa.array((np.repeat(b.start[at], size) + step).astype(np.int32))],
                 ["anchor", "hash", "doc_id", "start"])
@@ -121,16 +126,18 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         return docs.join(listed.hint("shuffle_hash"), "doc_id", "left").where(F.col("blocks").isNotNull())
 
     place = F.struct("doc_id", "start")
-    blocks = texts_with(wanted).mapInArrow(whole_blocks, f"anchor bigint, hash bigint, doc_id {ids}, start int, n int, block int")
+    blocks = texts_with(wanted).mapInArrow(whole_blocks, f"anchor int, hash bigint, doc_id {ids}, start int, n int, block int")
     earliest = blocks.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "block")).alias("e"))
     whole = (blocks.join(earliest, ["anchor", "hash"])
              .where(place != F.struct("e.doc_id", "e.start")).select("doc_id", "start", "n"))
     # an anchor with a single kind of block has no other windows to compare
     varied = earliest.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     edges = earliest.join(varied, "anchor").groupBy(F.col("e.doc_id").alias("doc_id")).agg(F.collect_set("e.block").alias("blocks"))
-    single = texts_with(edges).mapInArrow(single_windows, f"anchor bigint, hash bigint, doc_id {ids}, start int")
-    least = single.groupBy("anchor", "hash").agg(F.min(place).alias("e"), F.count("*").alias("c")).where("c > 1")
-    parts = single.join(least, ["anchor", "hash"]).where(place != F.col("e")).select("doc_id", "start", F.lit(1).alias("n"))
+    single = texts_with(edges).mapInArrow(single_windows, f"anchor int, hash bigint, doc_id {ids}, start int")
+    twice = single.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    again = single.join(twice, "hash")
+    least = again.groupBy("anchor", "hash").agg(F.min(place).alias("e"))
+    parts = again.join(least, ["anchor", "hash"]).where(place != F.col("e")).select("doc_id", "start", F.lit(1).alias("n"))
     return whole.unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("cuts"))
 
 
