@@ -98,6 +98,7 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Blocks, np.ndarray]]:
         """The blocks of some texts and the indexes of those that are listed for them."""
         for batch in batches:
+            batch = batch.filter(batch.column("blocks").is_valid())
             for row, texts in in_chunks(batch.column("text")):
                 b = Blocks(texts, window)
                 part = batch.column("blocks").slice(row, len(texts))
@@ -121,23 +122,23 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                  pa.array((np.repeat(b.start[at], size) + step).astype(np.int32))],
                 ["anchor", "hash", "doc_id", "start"])
 
-    def texts_with(listed: DataFrame) -> DataFrame:
-        # the same left join each time, so that the texts are shuffled once and read again
-        return docs.join(listed.hint("shuffle_hash"), "doc_id", "left").where(F.col("blocks").isNotNull())
+    def texts_with(listed: DataFrame, find, schema: str) -> DataFrame:
+        # Left joins and the same filters everywhere: plans that differ in them would shuffle the texts and
+        # blocks again instead of reading what is there.
+        return (docs.join(listed.hint("shuffle_hash"), "doc_id", "left").mapInArrow(find, f"anchor int, hash bigint, doc_id {ids}, {schema}")
+                .where("anchor IS NOT NULL AND hash IS NOT NULL"))
 
     place = F.struct("doc_id", "start")
-    blocks = texts_with(wanted).mapInArrow(whole_blocks, f"anchor int, hash bigint, doc_id {ids}, start int, n int, block int")
+    blocks = texts_with(wanted, whole_blocks, "start int, n int, block int")
     earliest = blocks.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "block")).alias("e"))
     whole = (blocks.join(earliest, ["anchor", "hash"])
              .where(place != F.struct("e.doc_id", "e.start")).select("doc_id", "start", "n"))
     # an anchor with a single kind of block has no other windows to compare
-    varied = earliest.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    varied = earliest.groupBy("anchor").agg(F.count("e").alias("kinds")).where("kinds > 1").select("anchor")
     edges = earliest.join(varied, "anchor").groupBy(F.col("e.doc_id").alias("doc_id")).agg(F.collect_set("e.block").alias("blocks"))
-    single = texts_with(edges).mapInArrow(single_windows, f"anchor int, hash bigint, doc_id {ids}, start int")
-    twice = single.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    again = single.join(twice, "hash")
-    least = again.groupBy("anchor", "hash").agg(F.min(place).alias("e"))
-    parts = again.join(least, ["anchor", "hash"]).where(place != F.col("e")).select("doc_id", "start", F.lit(1).alias("n"))
+    single = texts_with(edges, single_windows, "start int")
+    least = single.groupBy("anchor", "hash").agg(F.min(place).alias("e"), F.count("*").alias("n")).where("n > 1").drop("n")
+    parts = single.join(least, ["anchor", "hash"]).where(place != F.col("e")).select("doc_id", "start", F.lit(1).alias("n"))
     return whole.unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("cuts"))
 
 
