@@ -1,13 +1,10 @@
 """Exact interpolated quantiles computed by a distributed sort.
 
-Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which fails when a batch or group holds a large share of the rows. It
-is used only for groups of bounded size; beyond that, values are
-range-partitioned and sorted once. A small table with one row
-per (partition, group) gives each group's count and each partition's offset in
-the group, from which the partition and in-partition position of every rank a
-quantile needs is computed. Only those rows are then picked from the sorted
-data through a broadcast join with that small table.
+Equal values of a group are counted first, so a value that fills most of a batch
+becomes one row. The distinct values are range-partitioned; a small table with
+one row per (partition, group) gives each group's count and each partition's
+offset in it. Only partitions that hold a wanted rank are ranked value by value,
+so no group needs to fit in one task, whatever its size.
 
 Quantile q of n sorted values is linear interpolation between the values at
 0-based positions floor((n - 1) q) and ceil((n - 1) q).
@@ -20,92 +17,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import work_dir
-
-_LOCAL_BITS = 33
-
-
-# Largest group whose values may sit in one aggregation buffer (Spark's exact
-# ``percentile`` keeps a map of distinct values per group).
-IN_MEMORY_LIMIT = 2_000_000
+from ..session import materialize
 
 
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-              names: Sequence[str] | None = None, partitions: int | None = None,
-              in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
+              names: Sequence[str] | None = None) -> DataFrame:
     """One row per group with ``n`` and one column per probability (exact, interpolated).
 
-    Groups without a non-NULL value are absent; NULL group values form their own
-    group. The size of the largest group is counted first: when every group
-    holds at most ``in_memory_limit`` values they are aggregated with Spark's
-    exact ``percentile``; otherwise the distributed sort below is used.
-    """
-    groups = list(groups)
-    names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
-    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    sizes = values.groupBy(*groups).count() if groups else values.groupBy().count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    if largest <= in_memory_limit:
-        agg = values.groupBy(*groups).agg(F.count("*").alias("n"),
-                                          F.percentile("_v", [float(p) for p in probs]).alias("_q"))
-        return agg.where(F.col("n") > 0).select(*groups, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-    return sorted_quantiles(df, value, probs, groups, names, partitions)
-
-
-def sorted_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-                     names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
-    """``quantiles`` by a range-partitioned sort; no group's values need to fit in one task.
-
-    Meant for few groups (a batch, warehouses, bins): the table of wanted ranks,
-    which is broadcast, has a handful of rows per group.
+    Groups without a non-NULL value are absent; NULL group values form their own group.
     """
     groups = list(groups)
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gk = F.to_json(F.struct(*[F.col(g) for g in groups])) if groups else F.lit("")
-    grp = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(1).alias("_none"))
-    v = (df.select(gk.alias("_gk"), grp.alias("_grp"), F.col(value).cast("double").alias("_v"))
-         .where(F.col("_v").isNotNull()))
-    ordered = (v.repartitionByRange(n_parts, "_gk", "_v").sortWithinPartitions("_gk", "_v")
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .select("_gk", "_grp", "_v", F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
-                       F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local")))
-    # The sorted values are read twice (partition sizes, then the picked ranks); both
-    # reads must see the same range bounds and row ids, and the input is computed once.
-    work_dir(spark)
-    ordered = ordered.checkpoint(eager=True)
-    pieces = ordered.groupBy("_pid", "_gk").agg(F.count("*").alias("_cnt"), F.min("_local").alias("_first"),
-                                                F.first("_grp").alias("_grp"))
-    before = Window.partitionBy("_gk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    key = F.to_json(F.struct(*groups)) if groups else F.lit("")
+    label = F.struct(*groups) if groups else F.struct(F.lit(1).alias("_none"))
+    counted = (df.select(key.alias("_gk"), label.alias("_grp"), F.col(value).cast("double").alias("_v"))
+               .where(F.col("_v").isNotNull()).groupBy("_gk", "_v").agg(F.count("*").alias("_c"), F.first("_grp").alias("_grp")))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # read twice (partition sizes, then single values), and both reads must see the same range bounds
+    dealt = materialize(counted.repartitionByRange(parts, "_gk", "_v").withColumn("_pid", F.spark_partition_id()))
+    pieces = dealt.groupBy("_pid", "_gk").agg(F.sum("_c").alias("_cnt"), F.first("_grp").alias("_grp"))
     whole = Window.partitionBy("_gk")
+    before = whole.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = (pieces.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
               .withColumn("n", F.sum("_cnt").over(whole)))
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (pieces.select("_gk", "n").distinct()
-               .select("_gk", "n", F.posexplode(probs_arr).alias("_qi", "_p"))
-               .withColumn("_pos", (F.col("n") - 1) * F.col("_p"))
-               .withColumn("_lo", F.floor("_pos").cast("bigint"))
-               .withColumn("_hi", F.ceil("_pos").cast("bigint"))
-               .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    ranks = targets.select("_gk", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
-    # place each wanted rank in its partition: offset <= rank < offset + count
-    where = (ranks.join(pieces.select("_gk", "_pid", "_offset", "_cnt", "_first"), "_gk")
-             .where((F.col("_rank") >= F.col("_offset")) & (F.col("_rank") < F.col("_offset") + F.col("_cnt")))
-             .select("_gk", "_rank", "_pid", (F.col("_first") + F.col("_rank") - F.col("_offset")).alias("_local")))
-    picked = ordered.select("_pid", "_local", "_v").join(F.broadcast(where), ["_pid", "_local"]).select(
-        "_gk", "_rank", "_v")
-    lo = picked.select("_gk", F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select("_gk", F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    values = (targets.join(lo, ["_gk", "_lo"]).join(hi, ["_gk", "_hi"])
-              .select("_gk", "n", "_qi", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
-    wide = values.groupBy("_gk", "n").agg(
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
-    if groups:
-        labels = pieces.groupBy("_gk").agg(F.first("_grp").alias("_grp"))
-        wide = wide.join(labels, "_gk").select(*[F.col(f"_grp.{g}").alias(g) for g in groups], "n", *names)
-        return wide
-    return wide.select("n", *names)
+    place = (F.col("n") - 1) * F.col("_p")
+    wanted = (pieces.select("*", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p"))
+              .withColumns({"_lo": F.floor(place), "_hi": F.ceil(place), "_frac": place - F.floor(place)})
+              .where((F.col("_hi") >= F.col("_offset")) & (F.col("_lo") < F.col("_offset") + F.col("_cnt")))
+              .select("_pid", "_gk", "_offset", "n", "_qi", "_lo", "_hi", "_frac"))
+    running = Window.partitionBy("_pid", "_gk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (dealt.join(wanted.select("_pid", "_gk").distinct(), ["_pid", "_gk"], "left_semi")
+              .withColumn("_upto", F.sum("_c").over(running)).join(wanted, ["_pid", "_gk"]))
+    end = F.col("_offset") + F.col("_upto")
+
+    def at(rank: str):
+        return F.max(F.when((F.col(rank) < end) & (F.col(rank) >= end - F.col("_c")), F.col("_v")))
+
+    found = ranked.groupBy("_gk", "n", "_qi", "_frac").agg(at("_lo").alias("_vlo"), at("_hi").alias("_vhi"), F.first("_grp").alias("_grp"))
+    result = found.withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
+    wide = result.groupBy("_gk", "n").agg(
+        F.first("_grp").alias("_grp"), *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
+    return wide.select(*[F.col(f"_grp.{g}").alias(g) for g in groups], "n", *names)
 
 
 def batch_quantiles(df: DataFrame, value: str, probs: Sequence[float],

@@ -42,7 +42,7 @@ def build_requests(declarations: DataFrame, batch_rows: int = BATCH_ROWS) -> Dat
                      text.alias("_text"))
     df = dense_positions(df, ["row_id"], "_rank")
     body = F.to_json(F.struct(
-        F.lit("/v1/chat/completions").alias("url"),
+        "custom_id", F.lit("POST").alias("method"), F.lit("/v1/chat/completions").alias("url"),
         F.struct(F.array(F.struct(F.lit("system").alias("role"), F.lit(SYSTEM_PROMPT).alias("content")),
                          F.struct(F.lit("user").alias("role"), F.col("_text").alias("content"))).alias("messages"))
         .alias("body")))
@@ -64,18 +64,14 @@ def parse_replies(lines: DataFrame, line_col: str = "reply", row_col: str | None
     p = F.from_json(F.col(line_col), REPLY_SCHEMA)
     df = lines.withColumn("_p", p)
     cid = F.col("_p.custom_id")
-    id_ok = cid.rlike("^row-[0-9]+$")
-    rid = F.when(id_ok, F.regexp_extract(cid, "^row-([0-9]+)$", 1).cast("bigint"))
-    kept = F.coalesce(id_ok, F.lit(False))
-    if row_col:
-        kept = kept & F.coalesce(rid == F.col(row_col), F.lit(False))
+    rid = F.regexp_extract(cid, "^row-([0-9]+)$", 1).try_cast("bigint")
+    kept = F.coalesce(cid == F.concat(F.lit("row-"), F.col(row_col) if row_col else rid), F.lit(False))
     status = F.col("_p.response.status_code")
     content = F.try_element_at(F.col("_p.response.body.choices"), F.lit(1))["message"]["content"]
     stripped = F.regexp_replace(F.trim(content), "^```[A-Za-z]*\\s*|\\s*```$", "")
     parsed = F.from_json(stripped, CONTENT_SCHEMA)
     good = F.col("_p.error").isNull() & (status == 200)
-    parsable = parsed.isNotNull() & stripped.startswith("{") & (
-        parsed["class"].isNotNull() | parsed["brand"].isNotNull() | parsed["condition"].isNotNull())
+    parsable = F.try_parse_json(stripped).isNotNull() & stripped.rlike(r"(?s)^\{.*\}$")
     ok = F.coalesce(good & parsable, F.lit(False))
     brand = F.upper(F.trim(parsed["brand"]))
     return df.select(
@@ -110,23 +106,26 @@ def saved_labels(declarations: DataFrame, saved: DataFrame, order_col: str = "sa
 
 
 def label_rows(declarations: DataFrame, model_fn: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
-    """Apply a caller-supplied model to every row in Arrow batches; a failing batch or row gets NA labels.
+    """Apply a caller-supplied model to every row in Arrow batches; a row on which it fails gets NA labels.
 
     ``model_fn`` takes a pandas frame with row_id, description, supplier, importer and
     returns one with row_id, class, brand, condition.
     """
     schema = "row_id bigint, class string, brand string, condition string, error string"
 
+    def attempt(pdf):
+        try:
+            out = model_fn(pdf[["row_id", "description", "supplier", "importer"]].copy())
+            return pdf[["row_id"]].merge(out, on="row_id", how="left").assign(error=None), False
+        except Exception as exc:  # the model is caller code: any failure falls back to defaults
+            return pdf[["row_id"]].assign(**{"class": None, "brand": None, "condition": None},
+                                          error=f"{type(exc).__name__}: {exc}"[:500]), True
+
     def run(batches):
         for pdf in batches:
-            try:
-                out = model_fn(pdf[["row_id", "description", "supplier", "importer"]].copy())
-                out = pdf[["row_id"]].merge(out, on="row_id", how="left")
-                out["error"] = None
-            except Exception as exc:  # the model is caller code: any failure falls back to defaults
-                out = pdf[["row_id"]].copy()
-                out["class"] = out["brand"] = out["condition"] = None
-                out["error"] = f"{type(exc).__name__}: {exc}"[:500]
+            out, error = attempt(pdf)
+            if error and len(pdf) > 1:  # row by row, so that only the rows that fail lose their labels
+                out = pd.concat([attempt(pdf.iloc[[k]])[0] for k in range(len(pdf))])
             for c in ("class", "brand", "condition"):
                 out[c] = out[c].where(out[c].notna(), NA)
             yield out[["row_id", "class", "brand", "condition", "error"]]

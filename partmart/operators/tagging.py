@@ -7,67 +7,65 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words naming each equipment class, in Spanish and English, checked in this order.
-CLASS_KEYWORDS = {
-    "TELEHANDLER": ["TELEHANDLER", "TELESCOPIC HANDLER", "MANIPULADOR TELESCOPICO"],
-    "MEWPS": ["PLATAFORMA", "TIJERA", "MAN LIFT", "AWP", "ELEVADORA", "BRAZO ARTICULADO"],
-    "FORKLIFT": ["MONTACARGAS", "CARRETILLA", "APILADOR", "TRANSPALETA", "REACH TRUCK", "ORDER PICKER"],
-}
-# Words that mark used goods.
-USED_KEYWORDS = ["USADO", "USADA", "SEGUNDA", "REACONDICIONADO", "REMANUFACTURADO", "REFURBISHED", "UTILIZADO", "REMAN"]
-# Engine and component makers that are never the equipment brand.
-ENGINE_BRANDS = ["PERKINS", "CUMMINS", "DEUTZ", "KUBOTA ENGINE", "YANMAR", "ISUZU ENGINE"]
-MAX_NGRAM = 3
-
-
 def _tokens(text) -> F.Column:
     cleaned = F.upper(F.regexp_replace(F.coalesce(text, F.lit("")), "[^\\p{L}\\p{N}\\-]+", " "))
     return F.split(F.trim(cleaned), " ")
 
 
-def tag_descriptions(declarations: DataFrame, brands: DataFrame, as_of: dt.date) -> DataFrame:
-    """Brand, class and condition of each declaration from a brand dictionary and keyword lists.
+def learn_dictionary(labelled: DataFrame, min_rows: int = 5, min_share: float = 0.9) -> DataFrame:
+    """Dictionary rows ``kind``, ``term``, ``value`` from declarations with a class, brand and condition.
 
-    ``brands`` has one column ``brand`` (upper-case names). The brand is the first
-    dictionary name found in the description, else in the supplier, else in the
-    importer; engine makers are ignored. The class is the first class whose keyword
-    appears. The condition is USADO when a used keyword or a build year other
-    than ``as_of``'s year appears, else NUEVO.
+    Every brand name is a term. A word of the descriptions stands for a class or
+    condition if at least ``min_rows`` declarations hold it and ``min_share`` of
+    them have that label. 'NA' labels teach nothing.
     """
-    dictionary = (brands.select(F.upper(F.trim("brand")).alias("term")).where(F.col("term").isNotNull() & (F.col("term") != ""))
-                  .where(~F.col("term").isin(ENGINE_BRANDS)).distinct())
-    sources = F.array(
-        F.struct(F.lit(0).alias("src"), _tokens(F.col("description")).alias("toks")),
-        F.struct(F.lit(1).alias("src"), _tokens(F.col("supplier")).alias("toks")),
-        F.struct(F.lit(2).alias("src"), _tokens(F.col("importer")).alias("toks")))
-    per_source = declarations.select("row_id", F.explode(sources).alias("s")).select("row_id", "s.src", "s.toks")
-    cand = per_source.select("row_id", "src", F.explode(_ngrams(F.col("toks"))).alias("g")).select(
-        "row_id", "src", "g.pos", "g.term")
-    hits = cand.join(dictionary, "term")
-    brand = hits.groupBy("row_id").agg(F.min_by("term", F.struct("src", "pos")).alias("brand"))
-    text = F.upper(F.coalesce(F.col("description"), F.lit("")))
-    cls = F.lit("NA")
-    for name, words_ in reversed(list(CLASS_KEYWORDS.items())):
-        cls = F.when(_any_word(text, words_), F.lit(name)).otherwise(cls)
-    year = str(as_of.year)
-    years = F.regexp_extract_all(text, F.lit("\\b(19[5-9][0-9]|20[0-9][0-9])\\b"), 1)
-    used = _any_word(text, USED_KEYWORDS) | F.exists(years, lambda y: y != year)
-    base = declarations.select("row_id", cls.alias("class"),
-                               F.when(used, "USADO").otherwise("NUEVO").alias("condition"))
-    out = base.join(brand, "row_id", "left")
-    return out.select("row_id", "class", F.coalesce("brand", F.lit("NA")).alias("brand"), "condition")
-
-
-def _ngrams(toks: F.Column) -> F.Column:
-    """(pos, term) of every 1- to MAX_NGRAM-word run of a token array, built with array functions."""
+    known = F.struct(F.lit("class").alias("kind"), F.col("class").alias("value")), F.struct(
+        F.lit("condition").alias("kind"), F.col("condition").alias("value"))
+    words = (labelled.select(F.explode(F.array_distinct(_tokens(F.col("description")))).alias("term"), F.array(*known).alias("k"))
+             .where("term != ''").select("term", F.explode("k").alias("k")).select("term", "k.*"))
+    counts = words.groupBy("kind", "term", "value").agg(F.count("*").alias("n"))
+    top = counts.groupBy("kind", "term").agg(F.sum("n").alias("total"), F.max("n").alias("most"), F.max_by("value", F.struct("n", "value")).alias("value"))
+    learned = top.where((F.col("total") >= min_rows) & (F.col("most") >= min_share * F.col("total")) & (F.col("value") != "NA"))
+    brands = labelled.where("brand != 'NA'").select(F.lit("brand").alias("kind"), F.upper(F.trim("brand")).alias("term")).distinct()
+    return learned.select("kind", "term", "value").unionByName(brands.select("kind", "term", F.col("term").alias("value")))
+
+
+def tag_descriptions(declarations: DataFrame, dictionary: DataFrame, as_of: dt.date) -> DataFrame:
+    """Brand, class and condition of each declaration from a dictionary (``kind``, ``term``, ``value``).
+
+    Terms are runs of words of any length. The brand is the first one found in
+    the description, else in the supplier, else in the importer. The class is
+    that of the first class term in the description. The condition is USADO when
+    the first condition term says so or a build year other than ``as_of``'s year
+    appears, else NUEVO.
+    """
+    terms = (dictionary.select("kind", F.upper(F.trim("term")).alias("term"), "value")
+             .where(F.col("term").isNotNull() & (F.col("term") != "")).distinct())
+    longest = terms.agg(F.max(F.size(F.split("term", " ")))).first()[0] or 1
+    sources = F.array(*[F.struct(F.lit(i).alias("src"), _tokens(F.col(c)).alias("toks"))
+                        for i, c in enumerate(("description", "supplier", "importer"))])
+    runs = (declarations.select("row_id", F.explode(sources).alias("s"))
+            .select("row_id", "s.src", F.explode(_ngrams(F.col("s.toks"), longest)).alias("g")).select("row_id", "src", "g.*"))
+    hits = runs.join(terms, "term").where((F.col("kind") == "brand") | (F.col("src") == 0))
+
+    def first(kind: str):
+        # of terms that begin at the same word the longest counts
+        order = F.struct("src", "pos", -F.length("term"))
+        return F.min_by(F.when(F.col("kind") == kind, F.col("value")), F.when(F.col("kind") == kind, order)).alias(f"_{kind}")
+
+    found = hits.groupBy("row_id").agg(first("brand"), first("class"), first("condition"))
+    years = F.regexp_extract_all(F.coalesce("description", F.lit("")), F.lit("\\b(19[5-9][0-9]|20[0-9][0-9])\\b"), 1)
+    used = F.coalesce(F.col("_condition") == "USADO", F.lit(False)) | F.exists(years, lambda y: y != str(as_of.year))
+    return declarations.join(found, "row_id", "left").select(
+        "row_id", F.coalesce("_class", F.lit("NA")).alias("class"), F.coalesce("_brand", F.lit("NA")).alias("brand"),
+        F.when(used, "USADO").otherwise("NUEVO").alias("condition"))
+
+
+def _ngrams(toks: F.Column, longest: int) -> F.Column:
+    """(pos, term) of every run of up to ``longest`` words of a token array."""
     idx = F.when(F.size(toks) > 0, F.sequence(F.lit(0), F.size(toks) - 1)).otherwise(F.array().cast("array<int>"))
+
     def run_of(n):
         return lambda i: F.struct(i.alias("pos"), F.array_join(F.slice(toks, i + 1, n), " ").alias("term"))
 
-    per_n = [F.transform(idx, run_of(n)) for n in range(1, MAX_NGRAM + 1)]
-    return F.flatten(F.array(*per_n))
-
-
-def _any_word(text, words) -> F.Column:
-    pattern = "\\b(" + "|".join(w.replace(" ", "\\s+") for w in words) + ")\\b"
-    return text.rlike(pattern)
+    return F.flatten(F.array(*[F.transform(idx, run_of(n)) for n in range(1, longest + 1)]))

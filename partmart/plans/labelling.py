@@ -53,7 +53,7 @@ def pending_rows(spark: SparkSession, root: str) -> DataFrame:
 def build_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One JSON request line per declaration with a description, in batches of 300, one JSONL file per batch."""
     requests = lb.build_requests(Tables(spark, root).customs_declarations)
-    write_batches(requests, out or new_output_dir(spark, "label-requests"), "batch", "body")
+    write_batches(requests, out or new_output_dir(spark, "label-requests"), "batch", "body", "row_id")
     return requests.select("custom_id", "batch", "text_len", "body")
 
 
@@ -93,7 +93,7 @@ def declaration_labelling(spark: SparkSession, root: str, out: str | None = None
     saved = read_checkpoint(spark, checkpoint)
     last_round = saved.agg(F.max("saved_round")).first()[0]
     pending = lb.pending_rows(t.customs_declarations, saved)
-    write_batches(lb.build_requests(pending), os.path.join(folder, "requests", run), "batch", "body")
+    write_batches(lb.build_requests(pending), os.path.join(folder, "requests", run), "batch", "body", "row_id")
     numbered = dense_positions(pending.select("row_id"), ["row_id"], "_pos").select(
         "row_id", F.floor(F.col("_pos") / lb.BATCH_ROWS).alias("batch"))
     n_batches = numbered.agg(F.max("batch")).first()[0]
@@ -106,51 +106,41 @@ def declaration_labelling(spark: SparkSession, root: str, out: str | None = None
     return lb.saved_labels(t.customs_declarations, read_checkpoint(spark, checkpoint))
 
 
-def reply_brands(t: Tables) -> DataFrame:
-    """Brand dictionary learned from the valid model replies."""
-    r = replies(t).where(F.col("kept") & F.col("valid") & (F.col("brand") != lb.NA))
-    return r.select("brand").distinct()
+def reply_dictionary(t: Tables) -> DataFrame:
+    """Tagging dictionary learned from the declarations with a valid model reply."""
+    valid = replies(t).where(F.col("kept") & F.col("valid")).select("row_id", *LABEL_COLUMNS)
+    return tg.learn_dictionary(t.customs_declarations.select("row_id", "description").join(valid, "row_id"))
 
 
 def tag_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary tagging of declarations: brand, class and condition from the text."""
     t = Tables(spark, root)
-    return tg.tag_descriptions(t.customs_declarations, reply_brands(t), AS_OF)
+    return tg.tag_descriptions(t.customs_declarations, reply_dictionary(t), AS_OF)
 
 
-def keyword_model(class_keywords: dict, used_keywords: list):
-    """A small keyword model over pandas batches: class and condition from words in the description.
+def word_model(terms: list):
+    """A small labelling model over pandas batches: the label of the first known word of each kind.
 
-    Returned as a closure over plain lists so Python workers receive it whole.
+    ``terms`` has rows of kind, term and value, one word per term.
     """
-    classes = [(name, list(words)) for name, words in class_keywords.items()]
-    used_pattern = r"\b(?:" + "|".join(used_keywords) + r")\b"
+    known = {kind: {r.term: r.value for r in terms if r.kind == kind} for kind in LABEL_COLUMNS}
 
     def model(pdf):
-        import re
-        text = pdf["description"].fillna("").str.upper()
+        words = pdf["description"].fillna("").str.upper().str.findall(r"[\w-]+").explode()
         out = pdf[["row_id"]].copy()
-        labels = []
-        for s in text:
-            found = "NA"
-            for name, words in classes:
-                if any(re.search(r"\b" + re.escape(w) + r"\b", s) for w in words):
-                    found = name
-                    break
-            labels.append(found)
-        out["class"] = labels
-        used = text.str.contains(used_pattern, regex=True)
-        out["condition"] = used.map({True: "USADO", False: "NUEVO"})
-        out["brand"] = "NA"
+        for kind, values in known.items():
+            found = words.map(values).dropna()
+            out[kind] = found[~found.index.duplicated()].reindex(pdf.index).fillna("NA")
         return out
 
     return model
 
 
-def label_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Apply a labelling model to every declaration in Arrow batches (here the keyword model)."""
-    return lb.label_rows(Tables(spark, root).customs_declarations,
-                        keyword_model(tg.CLASS_KEYWORDS, tg.USED_KEYWORDS))
+def label_rows(spark: SparkSession, root: str, terms: int = 1000) -> DataFrame:
+    """Apply a labelling model to every declaration: here one of at most ``terms`` learned words."""
+    t = Tables(spark, root)
+    words = reply_dictionary(t).where(~F.col("term").contains(" ")).orderBy("kind", "term").limit(terms)
+    return lb.label_rows(t.customs_declarations, word_model(words.collect()))
 
 
 LOAD_REPLIES_SQL = f"WITH {reply_rows()} SELECT row_id, class, brand, condition, status_code FROM rp"

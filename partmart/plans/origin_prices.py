@@ -113,7 +113,7 @@ def landed_cost(spark: SparkSession, root: str) -> DataFrame:
 def landed_cost_frame(t: Tables) -> DataFrame:
     c = t.import_charges.groupBy("line_id").agg(
         *[F.coalesce(F.sum(F.when(F.col("concept") == k, F.col("amount"))), F.lit(0)).alias(f"c{k}") for k in range(1, 6)])
-    df = c.join(t.import_lines.select("line_id", "quantity"), "line_id", "left")
+    df = c.join(t.import_lines.select("line_id", "quantity"), "line_id")
     total = sum(F.col(f"c{k}") for k in range(1, 6))
     extra = sum(F.col(f"c{k}") for k in range(2, 6))
     return df.select("line_id", total.cast("decimal(18,6)").alias("total_cost"),
@@ -130,8 +130,7 @@ def item_master(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     attrs = pivot_attributes(t.item_criteria).select("item_id", "pricing_group")
     sale = latest_sale_per_item(spark, root).select("item_id", F.col("unit_price").alias("last_sale_price"))
     shares = pr.origin_shares(t.import_lines, as_of)
-    closed = t.import_lines.where((F.col("status") == 4) & (F.col("import_date") >= F.lit(since))
-                                  & (F.col("import_date") <= F.lit(as_of)))
+    closed = t.import_lines.where((F.col("status") == 4) & (F.col("import_date") >= F.lit(since)))
     last = closed.groupBy("item_id").agg(F.max_by(F.struct("import_date", "line_id"),
                                                   F.struct("import_date", "line_id")).alias("li"))
     costs = landed_cost_frame(t).select("line_id", "unit_cost")
@@ -204,7 +203,7 @@ ITEM_MASTER_SQL = f"""WITH {attributes()}, {shares()},
 iu AS ({_ITEM_UNIVERSE_SQL}), ls AS ({_LATEST_SALE_SQL}), lc AS ({LANDED_COST_SQL}),
 li AS (SELECT item_id, import_date, line_id FROM (
          SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY import_date DESC, line_id DESC) AS rn
-         FROM import_lines WHERE status = 4 AND import_date >= DATE '2024-01-01' AND import_date <= DATE '2026-07-01')
+         FROM import_lines WHERE status = 4 AND import_date >= DATE '2024-01-01')
        WHERE rn = 1)
 SELECT iu.item_id, iu.part_key, pa.pricing_group,
        CASE pm.status WHEN 0 THEN 'inactive' WHEN 2 THEN 'blocked' ELSE 'active' END AS status_text,

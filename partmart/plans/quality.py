@@ -82,13 +82,14 @@ def bridge_frame(t: Tables) -> DataFrame:
     keys = t.part_master.select("item_id", norm_key("part").alias("key"))
     stock = t.warehouse_stock.select("item_id", "site", "warehouse", "on_hand", "unit_cost").join(keys, "item_id", "left")
     principals = (t.part_alternates.select(norm_key("part").alias("principal"), norm_key("alternate").alias("key"))
-                  .where(F.col("principal").isNotNull() & F.col("key").isNotNull())
-                  .groupBy("key").agg(F.min("principal").alias("principal")))
+                  .where(F.col("principal").isNotNull() & F.col("key").isNotNull()).distinct())
     c1 = (company_items(t.part_master).select(norm_key("part").alias("principal"), "item_id")
           .groupBy("principal").agg(F.min("item_id").alias("_via_item")))
-    via = principals.join(c1, "principal").join(attrs.withColumnRenamed("item_id", "_via_item"), "_via_item") \
-                    .select("key", F.col("pricing_group").alias("_vg"), F.col("line").alias("_vl"),
-                            F.lit(True).alias("_via"))
+    # the smallest principal among those that are items with attributes
+    usable = c1.join(attrs.withColumnRenamed("item_id", "_via_item"), "_via_item")
+    via = (principals.join(usable, "principal").groupBy("key")
+           .agg(F.min_by(F.struct("pricing_group", "line"), "principal").alias("a"))
+           .select("key", F.col("a.pricing_group").alias("_vg"), F.col("a.line").alias("_vl"), F.lit(True).alias("_via")))
     df = stock.join(attrs, "item_id", "left").join(via, "key", "left")
     has_own = df.join(attrs.select("item_id").withColumn("_own", F.lit(True)), "item_id", "left")
     route = F.when(F.col("_own"), "catalog").when(F.col("_via"), "alternate").otherwise("none")
@@ -211,11 +212,10 @@ FROM supplier_lists"""
 
 _BRIDGE = f"""{stock_rows()}, {attributes()}, {alternate_pairs()},
 keys AS (SELECT item_id, {norm('part')} AS k FROM part_master),
-pr AS (SELECT m AS k, min(own) AS principal FROM alt GROUP BY m),
 c1 AS (SELECT {norm('part')} AS principal, min(item_id) AS via_item FROM part_master
        WHERE company_id = 1 AND {norm('part')} IS NOT NULL GROUP BY 1),
-via AS (SELECT pr.k, pa.pricing_group AS vg, pa.line AS vl FROM pr JOIN c1 USING (principal)
-        JOIN pa ON pa.item_id = c1.via_item),
+via AS (SELECT alt.m AS k, arg_min(pa, c1.principal).pricing_group AS vg, arg_min(pa, c1.principal).line AS vl
+        FROM alt JOIN c1 ON c1.principal = alt.own JOIN pa ON pa.item_id = c1.via_item GROUP BY alt.m),
 br AS (SELECT ws.item_id, ws.site, ws.warehouse,
               CASE WHEN own.item_id IS NOT NULL THEN 'catalog' WHEN via.k IS NOT NULL THEN 'alternate' ELSE 'none' END
                 AS route,

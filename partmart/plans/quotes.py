@@ -160,7 +160,7 @@ def key_batch_export(spark: SparkSession, root: str, size: int = 198, out: str |
     keys = cat.read_key_list(Tables(spark, root).quote_requests)
     batches = keys.select((F.floor(F.col("position") / size) + 1).cast("int").alias("batch"), "position",
                           "request_key")
-    write_batches(batches, out or new_output_dir(spark, "key-batches"), "batch", "request_key")
+    write_batches(batches, out or new_output_dir(spark, "key-batches"), "batch", "request_key", "position")
     return batches
 
 

@@ -198,8 +198,7 @@ def recent_sales(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Newest n posted lines of each item (skew-safe top-n per item)."""
     lines = Tables(spark, root).invoice_lines.where(F.col("status") == 1).select(
         "item_id", "line_id", "invoice_date", "customer")
-    top = top_k_per_group(lines, ["item_id"], [F.desc("invoice_date"), F.desc("line_id")], n,
-                          salt_of=F.xxhash64("line_id"))
+    top = top_k_per_group(lines, ["item_id"], [F.desc("invoice_date"), F.desc("line_id")], n)
     return top.select("item_id", F.col("rank").cast("int").alias("rank"), "line_id", "invoice_date", "customer")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -54,17 +56,14 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and written intermediate tables.
 
-    It is ``spark.checkpoint.dir``. Only a local session without that setting
-    gets a fresh private temporary folder, which is then set as its checkpoint dir.
+    It is ``spark.checkpoint.dir``. A session without that setting gets a fresh
+    folder in its warehouse, which every executor can reach.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    import tempfile
-    folder = tempfile.mkdtemp(prefix="partmart-")
-    return checkpoint_dir(spark, folder)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return checkpoint_dir(spark, f"{warehouse}/work-{uuid.uuid4().hex}")
 
 
 def materialize(df):

@@ -74,18 +74,19 @@ def write_report(df: DataFrame, path: str, labels: dict[str, str] | None = None,
     return path
 
 
-def write_batches(df: DataFrame, path: str, batch_col: str, line_col: str) -> str:
+def write_batches(df: DataFrame, path: str, batch_col: str, line_col: str, order_col: str | None = None) -> str:
     """One text file per batch (folder ``batch=<n>``), lines in ``line_col``; each batch is one task.
 
+    Lines stand in the order of ``order_col``, by default of the lines themselves.
     ``path`` must not exist yet.
     """
-    (df.select(batch_col, line_col).repartition(batch_col).sortWithinPartitions(batch_col)
+    (df.repartition(batch_col).sortWithinPartitions(batch_col, order_col or line_col).select(batch_col, line_col)
      .write.mode("errorifexists").partitionBy(batch_col).text(path))
     return path
 
 
-def query_marts(spark: SparkSession, marts: dict[str, str], sql: str, limit: int | None = 5000) -> DataFrame:
-    """Ad-hoc SQL over written marts registered as temporary views, capped at ``limit`` rows."""
+def query_marts(spark: SparkSession, marts: dict[str, str], sql: str, limit: int | None = None) -> DataFrame:
+    """Ad-hoc SQL over written marts registered as temporary views, capped at ``limit`` rows if one is given."""
     for name, path in marts.items():
         spark.read.parquet(path).createOrReplaceTempView(name)
     result = spark.sql(sql)

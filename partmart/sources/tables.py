@@ -53,11 +53,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, root).invoice_lines`` reads that table once per plan.
-
-    ``warehouse_stock`` is returned with one row per (item_id, site, warehouse):
-    rows sharing that key are copies of one stock record.
-    """
+    """Lazy accessor: ``Tables(spark, root).invoice_lines`` reads that table once per plan."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -68,10 +64,7 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
-            df = read_table(self.spark, self.root, name)
-            if name == "warehouse_stock":
-                df = df.dropDuplicates(["item_id", "site", "warehouse"])
-            self._cache[name] = df
+            self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from partmart.operators import labelling as lb
 from partmart.operators import quotes as qt
 from partmart.operators.demand import allocate
-from partmart.operators.tagging import tag_descriptions
+from partmart.operators.tagging import learn_dictionary, tag_descriptions
 from partmart.params import PIPELINE_FACTORS, AS_OF
 from partmart.plans import labelling as lp
 
@@ -105,17 +105,47 @@ def test_label_rows_falls_back_on_model_failure(spark):
 
 def test_tagging_rules(spark):
     decl = spark.createDataFrame([
-        (1, "Montacargas ACME modelo 2019 motor PERKINS", "Proveedor", "BETA SA"),
-        (2, "plataforma tijera nueva", "Proveedor", "BETA SA"),
+        (1, "Montacargas ACME modelo 2019 diesel", "Proveedor", "BETA SA"),
+        (2, "plataforma nueva", "Proveedor", "Casa Grande de Equipos"),
         (3, "repuesto", "GAMMA", "Importador"),
     ], "row_id long, description string, supplier string, importer string")
-    brands = spark.createDataFrame([("ACME",), ("BETA SA",), ("PERKINS",)], "brand string")
-    got = {r.row_id: r for r in tag_descriptions(decl, brands, AS_OF).collect()}
+    words = spark.createDataFrame([("brand", "ACME", "ACME"), ("brand", "BETA SA", "BETA SA"),
+                                   ("brand", "CASA GRANDE DE EQUIPOS", "CASA GRANDE DE EQUIPOS"),
+                                   ("class", "MONTACARGAS", "FORKLIFT"), ("class", "PLATAFORMA", "MEWPS")],
+                                  "kind string, term string, value string")
+    got = {r.row_id: r for r in tag_descriptions(decl, words, AS_OF).collect()}
     assert (got[1]["class"], got[1].brand, got[1].condition) == ("FORKLIFT", "ACME", "USADO")
-    assert (got[2]["class"], got[2].brand, got[2].condition) == ("MEWPS", "BETA SA", "NUEVO")
+    assert (got[2]["class"], got[2].brand, got[2].condition) == ("MEWPS", "CASA GRANDE DE EQUIPOS", "NUEVO")
     assert (got[3]["class"], got[3].brand) == ("NA", "NA")
 
 
+def test_dictionary_is_learned_from_labelled_declarations(spark):
+    rows = [(f"carretilla usada {i}", "FORKLIFT", "ACME", "USADO") for i in range(6)]
+    rows += [(f"tijera nueva {i}", "MEWPS", "NA", "NUEVO") for i in range(6)]
+    df = spark.createDataFrame(rows, "description string, class string, brand string, condition string")
+    got = {tuple(r) for r in learn_dictionary(df).collect()}
+    assert {("class", "CARRETILLA", "FORKLIFT"), ("class", "TIJERA", "MEWPS"), ("condition", "USADA", "USADO"),
+            ("brand", "ACME", "ACME")} <= got
+    assert not any(value == "NA" for _, _, value in got)
+
+
+def test_replies_are_parsed_strictly(spark):
+    """The reply lines are made up for the test."""
+    def line(custom_id, content):
+        return json.dumps({"custom_id": custom_id, "error": None, "response": {
+            "status_code": 200, "body": {"choices": [{"message": {"content": content}}]}}})
+
+    good = '{"class": "MEWPS", "brand": "acme", "condition": "NUEVO"}'
+    df = spark.createDataFrame([
+        (1, line("row-1", good)), (2, line("row-2", "{}")), (3, line("row-3", good.replace('"', "'"))),
+        (4, line("row-4", good + " done")), (7, line("row-007", good)), (8, line("row-" + "9" * 23, good)),
+    ], "row_id long, reply string")
+    got = {r.row_id: (r.kept, r.valid, r["class"]) for r in lb.parse_replies(df).collect()}
+    assert got[1] == (True, True, "MEWPS") and got[2] == (True, True, "NA")
+    assert got[3] == got[4] == (True, False, "NA")
+    assert not got[7][0] and not got[8][0]
+
+
 def test_labelling_resumes_without_repeating_rows(spark, sf001, tmp_path):
     out = str(tmp_path / "labelling")
     first = {r.row_id: tuple(r) for r in lp.declaration_labelling(spark, sf001, out).collect()}

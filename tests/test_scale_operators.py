@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from partmart.functions.quantiles import quantiles, sorted_quantiles
+from partmart.functions.quantiles import quantiles
 from partmart.operators.ordering import dense_positions, running_sum
 from partmart.operators.topk import top_k_per_group
 
@@ -19,13 +19,19 @@ def _values(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "g string, v double, id long")
 
 
-def test_quantile_paths_agree(spark):
+def test_quantiles_match_percentile(spark):
     df = _values(spark)
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    in_memory = sorted(quantiles(df, "v", probs, ["g"]).collect(), key=str)
-    by_sort = sorted(quantiles(df, "v", probs, ["g"], in_memory_limit=0).collect(), key=str)
-    assert in_memory == by_sort == sorted(sorted_quantiles(df, "v", probs, ["g"]).collect(), key=str)
-    assert quantiles(df, "v", [0.5]).collect() == quantiles(df, "v", [0.5], in_memory_limit=0).collect()
+    want = df.where("v IS NOT NULL").groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", probs).alias("q"))
+    assert sorted(quantiles(df, "v", probs, ["g"]).collect(), key=str) == sorted(
+        want.select("g", "n", *[F.col("q")[i] for i in range(len(probs))]).collect(), key=str)
+
+
+def test_quartiles_of_a_value_that_fills_the_batch(spark):
+    df = spark.range(1000).select(F.when(F.col("id") < 900, 5.0).otherwise(F.col("id").cast("double")).alias("v"))
+    row = quantiles(df, "v", [0.25, 0.5, 0.75, 0.95]).first()
+    assert tuple(row) == (1000, 5.0, 5.0, 5.0, 949.05)
+    assert quantiles(df.where("v < 0"), "v", [0.5]).count() == 0
 
 
 def test_dense_positions_and_running_sum(spark):
