@@ -62,9 +62,10 @@ class LineRuns:
 
     def first_holders(self) -> DataFrame:
         """Every known line with its first document, read from the files of the runs."""
+        schema = self.spark.table(self._name(self.written)).schema
         for k in range(1, self.written + 1):
             self.spark.sql(f"DROP TABLE {self._name(k)}")  # leaves the files
-        runs = [self.spark.read.parquet(f"{self.folder}/{name}") for level in self.levels for name in level]
+        runs = [self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for level in self.levels for name in level]
         return reduce(DataFrame.unionByName, runs)
 
     def _name(self, k: int) -> str:

@@ -74,7 +74,7 @@ def counted(batches):
                  pa.array(labels[row:row + len(texts)], pa.int32())], ["buckets", "amounts", "label"])
 
 
-def fit(sample: DataFrame, passes: int = 4, alpha: float = 0.3, beta: float = 1.0,
+def fit(sample: DataFrame, passes: int = 4, alpha: float = 1.0, beta: float = 1.0,
         l1: float = 0.02, l2: float = 0.02) -> QualityModel:
     """Fit the model to the ``text`` and ``label`` (0 or 1) of a sample that the driver can hold.
 
