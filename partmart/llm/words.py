@@ -19,7 +19,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 #: Bytes of text whose words are handled at once; only a longer single text goes beyond it.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: Longer words are hashed one by one.
 LONG_WORD = 64
 
