@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keys import norm_key
 from ..functions.numbers import parse_loose
 from ..operators import catalog as cat
+from ..operators.graph import connected_components
 from ..sources.tables import Tables
 from .duckdb_sql import norm, plain_number, request_key
 
@@ -34,6 +36,22 @@ def collect_alternates(spark: SparkSession, root: str) -> DataFrame:
     return cat.collect_alternates(Tables(spark, root).part_alternates)
 
 
+def family_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Part keys with the whole group that alternate rows connect them to, over any number of steps.
+
+    ``wider`` marks groups in which no key is directly linked to all the others.
+    """
+    pairs = Tables(spark, root).part_alternates.select(norm_key("part").alias("a"), norm_key("alternate").alias("b"))
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("part_key")).where("part_key IS NOT NULL").distinct()
+    links = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    degree = links.select(F.explode(F.array("a", "b")).alias("part_key")).groupBy("part_key").agg(F.count("*").alias("degree"))
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "part_key")
+    members = (keys.join(groups, "part_key", "left").join(degree, "part_key", "left")
+               .select("part_key", F.coalesce("component", "part_key").alias("group_key"), F.coalesce("degree", F.lit(0)).alias("degree")))
+    sizes = members.groupBy("group_key").agg(F.count("*").alias("n_members"), F.max("degree").alias("most"))
+    return members.join(sizes, "group_key").select("part_key", "group_key", "n_members", (F.col("most") < F.col("n_members") - 1).alias("wider"))
+
+
 def item_universe(spark: SparkSession, root: str) -> DataFrame:
     """Catalog items in scope for pricing."""
     t = Tables(spark, root)

@@ -23,6 +23,15 @@ def margin_kpis(spark: SparkSession, root: str) -> DataFrame:
     return mg.margin_kpis(_priced(Tables(spark, root)))
 
 
+def margin_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Number and exact median of list-09 margins per pricing group and turnover class of the items."""
+    t = Tables(spark, root)
+    groups = cat.pivot_attributes(t.item_criteria).select("item_id", "pricing_group", "turnover")
+    rows = _priced(t).where(F.col("margin").isNotNull()).select("item_id", "margin").join(groups, "item_id", "left")
+    named = rows.fillna("SIN_DATO", ["pricing_group", "turnover"])
+    return quantiles(named, "margin", [0.5], ["pricing_group", "turnover"], ["median_margin"])
+
+
 def margin_segments(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of list-09 margins of stock rows per warehouse."""
     rows = _priced(Tables(spark, root)).where(F.col("margin").isNotNull())

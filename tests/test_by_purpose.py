@@ -171,3 +171,20 @@ def test_band_exposure_matches_brute_force(spark, sf001):
     got = margin_exposure(spark, sf001, n=20, rule="band").toPandas()
     assert list(got["item_id"]) == list(want["item_id"])
     assert got["value"].tolist() == pytest.approx(want["value"].tolist())
+
+
+def test_families_follow_chains_of_alternates(spark, tmp_path):
+    from partmart.plans.catalog import family_graph_components
+    rows = [("A-1", "A-2"), ("A-2", "A-3"), ("a-3", "A-4"), ("B-1", "B-2"), ("B-1", "B-3"), ("C-1", None), ("C-2", "C-2")]
+    spark.createDataFrame(rows, "part string, alternate string").write.parquet(str(tmp_path / "part_alternates.parquet"))
+    got = family_graph_components(spark, str(tmp_path)).collect()
+    sizes = sorted((r.n_members, r.wider) for r in got)
+    assert sizes == [(1, False)] * 2 + [(3, False)] * 3 + [(4, True)] * 4
+    assert all(r.group_key == min(x.part_key for x in got if x.group_key == r.group_key) for r in got)
+
+
+def test_heatmap_counts_every_priced_row(spark, sf001):
+    from partmart.plans import margins
+    from partmart.sources.tables import Tables
+    rows = margins._priced(Tables(spark, sf001)).where("margin IS NOT NULL").count()
+    assert sum(r.n for r in margins.margin_heatmap(spark, sf001).collect()) == rows
