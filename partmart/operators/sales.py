@@ -44,12 +44,20 @@ def expected_list(warehouse: Column, special_warehouse: str = "B35") -> Column:
     return F.when(F.trim(warehouse) == special_warehouse, F.lit("04")).otherwise(F.lit("09"))
 
 
-def price_leakage(lines: DataFrame, history: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Expected sale and margin at the current list price, shortfall and list-use flag per line."""
-    prices = current_list_price(history, as_of).select(
-        "item_id", F.col("list_id").alias("_exp_list"), F.col("price").alias("list_price"))
-    df = lines.withColumn("_exp_list", expected_list(F.col("warehouse"))).join(
-        prices, ["item_id", "_exp_list"], "left")
+def expected_prices(history: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """One row per item with its current price on both lists a warehouse may be expected to use."""
+    prices = current_list_price(history, as_of).where(F.col("list_id").isin("04", "09"))
+    return prices.groupBy("item_id").agg(
+        *[F.max(F.when(F.col("list_id") == x, F.col("price"))).alias(f"price_{x}") for x in ("04", "09")])
+
+
+def price_leakage(lines: DataFrame) -> DataFrame:
+    """Expected sale and margin at the current list price, shortfall and list-use flag per line.
+
+    ``lines`` are sales lines joined with the ``expected_prices`` of their items.
+    """
+    df = lines.withColumn("_exp_list", expected_list(F.col("warehouse"))).withColumn(
+        "list_price", F.when(F.col("_exp_list") == "04", F.col("price_04")).otherwise(F.col("price_09")))
     p, q = F.col("list_price"), F.col("quantity")
     has = p.isNotNull() & (p != 0)
     exp_sale = F.when(has, p * F.col("signed_qty")).otherwise(F.lit(0))
@@ -60,7 +68,7 @@ def price_leakage(lines: DataFrame, history: DataFrame, as_of: dt.date = AS_OF)
                           .otherwise(F.lit(0)).cast("decimal(18,6)"))
               .withColumn("used_list", F.coalesce(F.trim("list_id") == F.col("_exp_list"), F.lit(False)))
               .withColumn("list_price", F.col("list_price").cast("decimal(18,6)"))
-              .drop("_exp_list"))
+              .drop("_exp_list", "price_04", "price_09"))
 
 
 def sales_measures() -> list[Column]:

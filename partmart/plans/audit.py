@@ -23,16 +23,15 @@ from .duckdb_sql import audit_chain, current_prices, factor, region, stock_margi
 SEVERITIES = ["critical", "moderate-high", "moderate-low", "aligned", "no data"]
 
 
-def audit_frames(t: Tables, as_of: dt.date = AS_OF, factors: dict = AUDIT_FACTORS) -> dict[str, DataFrame]:
-    """The audit chain over every stocked item: tiers -> variation -> gap -> severity -> score."""
-    tiers = au.cost_tiers(t.warehouse_stock)
-    last_two = au.last_two_purchases(t.import_lines)
-    variation = au.purchase_variation(last_two, factors)
-    gaps = materialize(au.cost_gap(tiers, variation))
-    severity = au.cost_severity(gaps)
-    scored = au.alert_score(severity)
-    return {"tiers": tiers, "last_two": last_two, "variation": variation, "gaps": gaps,
-            "severity": severity, "scored": scored}
+def audit_gaps(t: Tables, factors: dict = AUDIT_FACTORS) -> DataFrame:
+    """Cost tiers of every stocked item and their gap to its last landed price."""
+    variation = au.purchase_variation(au.last_two_purchases(t.import_lines), factors)
+    return au.cost_gap(au.cost_tiers(t.warehouse_stock), variation)
+
+
+def audit_severity(t: Tables, factors: dict = AUDIT_FACTORS) -> DataFrame:
+    """The gaps with their severity; they are written once, for the batch quartiles and for the rows."""
+    return au.cost_severity(materialize(audit_gaps(t, factors)))
 
 
 def current_list_price(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -71,26 +70,22 @@ def purchase_variation(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_gap(spark: SparkSession, root: str) -> DataFrame:
     """Worst absolute and relative gap between last landed price and stock cost tiers."""
-    f = audit_frames(Tables(spark, root))
-    return f["gaps"].select("item_id", "landed_local", "gap", "rel_gap")
+    return audit_gaps(Tables(spark, root)).select("item_id", "landed_local", "gap", "rel_gap")
 
 
 def cost_severity(spark: SparkSession, root: str) -> DataFrame:
     """Five-level cost severity of each stocked item."""
-    f = audit_frames(Tables(spark, root))
-    return f["severity"].select("item_id", "severity", "severity_rank")
+    return audit_severity(Tables(spark, root)).select("item_id", "severity", "severity_rank")
 
 
 def approx_cost_severity(spark: SparkSession, root: str) -> DataFrame:
     """Cost severity from approximate batch quartiles, for very large batches."""
-    f = audit_frames(Tables(spark, root))
-    return au.approx_cost_severity(f["gaps"]).select("item_id", "severity")
+    return au.approx_cost_severity(materialize(audit_gaps(Tables(spark, root)))).select("item_id", "severity")
 
 
 def alert_score(spark: SparkSession, root: str) -> DataFrame:
     """Risk score, significance flag and quadrant per audited item."""
-    f = audit_frames(Tables(spark, root))
-    return f["scored"].select("item_id", "p", "c", "score", "significant", "quadrant")
+    return au.alert_score(audit_gaps(Tables(spark, root))).select("item_id", "p", "c", "score", "significant", "quadrant")
 
 
 def _segments(scored: DataFrame, stock: DataFrame) -> DataFrame:
@@ -103,7 +98,7 @@ def _segments(scored: DataFrame, stock: DataFrame) -> DataFrame:
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Audit headline figures overall ('ALL') and per site."""
     t = Tables(spark, root)
-    seg = _segments(audit_frames(t)["scored"], t.warehouse_stock)
+    seg = _segments(au.alert_score(audit_severity(t)), t.warehouse_stock)
     sev_counts = [F.count_if(F.col("severity") == s).alias(s.replace("-", "_").replace(" ", "_")) for s in SEVERITIES]
     agg = seg.groupBy("segment").agg(
         F.count("*").alias("items"), *sev_counts,
@@ -122,7 +117,7 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
 def price_direction(spark: SparkSession, root: str, threshold_pct: float = 5.0) -> DataFrame:
     """Audited items whose landed purchase price rose, fell or held, per site, in long form."""
     t = Tables(spark, root)
-    audited = audit_frames(t)["scored"]
+    audited = materialize(audit_gaps(t).select("item_id", "landed_change"))
     ch = F.col("landed_change") * 100
     scored = audited.where(F.col("landed_change").isNotNull()).withColumn(
         "direction", F.when(ch > threshold_pct, "up").when(ch < -threshold_pct, "down").otherwise("flat"))
@@ -137,7 +132,7 @@ def price_direction(spark: SparkSession, root: str, threshold_pct: float = 5.0)
 def cost_to_list_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Last landed purchase as a percent of list-09 price, with threshold counts."""
     t = Tables(spark, root)
-    scored = audit_frames(t)["scored"].join(au.list_price_of(t.price_history, "09"), "item_id", "left")
+    scored = audit_gaps(t).join(au.list_price_of(t.price_history, "09"), "item_id", "left")
     pct = F.when(F.col("list_price") != 0,
                  ratio(F.col("landed_local") * 100, F.col("list_price")))
     r = scored.withColumn("ratio", pct)
@@ -148,7 +143,7 @@ def cost_to_list_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def action_plan(spark: SparkSession, root: str, focus: str = "cost", n: int = 20) -> DataFrame:
     """Top audited items by a severity-boosted priority index (a top-n report)."""
-    scored = audit_frames(Tables(spark, root))["scored"]
+    scored = au.alert_score(audit_severity(Tables(spark, root)))
     ranked = scored.withColumn("priority", au.priority_index(scored, focus))
     top = ranked.orderBy(F.desc("priority"), F.asc("item_id")).limit(n)
     w = Window.orderBy(F.desc("priority"), F.asc("item_id"))
@@ -157,7 +152,7 @@ def action_plan(spark: SparkSession, root: str, focus: str = "cost", n: int = 20
 
 def review_queue(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """Audit review queue: worst severity first, then item (a top-n report)."""
-    sev = audit_frames(Tables(spark, root))["severity"]
+    sev = audit_severity(Tables(spark, root))
     top = sev.orderBy(F.desc("severity_rank"), F.asc("item_id")).limit(n)
     w = Window.orderBy(F.desc("severity_rank"), F.asc("item_id"))
     return top.select(F.row_number().over(w).cast("int").alias("position"), "item_id", "severity")
@@ -165,9 +160,8 @@ def review_queue(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 
 def stock_audit_frames(t: Tables, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """Marts of the audit refresh: the audit mart and the stock margin mart."""
-    f = audit_frames(t, as_of)
-    audit = f["severity"].select("item_id", "low_cost", "mid_cost", "high_cost", "total_stock",
-                                 "landed_local", "gap", "rel_gap", "severity")
+    audit = audit_severity(t).select("item_id", "low_cost", "mid_cost", "high_cost", "total_stock",
+                                     "landed_local", "gap", "rel_gap", "severity")
     margins = au.stock_margins(t.warehouse_stock, t.price_history, as_of=as_of).drop("on_hand", "unit_cost")
     return {"audit": audit, "stock_margins": margins}
 

@@ -69,16 +69,21 @@ def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def save_labels(labels: DataFrame, checkpoint: str) -> None:
+    """Append labels to the checkpoint; they are saved all together or not at all."""
+    labels.write.mode("append").parquet(checkpoint)
+
+
 def declaration_labelling(spark: SparkSession, root: str, out: str | None = None,
-                          batches_per_round: int = 1000) -> DataFrame:
+                          batches_per_round: int = 100) -> DataFrame:
     """Label every declaration from the model replies, resumable from a saved checkpoint.
 
     A run writes the request batches (300 rows each) of the rows that have no
     saved label and copies malformed reply lines to a quarantine folder (both in
-    a folder of their own per run), then saves
-    the valid labels batch range by batch range (``batches_per_round`` batches
-    per save) by appending to the checkpoint. A run that stops and is started
-    again with the same ``out`` skips the rows already saved, so every row is
+    a folder of their own per run). The replies are parsed once, into one
+    partition per round of ``batches_per_round`` batches; each round appends its
+    own partition to the checkpoint, so a stop loses one round at most. A run
+    that stops and is started again with the same ``out`` skips the rows already saved, so every row is
     labelled once; the final labels upsert by row id, newest save wins.
     """
     t = Tables(spark, root)
@@ -94,15 +99,16 @@ def declaration_labelling(spark: SparkSession, root: str, out: str | None = None
     last_round = saved.agg(F.max("saved_round")).first()[0]
     pending = lb.pending_rows(t.customs_declarations, saved)
     write_batches(lb.build_requests(pending), os.path.join(folder, "requests", run), "batch", "body", "row_id")
-    numbered = dense_positions(pending.select("row_id"), ["row_id"], "_pos").select(
-        "row_id", F.floor(F.col("_pos") / lb.BATCH_ROWS).alias("batch"))
-    n_batches = numbered.agg(F.max("batch")).first()[0]
-    first_round = (last_round or 0) + 1
-    for k, start in enumerate(range(0, (n_batches if n_batches is not None else -1) + 1, batches_per_round)):
-        chunk = numbered.where(F.col("batch").between(start, start + batches_per_round - 1))
-        labels = chunk.join(valid, "row_id").select("row_id", *LABEL_COLUMNS,
-                                                    F.lit(first_round + k).cast("bigint").alias("saved_round"))
-        labels.write.mode("append").parquet(checkpoint)
+    rounds = dense_positions(pending.select("row_id"), ["row_id"], "_pos").select(
+        "row_id", F.floor(F.col("_pos") / (lb.BATCH_ROWS * batches_per_round)).alias("round"))
+    parsed_labels = os.path.join(folder, "labels", run)
+    labels = rounds.join(valid, "row_id").select("row_id", *LABEL_COLUMNS, "round")
+    labels.repartition("round").write.partitionBy("round").parquet(parsed_labels)
+    labels = spark.read.schema(labels.schema).parquet(parsed_labels)
+    last = labels.agg(F.max("round")).first()[0]
+    for k in range(0 if last is None else last + 1):
+        save_labels(labels.where(F.col("round") == k).select(
+            "row_id", *LABEL_COLUMNS, F.lit((last_round or 0) + 1 + k).cast("bigint").alias("saved_round")), checkpoint)
     return lb.saved_labels(t.customs_declarations, read_checkpoint(spark, checkpoint))
 
 

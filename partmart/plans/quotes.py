@@ -15,6 +15,7 @@ from ..operators import pricing as pr
 from ..operators import quotes as qt
 from ..operators.origins import priced_origin_of_country
 from ..params import QuoteParams
+from ..session import materialize
 from ..sources.sinks import new_output_dir, write_batches, write_marts, write_report
 from ..sources.tables import Tables, company_items
 from .duckdb_sql import (alternate_pairs, audit_chain, consolidated, current_prices, first_prices, norm, quote_rows,
@@ -53,12 +54,20 @@ def best_origin(spark: SparkSession, root: str, p: QuoteParams = QuoteParams())
     return qt.best_origin(_items(t), pr.first_price_per_key(t.supplier_lists), p)
 
 
-def quote_frame(t: Tables, p: QuoteParams = QuoteParams()) -> DataFrame:
-    """Per company-1 item: best offer, replacement cost and price, floor price and gaps."""
-    best = qt.best_origin(_items(t), pr.first_price_per_key(t.supplier_lists), p)
-    last = au.last_two_purchases(t.import_lines)
-    rep = qt.replacement_price(best, last, p)
-    return qt.quote_sheet(rep, au.cost_tiers(t.warehouse_stock), au.list_price_of(t.price_history, "09"), p)
+def quote_frame(t: Tables, p: QuoteParams = QuoteParams(), wanted: DataFrame | None = None) -> DataFrame:
+    """Per company-1 item: best offer, replacement cost and price, floor price and gaps.
+
+    With ``wanted`` (``item_id``), only these items are quoted, and only their rows are aggregated.
+    """
+    def some(rows: DataFrame) -> DataFrame:
+        return rows if wanted is None else rows.join(wanted, "item_id", "left_semi")
+
+    items, offers = some(_items(t)), pr.first_price_per_key(t.supplier_lists)
+    if wanted is not None:
+        offers = offers.join(items, "part_key", "left_semi")
+    best = qt.best_origin(items, offers, p)
+    rep = qt.replacement_price(best, au.last_two_purchases(some(t.import_lines)), p)
+    return qt.quote_sheet(rep, au.cost_tiers(some(t.warehouse_stock)), au.list_price_of(some(t.price_history), "09"), p)
 
 
 def replacement_price(spark: SparkSession, root: str, p: QuoteParams = QuoteParams()) -> DataFrame:
@@ -90,8 +99,8 @@ def quote_risk(spark: SparkSession, root: str, p: QuoteParams = QuoteParams()) -
 
 def bulk_quote_frame(t: Tables, p: QuoteParams = QuoteParams()) -> DataFrame:
     """Quote sheet for the uploaded key list in upload order."""
-    res = resolved_requests(t)
-    sheet = quote_frame(t, p)
+    res = materialize(resolved_requests(t))
+    sheet = quote_frame(t, p, res.where("found").select("item_id"))
     out = res.join(sheet, "item_id", "left")
     return out.select("ordinal", "request_key", "item_id", "found", "best_origin", "base_usd", "cost_local",
                       "price_local", "floor_price", "price_vs_floor_pct")
@@ -108,11 +117,12 @@ def bulk_quote(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """Quote sheet for an uploaded key list: resolve, best offer, price and compare with stock cost.
 
     The key list drops blanks and repeats; the sheet is written as a mart and
-    exported in upload order under business labels.
+    exported in upload order under business labels, in files that follow each other.
     """
     folder = out or new_output_dir(spark, "bulk-quote")
     sheet = write_marts({"quote_sheet": bulk_quote_frame(Tables(spark, root))}, folder)["quote_sheet"]
-    write_report(sheet.orderBy("ordinal"), os.path.join(folder, "quote_sheet_report"), QUOTE_SHEET_LABELS)
+    write_report(sheet.orderBy("ordinal"), os.path.join(folder, "quote_sheet_report"), QUOTE_SHEET_LABELS,
+                 single_file=False)
     return sheet
 
 
@@ -172,8 +182,8 @@ def purchase_mix_report(spark: SparkSession, root: str, years=(2026, 2025, 2024,
         "item_id", F.year("import_date").alias("year"), priced_origin_of_country("country").alias("origin"),
         "quantity", (F.col("quantity") * F.coalesce(F.col("unit_usd"), F.lit(0))).alias("usd"))
     imports = imports.where(F.col("year").isin(list(years)))
-    agg = res.join(imports, "item_id").groupBy("request_key", "origin", "year").agg(
-        F.sum("quantity").alias("units"), F.sum("usd").alias("usd"))
+    bought = imports.groupBy("item_id", "origin", "year").agg(F.sum("quantity").alias("units"), F.sum("usd").alias("usd"))
+    agg = res.join(bought, "item_id").drop("item_id")
     grid = res.select("request_key", F.explode(F.array(*[F.lit(o) for o in ("BR", "USA", "EUR")])).alias("origin")) \
               .withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
     df = grid.join(agg, ["request_key", "origin", "year"], "left")

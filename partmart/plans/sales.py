@@ -16,6 +16,7 @@ from ..operators.ordering import running_sum
 from ..operators.topk import top_k_per_group
 from ..functions.keys import norm_key
 from ..params import AS_OF
+from ..session import materialize
 from ..sources.sinks import new_output_dir, write_marts
 from ..sources.tables import Tables
 from .duckdb_sql import attributes, current_prices, leakage_rows, norm, sales_rows
@@ -32,7 +33,7 @@ def sales_lines(spark: SparkSession, root: str) -> DataFrame:
 def price_leakage(spark: SparkSession, root: str) -> DataFrame:
     """Expected sale and margin at the current list price per posted line, and the shortfall."""
     t = Tables(spark, root)
-    df = sa.price_leakage(sa.sales_lines(t.invoice_lines), t.price_history)
+    df = sa.price_leakage(sa.sales_lines(t.invoice_lines).join(sa.expected_prices(t.price_history), "item_id", "left"))
     return df.select("line_id", "list_price", "expected_sale", "expected_margin", "shortfall", "used_list")
 
 
@@ -46,12 +47,16 @@ def attach_supplier_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_refresh_frame(t: Tables, start: dt.date = dt.date(2024, 1, 1), end: dt.date = AS_OF) -> DataFrame:
-    """The sales mart: posted lines in [start, end) with measures, leakage and supplier price."""
+    """The sales mart: posted lines in [start, end) with measures, leakage and supplier price.
+
+    All item data is put into one written table first. The lines are joined once,
+    so that adaptive execution can split an item with very many lines.
+    """
     inv = t.invoice_lines.where((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
-    lines = sa.price_leakage(sa.sales_lines(inv), t.price_history)
     prices = price_refresh_frames(t)["list_prices"].select("item_id", F.col("blended_price").alias("supplier_price"))
     keys = t.part_master.select("item_id", norm_key("part").alias("part_key"))
-    df = lines.join(keys, "item_id", "left").join(prices, "item_id", "left")
+    items = materialize(keys.join(prices, "item_id", "left").join(sa.expected_prices(t.price_history), "item_id", "full"))
+    df = sa.price_leakage(sa.sales_lines(inv).join(items, "item_id", "left"))
     return df.select("line_id", "item_id", "part_key", "invoice_date", "document", "signed_qty", "net_sale",
                      "profit", "margin", "list_price", "expected_sale", "shortfall", "supplier_price",
                      "site", "business_unit", "warehouse", "customer", "seller")
@@ -97,14 +102,16 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Net sales, profit and ratio per calendar month and business unit, plus 'ALL'.
 
     Between the first and last month overall every unit gets every month, zero-filled.
+    The lines are read once, into sums per month and unit that the rest is derived from.
     """
     lines = sa.sales_lines(Tables(spark, root).invoice_lines).select(
         F.trunc("invoice_date", "month").alias("month"), F.trim("business_unit").alias("business_unit"),
         "net_sale", "profit")
-    units = lines.select("business_unit").unionByName(lines.select(F.lit("ALL").alias("business_unit")))
-    agg = (lines.groupBy("month", "business_unit").agg(*sa.sales_measures())
-           .unionByName(lines.groupBy("month").agg(*sa.sales_measures()).withColumn("business_unit", F.lit("ALL"))))
-    bounds = lines.agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    cells = materialize(lines.groupBy("month", "business_unit").agg(*sa.sales_measures()))
+    units = cells.select("business_unit").unionByName(cells.select(F.lit("ALL").alias("business_unit")))
+    total = cells.groupBy("month").agg(*[F.sum(c).cast("decimal(18,6)").alias(c) for c in ("sales", "profit")])
+    agg = cells.unionByName(total.withColumn("business_unit", F.lit("ALL")))
+    bounds = cells.agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
     months = bounds.select(F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("month"))
     grid = units.distinct().withColumn("_one", F.lit(1)).join(
         F.broadcast(months.withColumn("_one", F.lit(1))), "_one").drop("_one")

@@ -22,17 +22,19 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None,
                 sort_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
-    """Write the rebuilt marts, one Parquet folder each, under ``root``; other marts are left alone.
+    """Write the rebuilt marts under ``root``; other marts are left alone.
 
-    Nothing is deleted: a mart folder that already exists is an error, so a
-    rebuild writes into a new root (a fresh run folder by default) and readers
-    move to it. The frames must not depend on each other: they are written as
+    Every build of a mart has a Parquet folder of its own and nothing is deleted.
+    Once all are written, the table ``builds`` under ``root`` names them as the
+    newest, which is what ``read_mart`` opens: readers never see half a build.
+    The frames must not depend on each other: they are written as
     concurrent Spark jobs. ``sort_by`` sorts a mart's rows by key within each
     file (no shuffle), so Parquet row-group statistics let lookups by that key
     skip most of a file. Returns each written mart read back, so later steps
     start from the files instead of recomputing the plan.
     """
     spark = next(iter(frames.values())).sparkSession
+    build = uuid.uuid4().hex
 
     def write(name: str, df: DataFrame) -> None:
         keys = (sort_by or {}).get(name)
@@ -42,7 +44,7 @@ def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str,
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
-        writer.parquet(os.path.join(root, name))
+        writer.parquet(os.path.join(root, name, build))
 
     if len(frames) == 1:
         write(*next(iter(frames.items())))
@@ -50,7 +52,18 @@ def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str,
         with ThreadPoolExecutor(max_workers=len(frames)) as pool:
             for job in [pool.submit(write, name, df) for name, df in frames.items()]:
                 job.result()
-    return {name: spark.read.parquet(os.path.join(root, name)) for name in frames}
+    built = spark.createDataFrame([(name, f"{name}/{build}") for name in frames], "mart string, folder string")
+    built.coalesce(1).withColumn("built_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(root, "builds"))
+    return {name: spark.read.parquet(os.path.join(root, name, build)) for name in frames}
+
+
+def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest complete build of a mart under ``root``."""
+    builds = spark.read.parquet(os.path.join(root, "builds")).where(F.col("mart") == name)
+    folder = builds.agg(F.max_by("folder", "built_at")).first()[0]
+    if folder is None:
+        raise ValueError(f"no build of mart {name} under {root}")
+    return spark.read.parquet(os.path.join(root, folder))
 
 
 def write_report(df: DataFrame, path: str, labels: dict[str, str] | None = None, sep: str = ";",
@@ -85,10 +98,10 @@ def write_batches(df: DataFrame, path: str, batch_col: str, line_col: str, order
     return path
 
 
-def query_marts(spark: SparkSession, marts: dict[str, str], sql: str, limit: int | None = None) -> DataFrame:
-    """Ad-hoc SQL over written marts registered as temporary views, capped at ``limit`` rows if one is given."""
-    for name, path in marts.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
+def query_marts(spark: SparkSession, root: str, marts: list[str], sql: str, limit: int | None = None) -> DataFrame:
+    """Ad-hoc SQL over the newest builds of some marts, capped at ``limit`` rows if one is given."""
+    for name in marts:
+        read_mart(spark, root, name).createOrReplaceTempView(name)
     result = spark.sql(sql)
     return result.limit(limit) if limit is not None else result
 

@@ -158,6 +158,34 @@ def test_labelling_resumes_without_repeating_rows(spark, sf001, tmp_path):
     assert sum(1 for r in first.values() if r[-1]) == n_saved
 
 
+def test_labelling_goes_on_after_a_stop(spark, sf001, tmp_path, monkeypatch):
+    out, save, rounds = str(tmp_path / "stopped"), lp.save_labels, []
+
+    def stopping(labels, checkpoint):
+        if len(rounds) == 2:
+            raise RuntimeError("stopped")
+        rounds.append(labels)
+        save(labels, checkpoint)
+
+    monkeypatch.setattr(lb, "BATCH_ROWS", 40)
+    monkeypatch.setattr(lp, "save_labels", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        lp.declaration_labelling(spark, sf001, out, batches_per_round=1)
+    kept = lp.read_checkpoint(spark, os.path.join(out, "checkpoint")).count()
+    assert 0 < kept <= 2 * lb.BATCH_ROWS
+    monkeypatch.setattr(lp, "save_labels", save)
+    got = sorted(map(tuple, lp.declaration_labelling(spark, sf001, out).collect()))
+    assert got == sorted(map(tuple, lp.declaration_labelling(spark, sf001, str(tmp_path / "whole")).collect()))
+    saved = lp.read_checkpoint(spark, os.path.join(out, "checkpoint"))
+    assert saved.count() == saved.select("row_id").distinct().count() > kept
+
+
+def test_monthly_sales_reads_the_lines_once(spark, sf001):
+    from partmart.plans.sales import monthly_sales
+    plan = monthly_sales(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "invoice_lines" not in plan  # everything is derived from the written sums
+
+
 def test_band_exposure_matches_brute_force(spark, sf001):
     from partmart.operators.audit import stock_margins
     from partmart.plans.margins import margin_exposure

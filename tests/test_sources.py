@@ -102,6 +102,14 @@ def test_write_marts_and_query_them(spark, tmp_path):
     written = sinks.write_marts({"a": spark.range(10).withColumnRenamed("id", "x")}, root)
     assert written["a"].count() == 10
     sinks.write_marts({"b": spark.range(3)}, root)
-    assert os.path.isdir(os.path.join(root, "a"))
-    res = sinks.query_marts(spark, {"a": os.path.join(root, "a")}, "SELECT x FROM a WHERE x > 2 ORDER BY x", limit=2)
+    res = sinks.query_marts(spark, root, ["a"], "SELECT x FROM a WHERE x > 2 ORDER BY x", limit=2)
     assert [r.x for r in res.collect()] == [3, 4]
+
+
+def test_readers_find_the_newest_build_of_a_mart(spark, tmp_path):
+    root = str(tmp_path / "marts")
+    for n in (2, 5):
+        sinks.write_marts({"a": spark.range(n)}, root)
+        assert sinks.read_mart(spark, root, "a").count() == n
+    with pytest.raises(ValueError, match="no build of mart b"):
+        sinks.read_mart(spark, root, "b")
