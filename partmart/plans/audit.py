@@ -15,7 +15,7 @@ from ..functions.quantiles import quantiles
 from ..operators import audit as au
 from ..operators.origins import factor_of, origin_of_country
 from ..params import AS_OF, AUDIT_FACTORS, PIPELINE_FACTORS, AlertParams
-from ..sources.sinks import new_output_dir, write_marts, write_report
+from ..sources.sinks import new_output_dir, run_folder, write_marts, write_report
 from ..session import materialize
 from ..sources.tables import Tables
 from .duckdb_sql import audit_chain, current_prices, factor, region, stock_margin_rows, stock_rows
@@ -187,7 +187,7 @@ def report_export(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Audit mart exported as one ';'-separated UTF-8 report (with BOM) under business labels."""
     folder = out or new_output_dir(spark, "audit-report")
     audit = stock_audit_refresh(spark, root, os.path.join(folder, "marts"))
-    write_report(audit.orderBy("item_id"), os.path.join(folder, "report"), AUDIT_REPORT_LABELS, sep=";")
+    write_report(audit.orderBy("item_id"), run_folder(folder, "report"), AUDIT_REPORT_LABELS, sep=";")
     return audit.select("item_id", "severity")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from ..operators import history as hs
 from ..operators import pricing as pr
 from ..operators.catalog import item_universe, pivot_attributes
 from ..params import AS_OF
-from ..sources.sinks import new_output_dir, write_marts, write_report
+from ..sources.sinks import new_output_dir, run_folder, write_marts, write_report
 from ..sources.tables import Tables, company_items
 from .catalog import ITEM_UNIVERSE_SQL as _ITEM_UNIVERSE_SQL
 from .duckdb_sql import (attributes, consensus_rows, first_prices, history_price_rows, landed_rows,
@@ -100,7 +99,7 @@ def origin_history_refresh(spark: SparkSession, root: str, out: str | None = Non
     board = write_marts({"origin_board": origin_history_frames(t, history=history)["origin_board"]},
                         folder)["origin_board"]
     # one row per catalog item: written in parallel parts, not through one task
-    write_report(board, os.path.join(folder, "origin_board_report"), ORIGIN_BOARD_LABELS, single_file=False)
+    write_report(board, run_folder(folder, "origin_board_report"), ORIGIN_BOARD_LABELS, single_file=False)
     return board
 
 

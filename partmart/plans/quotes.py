@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from ..operators import quotes as qt
 from ..operators.origins import priced_origin_of_country
 from ..params import QuoteParams
 from ..session import materialize
-from ..sources.sinks import new_output_dir, write_batches, write_marts, write_report
+from ..sources.sinks import new_output_dir, run_folder, write_batches, write_marts, write_report
 from ..sources.tables import Tables, company_items
 from .duckdb_sql import (alternate_pairs, audit_chain, consolidated, current_prices, first_prices, norm, quote_rows,
                          region, resolution_rows, stock_rows)
@@ -121,7 +120,7 @@ def bulk_quote(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """
     folder = out or new_output_dir(spark, "bulk-quote")
     sheet = write_marts({"quote_sheet": bulk_quote_frame(Tables(spark, root))}, folder)["quote_sheet"]
-    write_report(sheet.orderBy("ordinal"), os.path.join(folder, "quote_sheet_report"), QUOTE_SHEET_LABELS,
+    write_report(sheet.orderBy("ordinal"), run_folder(folder, "quote_sheet_report"), QUOTE_SHEET_LABELS,
                  single_file=False)
     return sheet
 

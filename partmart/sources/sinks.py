@@ -20,6 +20,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def run_folder(root: str, name: str) -> str:
+    """A folder under ``root``/``name`` for one run, so that later runs can share the root."""
+    return os.path.join(root, name, uuid.uuid4().hex)
+
+
 def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None,
                 sort_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Write the rebuilt marts under ``root``; other marts are left alone.

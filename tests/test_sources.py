@@ -113,3 +113,10 @@ def test_readers_find_the_newest_build_of_a_mart(spark, tmp_path):
         assert sinks.read_mart(spark, root, "a").count() == n
     with pytest.raises(ValueError, match="no build of mart b"):
         sinks.read_mart(spark, root, "b")
+
+
+def test_a_quote_can_be_repeated_into_the_same_folder(spark, sf001, tmp_path):
+    from partmart.plans.quotes import bulk_quote
+    rows = [bulk_quote(spark, sf001, str(tmp_path / "quotes")).count() for _ in range(2)]
+    assert rows[0] == rows[1] > 0
+    assert len(os.listdir(tmp_path / "quotes" / "quote_sheet_report")) == 2
