@@ -30,13 +30,19 @@ def learn_dictionary(labelled: DataFrame, min_rows: int = 5, min_share: float =
     return learned.select("kind", "term", "value").unionByName(brands.select("kind", "term", F.col("term").alias("value")))
 
 
+def add_words(learned: DataFrame, words: DataFrame) -> DataFrame:
+    """Learned dictionary rows together with given ones; a given term replaces what was learned for it."""
+    given = words.select("kind", F.upper(F.trim("term")).alias("term"), "value")
+    return given.unionByName(learned.join(given, ["kind", "term"], "left_anti"))
+
+
 def tag_descriptions(declarations: DataFrame, dictionary: DataFrame, as_of: dt.date) -> DataFrame:
     """Brand, class and condition of each declaration from a dictionary (``kind``, ``term``, ``value``).
 
     Terms are runs of words of any length. The brand is the first one found in
     the description, else in the supplier, else in the importer. The class is
     that of the first class term in the description. The condition is USADO when
-    the first condition term says so or a build year other than ``as_of``'s year
+    any condition term says so or a build year other than ``as_of``'s year
     appears, else NUEVO.
     """
     terms = (dictionary.select("kind", F.upper(F.trim("term")).alias("term"), "value")
@@ -53,9 +59,10 @@ def tag_descriptions(declarations: DataFrame, dictionary: DataFrame, as_of: dt.d
         order = F.struct("src", "pos", -F.length("term"))
         return F.min_by(F.when(F.col("kind") == kind, F.col("value")), F.when(F.col("kind") == kind, order)).alias(f"_{kind}")
 
-    found = hits.groupBy("row_id").agg(first("brand"), first("class"), first("condition"))
+    found = hits.groupBy("row_id").agg(first("brand"), first("class"),
+                                       F.bool_or((F.col("kind") == "condition") & (F.col("value") == "USADO")).alias("_used"))
     years = F.regexp_extract_all(F.coalesce("description", F.lit("")), F.lit("\\b(19[5-9][0-9]|20[0-9][0-9])\\b"), 1)
-    used = F.coalesce(F.col("_condition") == "USADO", F.lit(False)) | F.exists(years, lambda y: y != str(as_of.year))
+    used = F.coalesce("_used", F.lit(False)) | F.exists(years, lambda y: y != str(as_of.year))
     return declarations.join(found, "row_id", "left").select(
         "row_id", F.coalesce("_class", F.lit("NA")).alias("class"), F.coalesce("_brand", F.lit("NA")).alias("brand"),
         F.when(used, "USADO").otherwise("NUEVO").alias("condition"))

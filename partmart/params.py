@@ -64,3 +64,15 @@ class AlertParams:
     cost_weight: float = 0.45
     price_threshold: float = 20.0
     cost_threshold: float = 15.0
+
+
+# Words of a declaration that name the class of the goods or say that they are used.
+GOODS_WORDS = {
+    ("class", "FORKLIFT"): ("MONTACARGAS", "MONTACARGA", "AUTOELEVADOR", "GRUA HORQUILLA", "GRÚA HORQUILLA",
+                            "CARRETILLA ELEVADORA", "FORKLIFT"),
+    ("class", "MEWPS"): ("TIJERA", "TIJERAS", "PLATAFORMA", "PLATAFORMAS", "ELEVADORA", "BOOM LIFT", "SCISSOR LIFT"),
+    ("class", "TELEHANDLER"): ("MANIPULADOR TELESCOPICO", "MANIPULADOR TELESCÓPICO", "MANIPULADORA TELESCOPICA",
+                               "MANIPULADORA TELESCÓPICA", "TELEHANDLER"),
+    ("condition", "USADO"): ("USADO", "USADA", "USADOS", "USADAS", "SEMINUEVO", "SEMINUEVA", "REACONDICIONADO",
+                             "REACONDICIONADA", "SEGUNDA MANO", "USED"),
+}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import labelling as lb
 from ..operators import tagging as tg
-from ..params import AS_OF
+from ..params import AS_OF, GOODS_WORDS
 from ..operators.ordering import dense_positions
 from ..sources.sinks import new_output_dir, write_batches
 from ..sources.tables import Tables
@@ -112,16 +112,27 @@ def declaration_labelling(spark: SparkSession, root: str, out: str | None = None
     return lb.saved_labels(t.customs_declarations, read_checkpoint(spark, checkpoint))
 
 
-def reply_dictionary(t: Tables) -> DataFrame:
-    """Tagging dictionary learned from the declarations with a valid model reply."""
+def goods_words(spark: SparkSession) -> DataFrame:
+    """Dictionary rows ``kind``, ``term``, ``value`` of the usual class and used-goods words."""
+    rows = [(kind, term, value) for (kind, value), terms in GOODS_WORDS.items() for term in terms]
+    return spark.createDataFrame(rows, "kind string, term string, value string")
+
+
+def tagging_dictionary(t: Tables, words: DataFrame | None = None) -> DataFrame:
+    """``words`` (by default the usual ones) and what the declarations with a valid model reply teach."""
     valid = replies(t).where(F.col("kept") & F.col("valid")).select("row_id", *LABEL_COLUMNS)
-    return tg.learn_dictionary(t.customs_declarations.select("row_id", "description").join(valid, "row_id"))
+    learned = tg.learn_dictionary(t.customs_declarations.select("row_id", "description").join(valid, "row_id"))
+    return tg.add_words(learned, goods_words(t.spark) if words is None else words)
 
 
-def tag_descriptions(spark: SparkSession, root: str) -> DataFrame:
-    """Dictionary tagging of declarations: brand, class and condition from the text."""
+def tag_descriptions(spark: SparkSession, root: str, words: DataFrame | None = None) -> DataFrame:
+    """Dictionary tagging of declarations: brand, class and condition from the text.
+
+    ``words`` is a table of class and used-goods words (``kind``, ``term``,
+    ``value``) that joins the learned terms.
+    """
     t = Tables(spark, root)
-    return tg.tag_descriptions(t.customs_declarations, reply_dictionary(t), AS_OF)
+    return tg.tag_descriptions(t.customs_declarations, tagging_dictionary(t, words), AS_OF)
 
 
 def word_model(terms: list):
@@ -145,7 +156,7 @@ def word_model(terms: list):
 def label_rows(spark: SparkSession, root: str, terms: int = 1000) -> DataFrame:
     """Apply a labelling model to every declaration: here one of at most ``terms`` learned words."""
     t = Tables(spark, root)
-    words = reply_dictionary(t).where(~F.col("term").contains(" ")).orderBy("kind", "term").limit(terms)
+    words = tagging_dictionary(t).where(~F.col("term").contains(" ")).orderBy("kind", "term").limit(terms)
     return lb.label_rows(t.customs_declarations, word_model(words.collect()))
 
 

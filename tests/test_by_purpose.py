@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from partmart.operators import labelling as lb
 from partmart.operators import quotes as qt
 from partmart.operators.demand import allocate
-from partmart.operators.tagging import learn_dictionary, tag_descriptions
+from partmart.operators.tagging import add_words, learn_dictionary, tag_descriptions
 from partmart.params import PIPELINE_FACTORS, AS_OF
 from partmart.plans import labelling as lp
 
@@ -129,6 +129,30 @@ def test_dictionary_is_learned_from_labelled_declarations(spark):
     assert not any(value == "NA" for _, _, value in got)
 
 
+def test_given_words_tag_the_declarations(spark, sf001):
+    text = F.concat(F.lit(" "), F.lower("description"), F.lit(" "))
+    rows = spark.read.parquet(f"{sf001}/customs_declarations.parquet").select(
+        "row_id", text.rlike(r"\W(montacargas|tijera)\W").alias("named"), text.rlike(r"\Wusado\W").alias("used"))
+    got = lp.tag_descriptions(spark, sf001).join(rows, "row_id").collect()
+    assert any(r.named for r in got) and any(r.used for r in got)
+    assert all(r["class"] != "NA" for r in got if r.named)
+    assert all(r.condition == "USADO" for r in got if r.used)
+    own = spark.createDataFrame([("class", "Pallet", "MEWPS")], "kind string, term string, value string")
+    assert {r["class"] for r in lp.tag_descriptions(spark, sf001, own).collect()} == {"MEWPS", "NA"}
+
+
+def test_given_words_replace_learned_ones(spark):
+    schema = "kind string, term string, value string"
+    learned = spark.createDataFrame([("class", "TIJERA", "FORKLIFT"), ("condition", "NUEVO", "NUEVO")], schema)
+    words = spark.createDataFrame([("class", "tijera", "MEWPS"), ("condition", "usada", "USADO")], schema)
+    both = add_words(learned, words)
+    assert {tuple(r) for r in both.collect()} == {
+        ("class", "TIJERA", "MEWPS"), ("condition", "NUEVO", "NUEVO"), ("condition", "USADA", "USADO")}
+    decl = spark.createDataFrame([(1, "Tijera con motor nuevo, usada", "s", "i")],
+                                 "row_id long, description string, supplier string, importer string")
+    assert tuple(tag_descriptions(decl, both, AS_OF).first()) == (1, "MEWPS", "NA", "USADO")
+
+
 def test_replies_are_parsed_strictly(spark):
     """The reply lines are made up for the test."""
     def line(custom_id, content):
