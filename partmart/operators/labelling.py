@@ -105,17 +105,19 @@ def saved_labels(declarations: DataFrame, saved: DataFrame, order_col: str = "sa
                       F.col("l").isNotNull().alias("labelled"))
 
 
-def label_rows(declarations: DataFrame, model_fn: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+def label_rows(declarations: DataFrame, model_fn: Callable[[pd.DataFrame], pd.DataFrame],
+               features: tuple[str, ...] = ()) -> DataFrame:
     """Apply a caller-supplied model to every row in Arrow batches; a row on which it fails gets NA labels.
 
     ``model_fn`` takes a pandas frame with row_id, description, supplier, importer and
-    returns one with row_id, class, brand, condition.
+    the columns named in ``features``, and returns one with row_id, class, brand, condition.
     """
+    inputs = ["row_id", "description", "supplier", "importer", *features]
     schema = "row_id bigint, class string, brand string, condition string, error string"
 
     def attempt(pdf):
         try:
-            out = model_fn(pdf[["row_id", "description", "supplier", "importer"]].copy())
+            out = model_fn(pdf[inputs].copy())
             return pdf[["row_id"]].merge(out, on="row_id", how="left").assign(error=None), False
         except Exception as exc:  # the model is caller code: any failure falls back to defaults
             return pdf[["row_id"]].assign(**{"class": None, "brand": None, "condition": None},
@@ -130,4 +132,4 @@ def label_rows(declarations: DataFrame, model_fn: Callable[[pd.DataFrame], pd.Da
                 out[c] = out[c].where(out[c].notna(), NA)
             yield out[["row_id", "class", "brand", "condition", "error"]]
 
-    return declarations.select("row_id", "description", "supplier", "importer").mapInPandas(run, schema)
+    return declarations.select(*inputs).mapInPandas(run, schema)

@@ -36,14 +36,13 @@ def add_words(learned: DataFrame, words: DataFrame) -> DataFrame:
     return given.unionByName(learned.join(given, ["kind", "term"], "left_anti"))
 
 
-def tag_descriptions(declarations: DataFrame, dictionary: DataFrame, as_of: dt.date) -> DataFrame:
-    """Brand, class and condition of each declaration from a dictionary (``kind``, ``term``, ``value``).
+def first_terms(declarations: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``class``, ``brand`` and ``condition`` by dictionary (``kind``, ``term``, ``value``) of each declaration with a term.
 
     Terms are runs of words of any length. The brand is the first one found in
     the description, else in the supplier, else in the importer. The class is
     that of the first class term in the description. The condition is USADO when
-    any condition term says so or a build year other than ``as_of``'s year
-    appears, else NUEVO.
+    any condition term says so, else that of the first. What no term tells is NULL.
     """
     terms = (dictionary.select("kind", F.upper(F.trim("term")).alias("term"), "value")
              .where(F.col("term").isNotNull() & (F.col("term") != "")).distinct())
@@ -57,14 +56,25 @@ def tag_descriptions(declarations: DataFrame, dictionary: DataFrame, as_of: dt.d
     def first(kind: str):
         # of terms that begin at the same word the longest counts
         order = F.struct("src", "pos", -F.length("term"))
-        return F.min_by(F.when(F.col("kind") == kind, F.col("value")), F.when(F.col("kind") == kind, order)).alias(f"_{kind}")
+        return F.min_by(F.when(F.col("kind") == kind, F.col("value")), F.when(F.col("kind") == kind, order))
+
+    used = F.bool_or((F.col("kind") == "condition") & (F.col("value") == "USADO"))
+    return hits.groupBy("row_id").agg(first("class").alias("class"), first("brand").alias("brand"),
+                                      F.when(used, "USADO").otherwise(first("condition")).alias("condition"))
+
 
-    found = hits.groupBy("row_id").agg(first("brand"), first("class"),
-                                       F.bool_or((F.col("kind") == "condition") & (F.col("value") == "USADO")).alias("_used"))
+def tag_descriptions(declarations: DataFrame, dictionary: DataFrame, as_of: dt.date) -> DataFrame:
+    """Brand, class and condition of each declaration from a dictionary (``kind``, ``term``, ``value``).
+
+    Brand and class are those of ``first_terms``. The condition is USADO when a
+    condition term says so or a build year other than ``as_of``'s year appears,
+    else NUEVO.
+    """
+    found = first_terms(declarations, dictionary)
     years = F.regexp_extract_all(F.coalesce("description", F.lit("")), F.lit("\\b(19[5-9][0-9]|20[0-9][0-9])\\b"), 1)
-    used = F.coalesce("_used", F.lit(False)) | F.exists(years, lambda y: y != str(as_of.year))
-    return declarations.join(found, "row_id", "left").select(
-        "row_id", F.coalesce("_class", F.lit("NA")).alias("class"), F.coalesce("_brand", F.lit("NA")).alias("brand"),
+    used = F.coalesce(F.col("condition") == "USADO", F.lit(False)) | F.exists(years, lambda y: y != str(as_of.year))
+    return declarations.select("row_id", "description").join(found, "row_id", "left").select(
+        "row_id", F.coalesce("class", F.lit("NA")).alias("class"), F.coalesce("brand", F.lit("NA")).alias("brand"),
         F.when(used, "USADO").otherwise("NUEVO").alias("condition"))
 
 

@@ -135,29 +135,19 @@ def tag_descriptions(spark: SparkSession, root: str, words: DataFrame | None = N
     return tg.tag_descriptions(t.customs_declarations, tagging_dictionary(t, words), AS_OF)
 
 
-def word_model(terms: list):
-    """A small labelling model over pandas batches: the label of the first known word of each kind.
+def term_model(pdf):
+    """A small labelling model over pandas batches: the labels that the dictionary terms of each row stand for."""
+    return pdf[["row_id", *LABEL_COLUMNS]]
 
-    ``terms`` has rows of kind, term and value, one word per term.
-    """
-    known = {kind: {r.term: r.value for r in terms if r.kind == kind} for kind in LABEL_COLUMNS}
-
-    def model(pdf):
-        words = pdf["description"].fillna("").str.upper().str.findall(r"[\w-]+").explode()
-        out = pdf[["row_id"]].copy()
-        for kind, values in known.items():
-            found = words.map(values).dropna()
-            out[kind] = found[~found.index.duplicated()].reindex(pdf.index).fillna("NA")
-        return out
 
-    return model
+def label_rows(spark: SparkSession, root: str, words: DataFrame | None = None) -> DataFrame:
+    """Apply a labelling model to every declaration: here one that goes by the terms of the tagging dictionary.
 
-
-def label_rows(spark: SparkSession, root: str, terms: int = 1000) -> DataFrame:
-    """Apply a labelling model to every declaration: here one of at most ``terms`` learned words."""
+    The terms are looked up by a join, so a dictionary of any size counts in full.
+    """
     t = Tables(spark, root)
-    words = tagging_dictionary(t).where(~F.col("term").contains(" ")).orderBy("kind", "term").limit(terms)
-    return lb.label_rows(t.customs_declarations, word_model(words.collect()))
+    found = tg.first_terms(t.customs_declarations, tagging_dictionary(t, words))
+    return lb.label_rows(t.customs_declarations.join(found, "row_id", "left"), term_model, LABEL_COLUMNS)
 
 
 LOAD_REPLIES_SQL = f"WITH {reply_rows()} SELECT row_id, class, brand, condition, status_code FROM rp"

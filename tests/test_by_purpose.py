@@ -103,6 +103,14 @@ def test_label_rows_falls_back_on_model_failure(spark):
     assert got[2]["class"] == "NA" and got[2].error is not None
 
 
+def test_label_rows_uses_every_term_of_a_large_dictionary(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.001"
+    want = sorted(map(tuple, lp.label_rows(spark, root).collect()))
+    assert {"MEWPS", "USADO"} <= {label for row in want for label in row}
+    monkeypatch.setitem(lp.GOODS_WORDS, ("brand", "MADE-UP"), tuple(f"AA{i}X" for i in range(1500)))
+    assert sorted(map(tuple, lp.label_rows(spark, root).collect())) == want
+
+
 def test_tagging_rules(spark):
     decl = spark.createDataFrame([
         (1, "Montacargas ACME modelo 2019 diesel", "Proveedor", "BETA SA"),
