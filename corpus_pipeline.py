@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partmart.llm import byte_pairs, decontamination, line_dedup, quality_classifier, simhash
 from partmart.llm.labelled import labelled_sample
 from partmart.llm.queries import SAMPLE_ROWS
-from partmart.session import work_dir
+from partmart.session import materialize, work_dir
 from partmart.sources.tables import read_table
 
 
@@ -28,16 +28,35 @@ def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
+def text_key() -> Column:
+    """Digest of a document's text, the same for equal texts; a null text counts as an empty one."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """The document with the smallest id of each group of near duplicates.
+
+    A document without an id stays only if its group has none with an id. Rows
+    that share an id are told apart by their texts; of rows with the same id and
+    the same text one stays.
+    """
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key().alias("text")))
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=4, max_bits=4)
+    rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(
+        F.first(F.col("doc_id") != F.col("component_id")).alias("later"), F.count("*").alias("copies"))
+    marked = materialize(rows.where("later OR copies > 1"))
+    left = keyed.join(marked.select("_key"), "_key", "left_anti")
+    copied = marked.where("NOT later").select("_key")
+    if not copied.isEmpty():
+        left = left.unionByName(keyed.join(copied, "_key", "left_semi").dropDuplicates(["_key"]))
+    return left.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that hold no passage of the benchmark; each row is judged by its text, whatever its id."""
+    keyed = docs.withColumn("_key", text_key())
+    leaks = decontamination.contaminated(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from partmart.llm import (byte_pairs, decontamination, line_dedup, quality_classifier, quality_rules, simhash,
                           substring_dedup, token_counts, toxicity)
 
@@ -153,6 +154,18 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     assert decontamination.contaminated(docs, items.where("item_id = 11")).count() == 0
 
 
+def test_pipeline_stages_handle_missing_and_repeated_ids(spark, tmp_path):
+    """The documents and the benchmark passage are made up for the test."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, b), (3, b), (3, b), (3, c), (2, c), (3, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, left.collect())) == Counter([(None, a), (3, b), (2, c), (3, d), (None, None)])
+    spark.createDataFrame([(1, b)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(row for row in rows if row[1] != b)
+
+
 @pytest.mark.parametrize("module, score", [(quality_classifier, quality_classifier.quality_score), (toxicity, toxicity.toxicity_score)])
 def test_classifiers_learn_held_out_texts(spark, docs, module, score):
     """The insult is made up for the test."""
