@@ -6,13 +6,14 @@ passages are returned as SHA-256 digests, so results stay small and comparable.
 
 from __future__ import annotations
 
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partmart.llm import (byte_pairs, decontamination, line_dedup, quality_classifier, quality_rules, simhash,
-                          substring_dedup, token_counts, toxicity, warc)
+from partmart.llm import (byte_pairs, decontamination, lexical_search, line_dedup, merkle, quality_classifier,
+                          quality_rules, sharding, simhash, substring_dedup, token_counts, toxicity, warc)
 from partmart.llm.labelled import labelled_sample, remainder
 from partmart.session import work_dir
 from partmart.sources.tables import read_table
@@ -99,3 +100,26 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality_classifier.fit(labelled_sample(docs, labels, "quality", SAMPLE_ROWS))
     return (docs.select("doc_id", (fold == 1).alias("held_out"), quality_classifier.quality_score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes; copies of a text share a shard."""
+    return sharding.packed(read_table(spark, root, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of all documents, checked on a copy in which a third of the texts lost their capitals."""
+    leaf = lambda text: merkle.row_hash("doc_id", "source", "lang", "n_chars", text)
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    rows = read_table(spark, root, "documents").select("doc_id", "lang", leaf("text").alias("leaf"), F.when(changed, leaf(small)).alias("changed"))
+    return merkle.manifest(rows, "lang", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", merkle.witness_hash("witness").alias("proof_sha256"),
+        merkle.folded(F.coalesce("changed", "leaf"), "witness").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
