@@ -168,12 +168,17 @@ class Postings:
         self.read = np.zeros(len(last), bool)
 
     def open(self, blocks: np.ndarray) -> None:
-        for b in blocks[~self.read[blocks]].tolist():
-            gaps, count = unpacked(np.frombuffer(self.data[b].as_buffer(), np.uint8)).reshape(-1, 2).T
-            here = slice(self.first[b], self.first[b + 1])
-            self.docs[here] = np.cumsum(gaps)
-            self.impacts[here] = impact(count, self.length[self.docs[here]])
-            self.read[b] = True
+        blocks = blocks[~self.read[blocks]]
+        if not len(blocks):
+            return
+        gaps, count = unpacked(np.frombuffer(b"".join([self.data[b].as_py() for b in blocks.tolist()]), np.uint8)).reshape(-1, 2).T
+        size = self.first[blocks + 1] - self.first[blocks]
+        begin = np.cumsum(size) - size
+        total = np.cumsum(gaps)
+        here = np.repeat(self.first[blocks] - begin, size) + np.arange(len(gaps))
+        self.docs[here] = docs = total - np.repeat(total[begin] - gaps[begin], size)
+        self.impacts[here] = impact(count, self.length[docs])
+        self.read[blocks] = True
 
     def between(self, low: int, high: int) -> slice:
         """Postings of the documents from ``low`` up to ``high``."""
