@@ -295,7 +295,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         weight = {t: math.floor(1000 * math.log((2 * number + 2) / (2 * n + 1))) for t, n in held.items()}
         block = spark.sparkContext.broadcast((names, [{t: n * weight[t] for t, n in q.items() if t in weight} for q in wanted]))
 
-        heaps = (lists.unionByName(index.where("term IS NULL")).groupBy("shard")
+        # dealt by number: a search takes long for few bytes, so small partitions must not be put together
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        heaps = (lists.unionByName(index.where("term IS NULL")).repartition(parts, "shard").groupBy("shard")
                  .applyInArrow(searcher(block, k), f"item_id {items}, doc_id {ids}, score bigint"))
         results.append(stored(top_k_per_group(heaps, ["item_id"], [F.desc("score"), F.asc_nulls_last("doc_id")], k), "lexical-results"))
     empty = spark.createDataFrame([], f"item_id {items}, doc_id {ids}, score bigint, rank int")

@@ -138,7 +138,8 @@ def manifest(rows: DataFrame, tree: str, order: Sequence[str], leaf: str = "leaf
     ``subroot``, ``root`` or ``witness`` are replaced; repeated rows are leaves each.
     """
     kept = [c for c in rows.columns if c not in ("subroot", "root", "witness")]
-    inner = rows.select(F.struct(F.col(tree).alias("value")).alias("tree"), F.struct(*order, F.col(leaf).alias("_leaf")).alias("_order"),
+    # written first, so that the leaves are hashed once although the sort reads its input twice
+    inner = stored(rows, "merkle-leaves").select(F.struct(F.col(tree).alias("value")).alias("tree"), F.struct(*order, F.col(leaf).alias("_leaf")).alias("_order"),
                         F.col(leaf).alias("node"), F.struct(*kept).alias("row"))
     low, above, roots = _grown(numbered(inner, "tree", ["_order"]).drop("_order"), fanout, levels)
     forest = roots.select(F.struct(F.lit(0).alias("all")).alias("tree"), F.col("tree").alias("member"), F.col("root").alias("node"))
