@@ -105,11 +105,11 @@ def origin_history_refresh(spark: SparkSession, root: str, out: str | None = Non
 
 def landed_cost(spark: SparkSession, root: str) -> DataFrame:
     """Landed unit cost and cost uplift of each import line from its cost concepts."""
-    t = Tables(spark, root)
-    return landed_cost_frame(t)
+    return landed_cost_frame(Tables(spark, root)).drop("goods_value")
 
 
 def landed_cost_frame(t: Tables) -> DataFrame:
+    """Landed cost of each import line with charges, and the value of the goods in it."""
     c = t.import_charges.groupBy("line_id").agg(
         *[F.coalesce(F.sum(F.when(F.col("concept") == k, F.col("amount"))), F.lit(0)).alias(f"c{k}") for k in range(1, 6)])
     df = c.join(t.import_lines.select("line_id", "quantity"), "line_id")
@@ -117,7 +117,7 @@ def landed_cost_frame(t: Tables) -> DataFrame:
     extra = sum(F.col(f"c{k}") for k in range(2, 6))
     return df.select("line_id", total.cast("decimal(18,6)").alias("total_cost"),
                      ratio(extra * 100, F.col("c1")).alias("uplift_pct"),
-                     ratio(total, F.col("quantity")).alias("unit_cost"))
+                     ratio(total, F.col("quantity")).alias("unit_cost"), F.col("c1").alias("goods_value"))
 
 
 def item_master(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
