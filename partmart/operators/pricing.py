@@ -132,7 +132,7 @@ def family_winner(members: DataFrame, consolidated: DataFrame,
 
 
 def blended_price(winners: DataFrame, shares: DataFrame) -> DataFrame:
-    """Share-weighted winner price; mean of its prices without shares; NULL without prices.
+    """Share-weighted winner price; mean of its prices without shares; NULL without prices or a winner.
 
     A missing price with a positive share counts 0. Rounded to 2 places half up.
     """
@@ -146,7 +146,7 @@ def blended_price(winners: DataFrame, shares: DataFrame) -> DataFrame:
                       lambda x: x.isNotNull())
     mean = F.when(F.size(prices) > 0,
                   F.aggregate(prices, F.lit(0.0), lambda a, x: a + x) / F.size(prices))
-    blended = F.when(share_sum > 0, weighted).otherwise(mean)
+    blended = F.when(F.col("winner_part").isNotNull(), F.when(share_sum > 0, weighted).otherwise(mean))
     matched = F.size(prices) > 0
     return df.withColumn("blended_price", round_half_up(blended, 2)).withColumn("matched", matched)
 

@@ -13,7 +13,7 @@ from ..operators import history as hs
 from ..operators import pricing as pr
 from ..operators.catalog import item_universe, pivot_attributes
 from ..params import AS_OF
-from ..sources.sinks import new_output_dir, run_folder, write_marts, write_report
+from ..sources.sinks import Build, new_output_dir, run_folder, write_report
 from ..sources.tables import Tables, company_items
 from .catalog import ITEM_UNIVERSE_SQL as _ITEM_UNIVERSE_SQL
 from .duckdb_sql import (attributes, consensus_rows, first_prices, history_price_rows, landed_rows,
@@ -95,9 +95,9 @@ def origin_history_refresh(spark: SparkSession, root: str, out: str | None = Non
     """
     folder = out or new_output_dir(spark, "origin-history-refresh")
     t = Tables(spark, root)
-    history = write_marts({"origin_history": hs.origin_history(t.import_lines)}, folder)["origin_history"]
-    board = write_marts({"origin_board": origin_history_frames(t, history=history)["origin_board"]},
-                        folder)["origin_board"]
+    with Build(spark, folder, AS_OF) as build:
+        history = build.write({"origin_history": hs.origin_history(t.import_lines)})["origin_history"]
+        board = build.write({"origin_board": origin_history_frames(t, history=history)["origin_board"]})["origin_board"]
     # one row per catalog item: written in parallel parts, not through one task
     write_report(board, run_folder(folder, "origin_board_report"), ORIGIN_BOARD_LABELS, single_file=False)
     return board

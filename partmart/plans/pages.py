@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import norm_key
 from ..operators import pages as pg
-from ..sources.sinks import new_output_dir, write_marts
+from ..sources.sinks import Build, new_output_dir
 from ..sources.tables import Tables
 from .duckdb_sql import norm, page_rows
 
@@ -54,9 +54,9 @@ def page_extraction(spark: SparkSession, root: str, out: str | None = None) -> D
     Writes the offers table and the list of failed pages; returns the offers.
     """
     folder = out or new_output_dir(spark, "page-extraction")
-    offers = write_marts({"offers": page_extraction_frame(Tables(spark, root))}, folder)["offers"]
-    write_marts({"failed_pages": offers.where(F.col("status") != "ok").select("page_id", "part_key", "order_type")},
-                folder)
+    with Build(spark, folder) as build:
+        offers = build.write({"offers": page_extraction_frame(Tables(spark, root))})["offers"]
+        build.write({"failed_pages": offers.where(F.col("status") != "ok").select("page_id", "part_key", "order_type")})
     return offers
 
 

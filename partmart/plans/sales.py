@@ -17,7 +17,7 @@ from ..operators.topk import top_k_per_group
 from ..functions.keys import norm_key
 from ..params import AS_OF
 from ..session import materialize
-from ..sources.sinks import new_output_dir, write_marts
+from ..sources.sinks import Build, new_output_dir
 from ..sources.tables import Tables
 from .duckdb_sql import attributes, current_prices, leakage_rows, norm, sales_rows
 from .pricing import PRICE_REFRESH_SQL as _PRICE_MART_SQL
@@ -46,16 +46,21 @@ def attach_supplier_price(spark: SparkSession, root: str) -> DataFrame:
         "line_id", "item_id", "winner_part", F.col("blended_price").alias("supplier_price"))
 
 
-def sales_refresh_frame(t: Tables, start: dt.date = dt.date(2024, 1, 1), end: dt.date = AS_OF) -> DataFrame:
+def sales_refresh_frame(t: Tables, start: dt.date = dt.date(2024, 1, 1), end: dt.date = AS_OF,
+                        prices: DataFrame | None = None) -> DataFrame:
     """The sales mart: posted lines in [start, end) with measures, leakage and supplier price.
 
+    ``prices`` is a list-price mart that is already there; without one it is built.
+
     All item data is put into one written table first. The lines are joined once,
     so that adaptive execution can split an item with very many lines.
     """
     inv = t.invoice_lines.where((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
-    prices = price_refresh_frames(t)["list_prices"].select("item_id", F.col("blended_price").alias("supplier_price"))
+    if prices is None:
+        prices = price_refresh_frames(t, end)["list_prices"]
+    prices = prices.select("item_id", F.col("blended_price").alias("supplier_price"))
     keys = t.part_master.select("item_id", norm_key("part").alias("part_key"))
-    items = materialize(keys.join(prices, "item_id", "left").join(sa.expected_prices(t.price_history), "item_id", "full"))
+    items = materialize(keys.join(prices, "item_id", "left").join(sa.expected_prices(t.price_history, end), "item_id", "full"))
     df = sa.price_leakage(sa.sales_lines(inv).join(items, "item_id", "left"))
     return df.select("line_id", "item_id", "part_key", "invoice_date", "document", "signed_qty", "net_sale",
                      "profit", "margin", "list_price", "expected_sale", "shortfall", "supplier_price",
@@ -66,19 +71,21 @@ SALES_MART_COLUMNS = ["line_id", "item_id", "part_key", "invoice_date", "documen
                       "profit", "margin", "list_price", "expected_sale", "shortfall", "supplier_price"]
 
 
-def sales_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def sales_refresh(spark: SparkSession, root: str, out: str | None = None, prices: DataFrame | None = None) -> DataFrame:
     """Sales mart rebuild: posted lines since 1 January two years back, up to this month.
 
     The mart replaces the previous one and is partitioned by invoice year, so
     date filters prune whole years. A one-row coverage table reports the share
-    of lines that found a blended supplier price.
+    of lines that found a blended supplier price. ``prices`` is a list-price mart
+    that is already there, such as last night's; without one it is built.
     """
     folder = out or new_output_dir(spark, "sales-refresh")
-    mart = sales_refresh_frame(Tables(spark, root)).withColumn("year", F.year("invoice_date"))
-    written = write_marts({"sales": mart}, folder, {"sales": ["year"]}, {"sales": ["item_id", "invoice_date"]})["sales"]
-    coverage = written.agg(F.count("*").alias("lines"), F.count("supplier_price").alias("with_supplier_price"))
-    coverage = coverage.withColumn("pct", F.round(ratio(F.col("with_supplier_price") * 100, F.col("lines")), 2))
-    write_marts({"supplier_price_coverage": coverage}, folder)
+    mart = sales_refresh_frame(Tables(spark, root), prices=prices).withColumn("year", F.year("invoice_date"))
+    with Build(spark, folder, AS_OF) as build:
+        written = build.write({"sales": mart}, {"sales": ["year"]}, {"sales": ["item_id", "invoice_date"]})["sales"]
+        coverage = written.agg(F.count("*").alias("lines"), F.count("supplier_price").alias("with_supplier_price"))
+        build.write({"supplier_price_coverage": coverage.withColumn(
+            "pct", F.round(ratio(F.col("with_supplier_price") * 100, F.col("lines")), 2))})
     return written.select(*SALES_MART_COLUMNS)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,50 +27,83 @@ def run_folder(root: str, name: str) -> str:
     return os.path.join(root, name, uuid.uuid4().hex)
 
 
-def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None,
-                sort_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
-    """Write the rebuilt marts under ``root``; other marts are left alone.
-
-    Every build of a mart has a Parquet folder of its own and nothing is deleted.
-    Once all are written, the table ``builds`` under ``root`` names them as the
-    newest, which is what ``read_mart`` opens: readers never see half a build.
-    The frames must not depend on each other: they are written as
-    concurrent Spark jobs. ``sort_by`` sorts a mart's rows by key within each
-    file (no shuffle), so Parquet row-group statistics let lookups by that key
-    skip most of a file. Returns each written mart read back, so later steps
-    start from the files instead of recomputing the plan.
+class Build:
+    """A rebuild of some marts under ``root``, published as a whole or not at all.
+
+    Used as a context: ``write`` puts each mart into a Parquet folder of its own,
+    and the end of the block adds one row that names them all to the table
+    ``builds`` under ``root``. Readers take a mart from the newest row that names
+    it. A build that fails or stops adds no row, so they go on with what was there,
+    and marts that a build leaves out stay as they are. Nothing is deleted.
     """
-    spark = next(iter(frames.values())).sparkSession
-    build = uuid.uuid4().hex
-
-    def write(name: str, df: DataFrame) -> None:
-        keys = (sort_by or {}).get(name)
-        if keys:
-            df = df.sortWithinPartitions(*keys)
-        writer = df.write.mode("errorifexists")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(os.path.join(root, name, build))
-
-    if len(frames) == 1:
-        write(*next(iter(frames.items())))
-    else:
+
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None):
+        self.spark, self.root, self.as_of = spark, root, as_of
+        self.name = uuid.uuid4().hex
+        self.folders: dict[str, str] = {}
+
+    def __enter__(self) -> Build:
+        return self
+
+    def __exit__(self, kind, error, trace) -> None:
+        if kind is None and self.folders:
+            row = self.spark.createDataFrame([(self.name, self.as_of, self.folders)], "build string, as_of date, marts map<string, string>")
+            (row.coalesce(1).withColumn("built_at", F.current_timestamp())
+             .write.mode("append").parquet(os.path.join(self.root, "builds")))
+
+    def write(self, frames: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+              sort_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+        """Write marts and return each read back, so that later steps start from the files.
+
+        The frames must not depend on each other: they are written as concurrent
+        Spark jobs. ``sort_by`` sorts a mart's rows by key within each file (no
+        shuffle), so Parquet row-group statistics let lookups by that key skip
+        most of a file.
+        """
+        def write(name: str, df: DataFrame) -> str:
+            keys = (sort_by or {}).get(name)
+            if keys:
+                df = df.sortWithinPartitions(*keys)
+            writer = df.write.mode("errorifexists")
+            cols = (partition_by or {}).get(name)
+            if cols:
+                writer = writer.partitionBy(*cols)
+            writer.parquet(os.path.join(self.root, name, self.name))
+            return os.path.join(name, self.name)
+
         with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-            for job in [pool.submit(write, name, df) for name, df in frames.items()]:
-                job.result()
-    built = spark.createDataFrame([(name, f"{name}/{build}") for name in frames], "mart string, folder string")
-    built.coalesce(1).withColumn("built_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(root, "builds"))
-    return {name: spark.read.parquet(os.path.join(root, name, build)) for name in frames}
+            jobs = {name: pool.submit(write, name, df) for name, df in frames.items()}
+            self.folders |= {name: job.result() for name, job in jobs.items()}
+        return {name: self.spark.read.parquet(os.path.join(self.root, self.folders[name])) for name in frames}
+
+
+def write_marts(frames: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None,
+                sort_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Write and publish marts that need only one step; see ``Build``."""
+    with Build(next(iter(frames.values())).sparkSession, root) as build:
+        return build.write(frames, partition_by, sort_by)
+
+
+def current_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The newest build of each mart: ``mart``, ``folder``, ``as_of`` and ``built_at``."""
+    builds = spark.read.schema("build string, as_of date, marts map<string, string>, built_at timestamp").parquet(os.path.join(root, "builds"))
+    named = builds.select("build", "as_of", "built_at", F.explode("marts").alias("mart", "folder"))
+    newest = named.groupBy("mart").agg(F.max_by(F.struct("folder", "as_of", "built_at"), F.struct("built_at", "build")).alias("b"))
+    return newest.select("mart", "b.*")
+
+
+def read_marts(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The newest builds of some marts, as of one moment: no build published meanwhile mixes with them."""
+    folders = {r.mart: r.folder for r in current_marts(spark, root).collect()}
+    for name in names:
+        if name not in folders:
+            raise ValueError(f"no build of mart {name} under {root}")
+    return {name: spark.read.parquet(os.path.join(root, folders[name])) for name in names}
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest complete build of a mart under ``root``."""
-    builds = spark.read.parquet(os.path.join(root, "builds")).where(F.col("mart") == name)
-    folder = builds.agg(F.max_by("folder", "built_at")).first()[0]
-    if folder is None:
-        raise ValueError(f"no build of mart {name} under {root}")
-    return spark.read.parquet(os.path.join(root, folder))
+    """The newest build of a mart under ``root``."""
+    return read_marts(spark, root, [name])[name]
 
 
 def write_report(df: DataFrame, path: str, labels: dict[str, str] | None = None, sep: str = ";",
@@ -105,12 +140,8 @@ def write_batches(df: DataFrame, path: str, batch_col: str, line_col: str, order
 
 def query_marts(spark: SparkSession, root: str, marts: list[str], sql: str, limit: int | None = None) -> DataFrame:
     """Ad-hoc SQL over the newest builds of some marts, capped at ``limit`` rows if one is given."""
-    for name in marts:
-        read_mart(spark, root, name).createOrReplaceTempView(name)
+    for name, mart in read_marts(spark, root, marts).items():
+        mart.createOrReplaceTempView(name)
     result = spark.sql(sql)
     return result.limit(limit) if limit is not None else result
 
-
-def failed_rows_count(df: DataFrame, flag: str) -> int:
-    """Number of rows whose boolean ``flag`` is false (used to report failures of a run)."""
-    return df.agg(F.count_if(~F.col(flag))).first()[0]
