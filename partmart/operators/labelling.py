@@ -55,8 +55,41 @@ def _enum(c, allowed) -> F.Column:
     return F.when(v.isin(list(allowed)), v).otherwise(F.lit(NA))
 
 
+def is_json_object(text) -> F.Column:
+    """Whether a text is exactly one JSON object, apart from white space around it.
+
+    The parser stops after the first whole value. Text behind the object cannot
+    continue both a list and an outer object, so it breaks one of the two.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    item, field = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"_":'), text, F.lit("}"))
+    return F.coalesce(text.rlike("^\\s*\\{") & F.try_parse_json(item).isNotNull() & F.try_parse_json(field).isNotNull(), F.lit(False))
+
+
+CAUSES = ("bad_json", "foreign_id", "error_status")
+
+
+def quarantined_lines(lines: DataFrame, declarations: DataFrame, line_col: str = "line") -> DataFrame:
+    """Reply lines that a run cannot use, with their first ``cause`` and the ``row_id`` they name.
+
+    ``bad_json``: not exactly one JSON object. ``foreign_id``: the id is not
+    'row-' and the number of a declaration, without leading zeros.
+    ``error_status``: an error is given, or the status is not 200. Missing and
+    blank lines are no replies; the labels inside a reply are not judged.
+    """
+    p = F.from_json(F.col(line_col), REPLY_SCHEMA)
+    named = (lines.where(F.col(line_col).rlike("\\S"))
+             .withColumns({"_whole": is_json_object(line_col), "_p": p})
+             .withColumn("row_id", F.regexp_extract("_p.custom_id", "^row-(0|[1-9][0-9]*)$", 1).try_cast("bigint")))
+    known = declarations.select("row_id").distinct().withColumn("_known", F.lit(True))
+    cause = (F.when(~F.col("_whole"), "bad_json").when(F.col("_known").isNull(), "foreign_id")
+             .when(F.col("_p.error").isNotNull() | ~F.coalesce(F.col("_p.response.status_code") == 200, F.lit(False)), "error_status"))
+    return (named.join(known, "row_id", "left").withColumn("cause", cause).where("cause IS NOT NULL")
+            .select(*lines.columns, "row_id", "cause"))
+
+
 def parse_replies(lines: DataFrame, line_col: str = "reply", row_col: str | None = "row_id") -> DataFrame:
-    """Parse raw reply lines; keep the ones whose id is 'row-<digits>' (and equals their row when given).
+    """Parse raw reply lines; keep whole JSON objects whose id is 'row-<digits>' (and equals their row when given).
 
     Returns row_id, class, brand, condition, status_code, valid and a ``kept`` flag;
     ``kept`` false marks malformed lines and foreign ids, to be counted or quarantined.
@@ -65,14 +98,13 @@ def parse_replies(lines: DataFrame, line_col: str = "reply", row_col: str | None
     df = lines.withColumn("_p", p)
     cid = F.col("_p.custom_id")
     rid = F.regexp_extract(cid, "^row-([0-9]+)$", 1).try_cast("bigint")
-    kept = F.coalesce(cid == F.concat(F.lit("row-"), F.col(row_col) if row_col else rid), F.lit(False))
+    kept = is_json_object(line_col) & F.coalesce(cid == F.concat(F.lit("row-"), F.col(row_col) if row_col else rid), F.lit(False))
     status = F.col("_p.response.status_code")
     content = F.try_element_at(F.col("_p.response.body.choices"), F.lit(1))["message"]["content"]
     stripped = F.regexp_replace(F.trim(content), "^```[A-Za-z]*\\s*|\\s*```$", "")
     parsed = F.from_json(stripped, CONTENT_SCHEMA)
     good = F.col("_p.error").isNull() & (status == 200)
-    parsable = F.try_parse_json(stripped).isNotNull() & stripped.rlike(r"(?s)^\{.*\}$")
-    ok = F.coalesce(good & parsable, F.lit(False))
+    ok = F.coalesce(good & is_json_object(stripped), F.lit(False))
     brand = F.upper(F.trim(parsed["brand"]))
     return df.select(
         *[c for c in lines.columns if c != line_col], rid.alias("reply_row_id"),

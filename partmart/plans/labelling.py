@@ -6,7 +6,7 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -38,9 +38,38 @@ def load_replies(spark: SparkSession, root: str) -> DataFrame:
     return parsed.where("kept").select("row_id", "class", "brand", "condition", "status_code")
 
 
-def dropped_reply_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Count of reply lines dropped as malformed or carrying a foreign id."""
-    return replies(Tables(spark, root)).agg(F.count_if(~F.col("kept")).alias("dropped"))
+def dropped_reply_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Number of stored reply lines that a labelling run quarantines, per cause.
+
+    The lines themselves are written to ``out`` with their row id and cause.
+    """
+    t = Tables(spark, root)
+    folder = out or new_output_dir(spark, "quarantined-replies")
+    bad = lb.quarantined_lines(t.reply_lines, t.customs_declarations)
+    bad.write.mode("errorifexists").parquet(folder)
+    counts = spark.read.schema(bad.schema).parquet(folder).groupBy("cause").agg(F.count("*").alias("lines"))
+    causes = spark.createDataFrame([(cause,) for cause in lb.CAUSES], "cause string")
+    return causes.join(counts, "cause", "left").select("cause", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
+
+
+def labelled_declarations(t: Tables) -> DataFrame:
+    """Every declaration with the label of its valid stored reply, NA and unlabelled without one."""
+    valid = replies(t).where(F.col("kept") & F.col("valid")).select("row_id", *LABEL_COLUMNS, F.lit(0).alias("saved_round"))
+    return lb.saved_labels(t.customs_declarations, valid)
+
+
+def brand_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Market share of each equipment brand within its class, with its used share and number of importers."""
+    t = Tables(spark, root)
+    names = t.customs_declarations.select("row_id", F.upper(F.trim("importer")).alias("importer"))
+    rows = labelled_declarations(t).where("labelled").join(names, "row_id")
+    used, new = F.count_if(F.col("condition") == "USADO"), F.count_if(F.col("condition") == "NUEVO")
+    brands = rows.groupBy("class", "brand").agg(
+        F.count("*").alias("declarations"), F.when(used + new > 0, used * 100.0 / (used + new)).alias("used_pct"),
+        F.count_distinct("importer").alias("importers"))
+    of_class = Window.partitionBy("class")
+    return brands.select("class", "brand", "declarations", (F.col("declarations") * 100.0 / F.sum("declarations").over(of_class)).alias("share_pct"),
+                         "used_pct", "importers", F.row_number().over(of_class.orderBy(F.desc("declarations"), "brand")).alias("position"))
 
 
 def pending_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -159,3 +188,20 @@ DECLARATION_LABELLING_SQL = f"""WITH {reply_rows()}
 SELECT d.row_id, coalesce(rp.class, 'NA') AS class, coalesce(rp.brand, 'NA') AS brand,
        coalesce(rp.condition, 'NA') AS condition, rp.row_id IS NOT NULL AS labelled
 FROM customs_declarations d LEFT JOIN (SELECT * FROM rp WHERE ok) rp USING (row_id)"""
+
+
+DROPPED_REPLY_LINES_SQL = """WITH l AS (SELECT line, json_valid(line) AND left(regexp_replace(line, '^\\s+', ''), 1) = '{' AS whole
+                    FROM reply_lines WHERE regexp_matches(line, '\\S')),
+p AS (SELECT whole, CASE WHEN whole THEN line END AS j FROM l),
+c AS (SELECT CASE WHEN NOT whole THEN 'bad_json'
+                  WHEN coalesce(j->>'$.custom_id' NOT IN (SELECT 'row-' || row_id FROM customs_declarations), true) THEN 'foreign_id'
+                  WHEN (j->>'$.error') IS NOT NULL OR coalesce(j->>'$.response.status_code' <> '200', true) THEN 'error_status' END AS cause FROM p)
+SELECT k.cause, count(c.cause) AS lines FROM (VALUES ('bad_json'), ('foreign_id'), ('error_status')) k(cause) LEFT JOIN c USING (cause) GROUP BY k.cause"""
+
+BRAND_MARKET_SHARE_SQL = f"""WITH {reply_rows()},
+g AS (SELECT class, brand, count(*) AS declarations, count(*) FILTER (WHERE condition = 'USADO') AS used,
+             count(*) FILTER (WHERE condition <> 'NA') AS known, count(DISTINCT upper(trim(importer))) AS importers
+      FROM (SELECT * FROM rp WHERE ok) JOIN customs_declarations USING (row_id) GROUP BY class, brand)
+SELECT class, brand, declarations, 100 * declarations / sum(declarations) OVER (PARTITION BY class) AS share_pct,
+       CASE WHEN known > 0 THEN 100 * used / known END AS used_pct, importers,
+       row_number() OVER (PARTITION BY class ORDER BY declarations DESC, brand)::INT AS position FROM g"""

@@ -37,6 +37,8 @@ SCHEMAS = {
     "customs_declarations": "row_id BIGINT, description STRING, supplier STRING, importer STRING, reply STRING",
     "product_pages": "page_id BIGINT, part STRING, order_type STRING, locale STRING, fetched_at TIMESTAMP_NTZ, "
                      "html STRING",
+    "market_series": "quote_id BIGINT, region STRING, commodity STRING, quoted_on DATE, price DECIMAL(18,6), fx DECIMAL(18,6)",
+    "reply_lines": "line_no BIGINT, batch STRING, line STRING",
 }
 
 

@@ -8,14 +8,14 @@ import math
 
 import duckdb
 
-from partmart.sources.tables import DOMAIN_TABLES, table_path
+from partmart.sources.tables import SCHEMAS, table_path
 
 
 def duck_query(root: str, sql: str):
     """Run ``sql`` in DuckDB with every input table registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in DOMAIN_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
