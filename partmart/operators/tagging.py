@@ -46,12 +46,14 @@ def first_terms(declarations: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     terms = (dictionary.select("kind", F.upper(F.trim("term")).alias("term"), "value")
              .where(F.col("term").isNotNull() & (F.col("term") != "")).distinct())
-    longest = terms.agg(F.max(F.size(F.split("term", " ")))).first()[0] or 1
+    terms = terms.withColumn("words", F.split("term", " ")).withColumn("word", F.get("words", F.lit(0)))
     sources = F.array(*[F.struct(F.lit(i).alias("src"), _tokens(F.col(c)).alias("toks"))
                         for i, c in enumerate(("description", "supplier", "importer"))])
-    runs = (declarations.select("row_id", F.explode(sources).alias("s"))
-            .select("row_id", "s.src", F.explode(_ngrams(F.col("s.toks"), longest)).alias("g")).select("row_id", "src", "g.*"))
-    hits = runs.join(terms, "term").where((F.col("kind") == "brand") | (F.col("src") == 0))
+    texts = declarations.select("row_id", F.explode(sources).alias("s")).select("row_id", "s.*")
+    # a term is looked up by its first word; only where that stands are its other words compared
+    begun = texts.select("row_id", "src", F.posexplode("toks").alias("pos", "word")).join(terms, "word")
+    hits = (begun.where((F.col("kind") == "brand") | (F.col("src") == 0)).join(texts, ["row_id", "src"])
+            .where(F.slice("toks", F.col("pos") + 1, F.size("words")) == F.col("words")))
 
     def first(kind: str):
         # of terms that begin at the same word the longest counts
@@ -77,12 +79,3 @@ def tag_descriptions(declarations: DataFrame, dictionary: DataFrame, as_of: dt.d
         "row_id", F.coalesce("class", F.lit("NA")).alias("class"), F.coalesce("brand", F.lit("NA")).alias("brand"),
         F.when(used, "USADO").otherwise("NUEVO").alias("condition"))
 
-
-def _ngrams(toks: F.Column, longest: int) -> F.Column:
-    """(pos, term) of every run of up to ``longest`` words of a token array."""
-    idx = F.when(F.size(toks) > 0, F.sequence(F.lit(0), F.size(toks) - 1)).otherwise(F.array().cast("array<int>"))
-
-    def run_of(n):
-        return lambda i: F.struct(i.alias("pos"), F.array_join(F.slice(toks, i + 1, n), " ").alias("term"))
-
-    return F.flatten(F.array(*[F.transform(idx, run_of(n)) for n in range(1, longest + 1)]))

@@ -39,21 +39,21 @@ def profile_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_profile(name: str, df: DataFrame, exclude=()) -> DataFrame:
-    """Per string column: non-null count, count that parses as a plain decimal, and the numeric decision.
+    """Per string column: non-null and non-blank count, count that parses as a plain decimal, and the numeric decision.
 
     A column is numeric when over 90% of its non-null, non-blank trimmed values parse.
     """
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in exclude]
     if not cols:
         return df.sparkSession.createDataFrame([], "table_name string, column_name string, non_null bigint, "
-                                                   "parsed bigint, numeric boolean")
+                                                   "filled bigint, parsed bigint, numeric boolean")
     aggs = []
     for c in cols:
         v = F.trim(F.col(c))
         aggs += [F.count(F.col(c)).alias(f"nn_{c}"), F.count_if(v != "").alias(f"nb_{c}"),
                  F.count_if(v.rlike(PLAIN_DECIMAL)).alias(f"ok_{c}")]
     wide = df.agg(*aggs)
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"nn_{c}").alias("non_null"), F.col(f"ok_{c}").alias("parsed"),
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"nn_{c}").alias("non_null"), F.col(f"nb_{c}").alias("filled"), F.col(f"ok_{c}").alias("parsed"),
                       ((F.col(f"nb_{c}") > 0) & (F.col(f"ok_{c}") > F.col(f"nb_{c}") * 0.9)).alias("numeric"))
              for c in cols]
     return wide.select(F.lit(name).alias("table_name"), F.explode(F.array(*cells)).alias("c")).select("table_name", "c.*")
@@ -73,7 +73,30 @@ def infer_numeric_columns(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     exclude = ("part", "origin", "order_type", "locale", "html")
     return numeric_profile("supplier_lists", t.supplier_lists, exclude).unionByName(
-        numeric_profile("product_pages", t.product_pages, exclude))
+        numeric_profile("product_pages", t.product_pages, exclude)).drop("filled")
+
+
+def load_typed(upload: DataFrame, folder: str, codes=("part",)) -> DataFrame:
+    """Write a table uploaded as text to ``folder`` with its numeric columns as doubles, and report what that lost.
+
+    A first pass decides the types by ``numeric_profile``; the columns named in
+    ``codes`` stay text whatever they hold, since codes keep their leading zeros.
+    One row per column: ``numeric``, ``filled`` (values that are neither NULL nor
+    blank), ``lost`` (those that are no plain decimal, now NULL) and ``total``, the
+    sum of the loaded numbers. The last two come from the written table.
+    """
+    spark = upload.sparkSession
+    found = {r.column_name: r for r in numeric_profile("upload", upload).collect()}
+    numeric = [c for c in upload.columns if c in found and found[c].numeric and c not in codes]
+    typed = cast_numeric_columns(upload, numeric)
+    typed.write.mode("errorifexists").parquet(folder)
+    loaded = spark.read.schema(typed.schema).parquet(folder)
+    sums = loaded.agg(F.count("*").alias("rows"), *[F.struct(F.count(c).alias("kept"), F.sum(c).alias("total")).alias(c) for c in numeric])
+    none = F.lit(None).cast("double")
+    rows = [F.struct(F.lit(c).alias("column_name"), F.lit(c in numeric).alias("numeric"), F.lit(r.filled).cast("bigint").alias("filled"),
+                     (F.lit(r.filled) - F.col(f"{c}.kept") if c in numeric else F.lit(0)).cast("bigint").alias("lost"),
+                     (F.col(f"{c}.total") if c in numeric else none).alias("total")) for c, r in found.items()]
+    return sums.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
 
 
 def bridge_frame(t: Tables) -> DataFrame:

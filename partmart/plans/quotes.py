@@ -186,7 +186,9 @@ def purchase_mix_report(spark: SparkSession, root: str, years=(2026, 2025, 2024,
     grid = res.select("request_key", F.explode(F.array(*[F.lit(o) for o in ("BR", "USA", "EUR")])).alias("origin")) \
               .withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
     df = grid.join(agg, ["request_key", "origin", "year"], "left")
-    df = df.withColumn("units", F.coalesce("units", F.lit(0)).cast("decimal(18,4)")) \
+    # an import counts as a purchase whatever its quantity
+    df = df.withColumn("_bought", F.col("units").isNotNull()) \
+           .withColumn("units", F.coalesce("units", F.lit(0)).cast("decimal(18,4)")) \
            .withColumn("usd", F.coalesce("usd", F.lit(0)).cast("decimal(18,6)"))
     w = Window.partitionBy("request_key", "year")
     wk = Window.partitionBy("request_key")
@@ -197,7 +199,7 @@ def purchase_mix_report(spark: SparkSession, root: str, years=(2026, 2025, 2024,
 
     return df.select("request_key", "origin", F.col("year").cast("int").alias("year"), "units", "usd",
                      share("units").alias("unit_pct"), share("usd").alias("usd_pct"),
-                     (F.sum("units").over(wk) > 0).alias("has_purchases"))
+                     F.bool_or("_bought").over(wk).alias("has_purchases"))
 
 
 RESOLVE_KEYS_SQL = f"""WITH {first_prices()}, {alternate_pairs()}, {resolution_rows()}
@@ -261,14 +263,14 @@ agg AS (SELECT request_key, o, yr, sum(quantity) AS units, sum(usd) AS usd FROM
 g AS (SELECT request_key, o, yr FROM fnd CROSS JOIN (VALUES ('BR'), ('USA'), ('EUR')) a(o)
       CROSS JOIN (VALUES (2026), (2025), (2024), (2023)) b(yr)),
 j AS (SELECT g.request_key, g.o AS origin, g.yr::INT AS year, coalesce(agg.units, 0)::DECIMAL(18,4) AS units,
-             coalesce(agg.usd, 0)::DECIMAL(18,6) AS usd
+             coalesce(agg.usd, 0)::DECIMAL(18,6) AS usd, agg.units IS NOT NULL AS bought
       FROM g LEFT JOIN agg ON agg.request_key = g.request_key AND agg.o = g.o AND agg.yr = g.yr)
-SELECT *,
+SELECT request_key, origin, year, units, usd,
        CASE WHEN sum(units) OVER (PARTITION BY request_key, year) <> 0
             THEN round(units::DOUBLE * 100 / (sum(units) OVER (PARTITION BY request_key, year))::DOUBLE, 2) ELSE 0 END
          AS unit_pct,
        CASE WHEN sum(usd) OVER (PARTITION BY request_key, year) <> 0
             THEN round(usd::DOUBLE * 100 / (sum(usd) OVER (PARTITION BY request_key, year))::DOUBLE, 2) ELSE 0 END
          AS usd_pct,
-       sum(units) OVER (PARTITION BY request_key) > 0 AS has_purchases
+       bool_or(bought) OVER (PARTITION BY request_key) AS has_purchases
 FROM j"""
