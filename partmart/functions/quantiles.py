@@ -21,17 +21,19 @@ from ..session import materialize
 
 
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-              names: Sequence[str] | None = None) -> DataFrame:
+              names: Sequence[str] | None = None, count: str | None = None) -> DataFrame:
     """One row per group with ``n`` and one column per probability (exact, interpolated).
 
+    A row stands for as many equal values as its column ``count`` says, by default for one.
     Groups without a non-NULL value are absent; NULL group values form their own group.
     """
     groups = list(groups)
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
     key = F.to_json(F.struct(*groups)) if groups else F.lit("")
     label = F.struct(*groups) if groups else F.struct(F.lit(1).alias("_none"))
-    counted = (df.select(key.alias("_gk"), label.alias("_grp"), F.col(value).cast("double").alias("_v"))
-               .where(F.col("_v").isNotNull()).groupBy("_gk", "_v").agg(F.count("*").alias("_c"), F.first("_grp").alias("_grp")))
+    counted = (df.select(key.alias("_gk"), label.alias("_grp"), F.col(value).cast("double").alias("_v"),
+                         (F.col(count) if count else F.lit(1)).cast("bigint").alias("_c"))
+               .where(F.col("_v").isNotNull()).groupBy("_gk", "_v").agg(F.sum("_c").alias("_c"), F.first("_grp").alias("_grp")))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # read twice (partition sizes, then single values), and both reads must see the same range bounds
     dealt = materialize(counted.repartitionByRange(parts, "_gk", "_v").withColumn("_pid", F.spark_partition_id()))

@@ -182,11 +182,22 @@ def cost_severity(gaps: DataFrame, th: SeverityThresholds = SeverityThresholds()
              .drop("_q1", "_q2", "_q3")
 
 
-def approx_cost_severity(gaps: DataFrame, th: SeverityThresholds = SeverityThresholds(),
-                         accuracy: int = 10000) -> DataFrame:
-    """As ``cost_severity`` with approximate quartiles (rank error about 1/accuracy of n)."""
-    q = gaps.agg(F.percentile_approx(F.col("gap").cast("double"), [0.25, 0.5, 0.75], accuracy).alias("_q"))
-    q = q.select(*[F.coalesce(F.col("_q")[i], F.lit(0.0)).alias(n) for i, n in enumerate(["_q1", "_q2", "_q3"])])
+def gap_sketches(gaps: DataFrame, parts: int = 64, size: int = 1000) -> DataFrame:
+    """One KLL sketch of the cost gaps per ``part`` of the items, to be merged into the quartiles of any choice of parts.
+
+    With ``size`` 1000 a quantile's rank is off by less than half a percent of all gaps.
+    """
+    known = gaps.where(F.col("gap").isNotNull())
+    return known.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(parts)).cast("int").alias("part")).agg(
+        F.kll_sketch_agg_double(F.col("gap").cast("double"), F.lit(size)).alias("sketch"), F.count("*").alias("n"))
+
+
+def approx_cost_severity(gaps: DataFrame, sketches: DataFrame, th: SeverityThresholds = SeverityThresholds()) -> DataFrame:
+    """As ``cost_severity`` with the quartiles of the merged ``gap_sketches``: the gaps are neither sorted nor read for them."""
+    whole = sketches.agg(F.kll_merge_agg_double("sketch").alias("_all"), F.count("*").alias("_parts"))
+    known = F.when(F.col("_parts") > 0, F.col("_all"))
+    q = whole.select(*[F.coalesce(F.kll_sketch_get_quantile_double(known, F.lit(rank)), F.lit(0.0)).alias(name)
+                       for name, rank in (("_q1", 0.25), ("_q2", 0.5), ("_q3", 0.75))])
     df = _one_row_join(gaps, q)
     sev = _severity(F.col("gap").cast("double"), F.col("rel_gap").cast("double"),
                     F.col("_q1"), F.col("_q2"), F.col("_q3"), th)

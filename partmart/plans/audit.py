@@ -15,7 +15,7 @@ from ..functions.quantiles import quantiles
 from ..operators import audit as au
 from ..operators.origins import factor_of, origin_of_country
 from ..params import AS_OF, AUDIT_FACTORS, PIPELINE_FACTORS, AlertParams
-from ..sources.sinks import new_output_dir, run_folder, write_marts, write_report
+from ..sources.sinks import Build, new_output_dir, read_marts, run_folder, write_report
 from ..session import materialize
 from ..sources.tables import Tables
 from .duckdb_sql import audit_chain, current_prices, factor, region, stock_margin_rows, stock_rows
@@ -78,9 +78,19 @@ def cost_severity(spark: SparkSession, root: str) -> DataFrame:
     return audit_severity(Tables(spark, root)).select("item_id", "severity", "severity_rank")
 
 
-def approx_cost_severity(spark: SparkSession, root: str) -> DataFrame:
-    """Cost severity from approximate batch quartiles, for very large batches."""
-    return au.approx_cost_severity(materialize(audit_gaps(Tables(spark, root)))).select("item_id", "severity")
+def approx_cost_severity(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Cost severity from approximate batch quartiles, for very large batches.
+
+    ``store`` is a folder that ``stock_audit_refresh`` has written: its audit mart
+    and the sketches kept beside it are used instead of building both.
+    """
+    if store:
+        marts = read_marts(spark, store, ["audit", "gap_sketches"])
+        gaps, sketches = marts["audit"], marts["gap_sketches"]
+    else:
+        gaps = materialize(audit_gaps(Tables(spark, root)))
+        sketches = au.gap_sketches(gaps)
+    return au.approx_cost_severity(gaps, sketches).select("item_id", "severity")
 
 
 def alert_score(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +108,10 @@ def _segments(scored: DataFrame, stock: DataFrame) -> DataFrame:
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Audit headline figures overall ('ALL') and per site."""
     t = Tables(spark, root)
-    seg = _segments(au.alert_score(audit_severity(t)), t.warehouse_stock)
+    # scored once; the figures and the medians read the written rows
+    scored = materialize(au.alert_score(audit_severity(t)).select(
+        "item_id", "severity", "gap", "score", "significant", "mid_cost", "high_cost", "total_stock"))
+    seg = _segments(scored, t.warehouse_stock)
     sev_counts = [F.count_if(F.col("severity") == s).alias(s.replace("-", "_").replace(" ", "_")) for s in SEVERITIES]
     agg = seg.groupBy("segment").agg(
         F.count("*").alias("items"), *sev_counts,
@@ -169,11 +182,12 @@ def stock_audit_frames(t: Tables, as_of: dt.date = AS_OF) -> dict[str, DataFrame
 def stock_audit_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cost audit mart rebuild: per stocked item, tiers, last landed price, gap and severity.
 
-    Writes the audit mart and the stock margin mart; returns the audit mart.
+    Writes the audit mart with sketches of its gaps, and the stock margin mart; returns the audit mart.
     """
-    written = write_marts(stock_audit_frames(Tables(spark, root)), out or new_output_dir(spark, "stock-audit"),
-                          sort_by={"audit": ["item_id"], "stock_margins": ["item_id"]})
-    return written["audit"]
+    with Build(spark, out or new_output_dir(spark, "stock-audit"), AS_OF) as build:
+        audit = build.write(stock_audit_frames(Tables(spark, root)), sort_by={"audit": ["item_id"], "stock_margins": ["item_id"]})["audit"]
+        build.write({"gap_sketches": au.gap_sketches(audit)})
+    return audit
 
 
 # Business labels of the exported audit report.

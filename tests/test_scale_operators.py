@@ -8,8 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from partmart.functions.quantiles import quantiles
+from partmart.operators.audit import approx_cost_severity, gap_sketches
 from partmart.operators.ordering import dense_positions, running_sum
 from partmart.operators.topk import top_k_per_group
+from partmart.plans.audit import approx_cost_severity as severity_job
+from partmart.plans.audit import cost_severity, stock_audit_refresh
 
 
 def _values(spark, n=3000, seed=7):
@@ -53,3 +56,31 @@ def test_top_k_per_group_with_a_hot_group(spark):
     got = {(r.g, r.rank): r.id for r in top_k_per_group(df, ["g"], [F.desc_nulls_last("v"), F.asc("id")], 5,
                                                          salt_of=F.xxhash64("id")).collect()}
     assert got == want
+
+
+def test_counted_values_have_the_quantiles_of_their_rows(spark):
+    df = _values(spark)
+    counted = df.groupBy("g", "v").agg(F.count("*").alias("c"))
+    probs = [0.1, 0.5, 0.9]
+    assert sorted(quantiles(counted, "v", probs, ["g"], count="c").collect(), key=str) == sorted(quantiles(df, "v", probs, ["g"]).collect(), key=str)
+
+
+def test_merged_gap_sketches_keep_their_rank_error(spark):
+    n = 60_000
+    gaps = spark.range(n).select(F.col("id").alias("item_id"), F.pow(F.col("id") / n * 20, 3).alias("gap"), F.lit(1.0).alias("rel_gap"))
+    gaps = gaps.unionByName(gaps.limit(50).withColumns({"item_id": F.col("item_id") + n, "gap": F.lit(None).cast("double")}))
+    sketches = gap_sketches(gaps)
+    assert sketches.count() == 64 and sketches.agg(F.sum("n")).first()[0] == n
+    got = {r.severity: r["count"] for r in approx_cost_severity(gaps, sketches).groupBy("severity").count().collect()}
+    q1, median, q3 = (20 ** 3 * p ** 3 for p in (0.25, 0.5, 0.75))
+    fence = ((q3 + 3 * (q3 - q1)) / 20 ** 3) ** (1 / 3)
+    assert got["no data"] == 50 and fence > 1 and "critical" not in got
+    assert abs(got["moderate-high"] - n / 4) < 0.01 * n and abs(got["moderate-low"] - n / 4) < 0.01 * n
+    assert {r.severity for r in approx_cost_severity(gaps.where("gap IS NULL"), sketches.limit(0)).collect()} == {"no data"}
+
+
+def test_severity_from_a_written_audit_mart(spark, sf001, tmp_path):
+    stock_audit_refresh(spark, sf001, str(tmp_path / "store"))
+    stored = sorted(severity_job(spark, sf001, str(tmp_path / "store")).collect())
+    exact = {r.item_id: r.severity for r in cost_severity(spark, sf001).collect()}
+    assert len(stored) == len(exact) and sum(exact[r.item_id] != r.severity for r in stored) < 0.03 * len(exact)
