@@ -82,7 +82,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to WARC archives and read back, with repeated payloads stored once."""
     warc.register_warc(spark)
-    folder = f"{work_dir(spark).rstrip('/')}/archive-{uuid.uuid4().hex}"
+    folder = warc.qualified(spark, f"{work_dir(spark).rstrip('/')}/archive-{uuid.uuid4().hex}")
     warc.as_records(read_table(spark, root, "pages")).write.format("warc").mode("append").save(folder)
     page = lambda urn: F.regexp_extract(urn, r"(-?\d+)$", 1).cast("bigint")
     response = F.col("record_type") == "response"

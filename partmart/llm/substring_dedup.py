@@ -174,9 +174,11 @@ def dedup_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the text without repeated passages.
 
     Null and empty texts have no words and keep an empty text. Windows are
-    judged on the texts as they came in, not on what is left of them.
+    judged on the texts as they came in, not on what is left of them. Documents
+    without an id are returned whole. Rows that share an id are told apart by
+    their texts; rows with the same id and text count as one document.
     """
-    docs = docs.select("doc_id", "text")
-    cuts = removed_passages(docs, window)
-    return (docs.join(cuts.hint("shuffle_hash"), "doc_id", "left")
-            .select("doc_id", without("text", "cuts", window).alias("r")).select("doc_id", "r.*"))
+    keyed = docs.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.hash("text").alias("text"))).alias("doc_id"), "text")
+    cuts = removed_passages(keyed, window)
+    return (keyed.join(cuts.hint("shuffle_hash"), "doc_id", "left")
+            .select("doc_id.doc_id", without("text", "cuts", window).alias("r")).select("doc_id", "r.*"))

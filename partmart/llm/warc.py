@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
                                     InputPartition, IsNotNull, IsNull, StringStartsWith, WriterCommitMessage)
 
+from partmart.session import materialize
+
 #: Columns of a record that its headers give, with the WARC header of each.
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
            "date": "WARC-Date", "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To"}
@@ -29,6 +31,8 @@ SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_bytes bigi
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 READ_BYTES = 1 << 16
+#: Share of all pages from which a payload counts as one of many pages.
+HOT = 0.001
 #: Payload bytes handed to Spark at once, and archive bytes read by one task if the files are small.
 BATCH_BYTES, TASK_BYTES = 8 << 20, 16 << 20
 
@@ -38,6 +42,14 @@ def store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the cluster's default file system if it names none, as Spark itself reads it."""
+    if ":/" in path:
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return default.rstrip("/") + path if not default.startswith("file:") else path
+
+
 def member(record: bytes) -> bytes:
     """A record as one gzip member whose extra field gives its packed and plain size."""
     squeeze = zlib.compressobj(6, zlib.DEFLATED, -15)
@@ -87,13 +99,13 @@ class Member:
         self.plain += self.inflate.decompress(raw, READ_BYTES)
         return True
 
-    def headers(self) -> dict[str, str]:
-        """Named headers in lower case; what follows them stays in ``plain``."""
+    def headers(self) -> tuple[dict[str, str], int]:
+        """Named headers in lower case and the bytes they take; what follows them stays in ``plain``."""
         while b"\r\n\r\n" not in self.plain and self.more():
             pass
-        head, _, self.plain = self.plain.partition(b"\r\n\r\n")
+        head, end, self.plain = self.plain.partition(b"\r\n\r\n")
         lines = head.decode("utf-8", "replace").split("\r\n")
-        return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+        return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}, len(head) + len(end)
 
     def block(self, size: int) -> bytes:
         parts = [self.plain]
@@ -182,19 +194,26 @@ class WarcReader(DataSourceReader):
         """Records of one archive that meet the filters."""
         where, _ = store(self.path)
         with where.open_input_file(path) as file:
-            at, size = 0, file.size()
-            while at < size:
+            at, end = 0, file.size()
+            while at < end:
                 one = Member(file, at)
-                head = one.headers()
+                head, _ = one.headers()
                 row = {name: head.get(header.lower()) for name, header in HEADERS.items()}
                 for name in ("record_id", "refers_to"):
                     row[name] = row[name] and row[name].strip("<>")
                 if accepted(row, self.filters):
-                    http = one.headers() if head.get("content-type", "").startswith("application/http") else head
-                    row["payload_bytes"] = int(http.get("content-length", 0))
+                    # the record says how long it is; a page's own length may be missing, wrong or that of packed content
+                    size, http = int(head.get("content-length", 0)), {}
+                    if head.get("content-type", "").lower().startswith("application/http"):
+                        http, begin = one.headers()
+                        size = max(0, size - begin)
                     row["payload"] = None
-                    if self.payloads and row["record_type"] != "revisit":
-                        row["payload"] = one.block(row["payload_bytes"])
+                    if row["record_type"] == "revisit":  # the payload is elsewhere, so only the page tells its length
+                        length = http.get("content-length", "")
+                        size = int(length) if length.isascii() and length.isdigit() else None
+                    elif self.payloads:
+                        row["payload"] = one.block(size)
+                    row["payload_bytes"] = size
                     yield row
                 at = one.end()
 
@@ -267,15 +286,23 @@ def as_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     Of pages with equal payloads of at least ``min_bytes`` bytes the one with
     the largest id is the response and the others are revisits of it. A null
-    html is an empty payload. Pages without an id are responses unless another
+    html is an empty payload. Rows that share a ``page_id`` are told apart by their
+    payloads; of rows with the same id and payload all are responses. Pages without an id are responses unless another
     page holds the same payload.
     """
     full = (pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
             .withColumn("digest", base32_sha1("payload")))
-    first = full.where(F.octet_length("payload") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("first"))
+    firsts = materialize(full.where(F.octet_length("payload") >= min_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    # payloads of many pages (fewer than 1 / HOT of them) are looked up by broadcast, so that their pages stay spread
+    often = F.broadcast(firsts.where(F.col("n") > HOT * pages.count()).select("digest", F.col("first").alias("_often"), F.lit(True).alias("_found")))
+    spread = F.when(F.col("_found").isNull(), F.col("digest")).otherwise(F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    seldom = firsts.select(F.col("digest").alias("_key"), F.col("first").alias("_seldom"))
+    full = (full.join(often, "digest", "left").withColumn("_key", spread).join(seldom, "_key", "left")
+            .withColumn("first", F.coalesce("_often", "_seldom")))
     again = (F.col("first") != F.col("page_id")) | (F.col("page_id").isNull() & F.col("first").isNotNull())
     urn = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    return full.join(first, "digest", "left").select(
+    return full.select(
         urn("page_id").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"), F.concat(F.lit("sha1:"), "digest").alias("payload_digest"),
         F.when(again, urn("first")).alias("refers_to"), "payload")

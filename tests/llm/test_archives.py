@@ -46,3 +46,32 @@ def test_members_of_other_writers_are_read(spark, tmp_path):
     warc.register_warc(spark)
     rows = spark.read.format("warc").load(str(tmp_path)).where("record_id <> 'urn:x:1'").collect()
     assert [(r.record_id, bytes(r.payload)) for r in rows] == [("urn:x:0", b"hello"), ("urn:x:2", b"hello")]
+
+
+def test_pages_of_other_writers_come_back_whole(spark, tmp_path):
+    """The records are made up for the test; a page's own length is missing, wrong or no number."""
+    body = "<p>héllo</p>\r\n\r\nmore".encode()
+    lengths = [b"", b"Content-Length: 4\r\n", b"Content-Length: 9000\r\n", b"Content-Length: about\r\n", b"Content-Encoding: gzip\r\nContent-Length: %d\r\n" % len(body)]
+    records = []
+    for k, length in enumerate(lengths):
+        block = b"HTTP/1.1 200 OK\r\nServer: x\r\n" + length + b"\r\n" + body
+        head = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: %d\r\n\r\n"
+        records.append(gzip.compress(head % (k, len(block)) + block + b"\r\n\r\n"))
+    head = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:x:9>\r\nContent-Type: application/http\r\nContent-Length: 19\r\n\r\nHTTP/1.1 304 Same\r\n\r\n\r\n"
+    (tmp_path / "c.warc.gz").write_bytes(b"".join([*records, gzip.compress(head)]))
+    warc.register_warc(spark)
+    rows = {r.record_id: r for r in spark.read.format("warc").load(str(tmp_path)).collect()}
+    assert {name: (r.payload_bytes, r.payload) for name, r in rows.items()} == {
+        f"urn:x:{k}": (len(body), body) for k in range(len(lengths))} | {"urn:x:9": (None, None)}
+
+
+def test_common_payloads_missing_and_repeated_ids(spark, monkeypatch):
+    pages = spark.createDataFrame([(1, "same"), (2, "same"), (None, "same"), (3, "x"), (3, "y"), (4, "y"), (5, "z"), (5, "z"), (None, "n"), (None, None), (None, "")],
+                                  "page_id long, html string").selectExpr("page_id", "'u' AS url", "html")
+    want = sorted([("1", "revisit", "2"), ("2", "response", None), (None, "revisit", "2"), ("3", "response", None), ("3", "revisit", "4"), ("4", "response", None),
+                   ("5", "response", None), ("5", "response", None), (None, "response", None), (None, "response", None), (None, "response", None)], key=str)
+    for hot in (0.0, 0.2, 1.0):  # every, some or no payload looked up by broadcast
+        monkeypatch.setattr(warc, "HOT", hot)
+        short = lambda urn: urn and urn.rsplit(":", 1)[1]
+        assert sorted(((short(r.record_id), r.record_type, short(r.refers_to)) for r in warc.as_records(pages).collect()), key=str) == want
+    assert warc.as_records(pages.limit(0)).count() == 0

@@ -76,6 +76,14 @@ def test_passages_match_a_scan_in_order(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in substring_dedup.dedup_passages(docs).collect()} == want
 
 
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    """The texts are made up for the test."""
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = spark.createDataFrame([(1, a), (5, a), (5, b), (7, b + " end"), (None, a), (None, None)], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_words, r.n_removed) for r in substring_dedup.dedup_passages(rows).collect()), key=str)
+    assert got == sorted([(1, 60, 0), (5, 60, 60), (5, 60, 0), (7, 61, 60), (None, 60, 0), (None, 0, 0)], key=str)
+
+
 def fingerprint(text: str) -> int:
     words = WORD.findall(lower(text))
     runs = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
