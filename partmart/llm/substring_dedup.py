@@ -22,6 +22,8 @@ from partmart.session import materialize
 
 #: Words of a seed.
 SEED = 5
+#: Share of all repeated anchors from which one counts as very common.
+HOT = 0.001
 
 
 class Blocks:
@@ -92,8 +94,15 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     seeds = docs.where(F.col("doc_id").isNotNull()).mapInArrow(anchors, f"anchor bigint, doc_id {ids}, block int")
-    shared = seeds.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    wanted = materialize(seeds.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
+    shared = materialize(seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    # Anchors of very many blocks (fewer than 1 / HOT of them) are looked up by broadcast. Their rows then take
+    # part in the other join under keys that match nothing, so that they stay spread over all tasks.
+    total = shared.agg(F.sum("n")).first()[0] or 0
+    often = F.broadcast(shared.where(F.col("n") > HOT * total).select("anchor", F.lit(True).alias("often")))
+    others = shared.where(F.col("n") <= HOT * total).select(F.col("anchor").alias("key"), F.lit(True).alias("seldom"))
+    spread = F.when(F.col("often"), F.xxhash64("doc_id", "block")).otherwise(F.col("anchor"))
+    known = seeds.join(often, "anchor", "left").withColumn("key", spread).join(others, "key", "left").where("often OR seldom")
+    wanted = materialize(known.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
 
     def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Blocks, np.ndarray]]:
         """The blocks of some texts and the indexes of those that are listed for them."""

@@ -62,7 +62,9 @@ def test_token_ids_match_the_library_and_decode(spark, docs):
         assert r.back.decode() == (r.text or "")
 
 
-def test_passages_match_a_scan_in_order(docs):
+@pytest.mark.parametrize("hot", [0.0, 0.03, 1.0])
+def test_passages_match_a_scan_in_order(docs, monkeypatch, hot):
+    monkeypatch.setattr(substring_dedup, "HOT", hot)  # all, some or no anchors looked up by broadcast
     seen, want = set(), {}
     for doc, text in sorted(texts_of(docs).items()):
         words = WORD.findall(text)
