@@ -36,3 +36,25 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         before = state
     roots = edges.select(F.col("v").alias("u"), "v").distinct()
     return reduce(DataFrame.unionByName, [edges, roots]).select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def chain_ends(links: DataFrame, source: str, target: str) -> DataFrame:
+    """For every ``source`` the ``end`` of its chain of links and the number of ``steps`` to it.
+
+    Each source has one link. Chains that run into a circle have no end: both are
+    NULL. Every round doubles the stretch that is known, so their number grows with
+    the logarithm of the longest chain; each is written to the shared checkpoint folder.
+    """
+    open_ = links.select(F.col(source).alias("node"), F.col(target).alias("end"), F.lit(1).alias("steps"))
+    known, before = materialize(open_), None
+    while True:
+        onward = known.select(F.col("node").alias("end"), F.col("end").alias("_end"), F.col("steps").alias("_steps"))
+        moved = known.join(onward, "end", "left")
+        going = moved.where("_end IS NOT NULL").count()
+        if going == before or not going:
+            break  # if none has come to its end, nobody is left but those who go in circles
+        before = going
+        known = materialize(moved.select("node", F.coalesce("_end", "end").alias("end"),
+                                         (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps")))
+    ended = F.col("_end").isNull()
+    return moved.select(F.col("node").alias(source), F.when(ended, F.col("end")).alias("end"), F.when(ended, F.col("steps")).alias("steps"))

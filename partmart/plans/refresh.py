@@ -20,7 +20,7 @@ from .sales import SALES_MART_COLUMNS, sales_refresh_frame
 MARTS = ("price", "sales", "origin", "audit")
 
 
-def refresh_marts(spark: SparkSession, root: str, store: str, as_of: dt.date = AS_OF, marts: Sequence[str] = MARTS) -> None:
+def refresh_marts(spark: SparkSession, store: str, root: str, as_of: dt.date = AS_OF, marts: Sequence[str] = MARTS) -> None:
     """Rebuild some marts of ``store`` as of a date, from the tables under ``root``.
 
     The sales mart takes its supplier prices from the price mart of the same
@@ -57,6 +57,6 @@ def store_report(spark: SparkSession, store: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """A month's full build followed by the nightly build of prices and sales, and what readers find afterwards."""
     store = out or new_output_dir(spark, "marts")
-    refresh_marts(spark, root, store, dt.date(AS_OF.year, AS_OF.month - 1, 1))
-    refresh_marts(spark, root, store, AS_OF, ("price", "sales"))
+    refresh_marts(spark, store, root, dt.date(AS_OF.year, AS_OF.month - 1, 1))
+    refresh_marts(spark, store, root, AS_OF, ("price", "sales"))
     return store_report(spark, store)

@@ -34,9 +34,9 @@ def test_nightly_refresh_reports_what_readers_find(spark, data_root, tmp_path):
     lines = invoices.where("status = 1 AND invoice_date >= '2024-01-01' AND invoice_date < '2026-07-01'")
     assert (first["sales"].lines, first["sales"]["items"]) == (lines.count(), lines.select("item_id").distinct().count())
     assert sorted(read_mart(spark, store, "price").collect()) == sorted(price_refresh(spark, root).collect())
-    refresh.refresh_marts(spark, root, store, dt.date(2026, 1, 1), ["sales"])
+    refresh.refresh_marts(spark, store, root, dt.date(2026, 1, 1), ["sales"])
     again = {r.mart: r for r in refresh.store_report(spark, store).collect()}
     assert again["sales"].lines == lines.where("invoice_date < '2026-01-01'").count()
     assert {again[name] == first[name] for name in ("price", "origin", "audit")} == {True}
     with pytest.raises(ValueError, match="stock"):
-        refresh.refresh_marts(spark, root, store, marts=["stock"])
+        refresh.refresh_marts(spark, store, root, marts=["stock"])
