@@ -75,6 +75,23 @@ def half(h: np.ndarray) -> pa.Array:
     return pa.array((h >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
+def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], many: float) -> DataFrame:
+    """``rows`` joined with ``table``, which has one line per value of ``keys`` and in ``n`` the number of its rows.
+
+    Values of more than ``many`` rows are few and looked up by broadcast. Their rows
+    then take part in the other join under keys that match nothing, so that they
+    stay spread over all tasks.
+    """
+    values = [c for c in table.columns if c not in (*keys, "n")]
+    held = F.struct(F.lit(True).alias("known"), *values)
+    often = F.broadcast(table.where(F.col("n") > many).select(*keys, held.alias("_often")))
+    others = table.where(F.col("n") <= many).select(F.lit(0).alias("_at"), *[F.col(k).alias(f"_{k}") for k in keys], held.alias("_seldom"))
+    place = F.when(F.col("_often").isNotNull(), F.hash("doc_id", "start" if "start" in rows.columns else "block").bitwiseOR(F.lit(1))).otherwise(0)
+    marked = rows.join(often, keys, "left").select("*", place.alias("_at"), *[F.col(k).alias(f"_{k}") for k in keys])
+    joined = marked.join(others, ["_at", *[f"_{k}" for k in keys]], "left").withColumn("_held", F.coalesce("_often", "_seldom"))
+    return joined.where("_held IS NOT NULL").select(*rows.columns, *[F.col(f"_held.{c}").alias(c) for c in values])
+
+
 def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Per ``doc_id`` with repeats: ``cuts``, the first word and number of each run of repeated windows.
 
@@ -95,14 +112,8 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ids = docs.schema["doc_id"].dataType.simpleString()
     seeds = docs.where(F.col("doc_id").isNotNull()).mapInArrow(anchors, f"anchor bigint, doc_id {ids}, block int")
     shared = materialize(seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
-    # Anchors of very many blocks (fewer than 1 / HOT of them) are looked up by broadcast. Their rows then take
-    # part in the other join under keys that match nothing, so that they stay spread over all tasks.
-    total = shared.agg(F.sum("n")).first()[0] or 0
-    often = F.broadcast(shared.where(F.col("n") > HOT * total).select("anchor", F.lit(True).alias("often")))
-    others = shared.where(F.col("n") <= HOT * total).select(F.col("anchor").alias("key"), F.lit(True).alias("seldom"))
-    spread = F.when(F.col("often"), F.xxhash64("doc_id", "block")).otherwise(F.col("anchor"))
-    known = seeds.join(often, "anchor", "left").withColumn("key", spread).join(others, "key", "left").where("often OR seldom")
-    wanted = materialize(known.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
+    many = HOT * (shared.agg(F.sum("n")).first()[0] or 0)
+    wanted = materialize(looked_up(seeds, shared, ["anchor"], many).groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
 
     def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Blocks, np.ndarray]]:
         """The blocks of some texts and the indexes of those that are listed for them."""
@@ -139,15 +150,15 @@ def removed_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     place = F.struct("doc_id", "start")
     blocks = texts_with(wanted, whole_blocks, "start int, n int, block int")
-    earliest = blocks.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "block")).alias("e"))
-    whole = (blocks.join(earliest, ["anchor", "hash"])
+    earliest = blocks.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "block")).alias("e"), F.count("*").alias("n"))
+    whole = (looked_up(blocks, earliest, ["anchor", "hash"], many)
              .where(place != F.struct("e.doc_id", "e.start")).select("doc_id", "start", "n"))
     # an anchor with a single kind of block has no other windows to compare
     varied = earliest.groupBy("anchor").agg(F.count("e").alias("kinds")).where("kinds > 1").select("anchor")
     edges = earliest.join(varied, "anchor").groupBy(F.col("e.doc_id").alias("doc_id")).agg(F.collect_set("e.block").alias("blocks"))
     single = texts_with(edges, single_windows, "start int")
-    least = single.groupBy("anchor", "hash").agg(F.min(place).alias("e"), F.count("*").alias("n")).where("n > 1").drop("n")
-    parts = single.join(least, ["anchor", "hash"]).where(place != F.col("e")).select("doc_id", "start", F.lit(1).alias("n"))
+    least = single.groupBy("anchor", "hash").agg(F.min(place).alias("e"), F.count("*").alias("n")).where("n > 1")
+    parts = looked_up(single, least, ["anchor", "hash"], many).where(place != F.col("e")).select("doc_id", "start", F.lit(1).alias("n"))
     return whole.unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("cuts"))
 
 
