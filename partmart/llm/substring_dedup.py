@@ -79,16 +79,18 @@ def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], many: float) -
     """``rows`` joined with ``table``, which has one line per value of ``keys`` and in ``n`` the number of its rows.
 
     Values of more than ``many`` rows are few and looked up by broadcast. Their rows
-    then take part in the other join under keys that match nothing, so that they
-    stay spread over all tasks.
+    then take part in the other join under keys of their own, so that they stay
+    spread over all tasks; what they find there does not count.
     """
     values = [c for c in table.columns if c not in (*keys, "n")]
     held = F.struct(F.lit(True).alias("known"), *values)
     often = F.broadcast(table.where(F.col("n") > many).select(*keys, held.alias("_often")))
-    others = table.where(F.col("n") <= many).select(F.lit(0).alias("_at"), *[F.col(k).alias(f"_{k}") for k in keys], held.alias("_seldom"))
-    place = F.when(F.col("_often").isNotNull(), F.hash("doc_id", "start" if "start" in rows.columns else "block").bitwiseOR(F.lit(1))).otherwise(0)
-    marked = rows.join(often, keys, "left").select("*", place.alias("_at"), *[F.col(k).alias(f"_{k}") for k in keys])
-    joined = marked.join(others, ["_at", *[f"_{k}" for k in keys]], "left").withColumn("_held", F.coalesce("_often", "_seldom"))
+    others = table.where(F.col("n") <= many).select(*[F.col(k).alias(f"_{k}") for k in keys], held.alias("_seldom"))
+    first = keys[0]
+    place = F.hash("doc_id", "start" if "start" in rows.columns else "block").cast(rows.schema[first].dataType)
+    other_key = F.when(F.col("_often").isNotNull(), place).otherwise(F.col(first))
+    marked = rows.join(often, keys, "left").select("*", other_key.alias(f"_{first}"), *[F.col(k).alias(f"_{k}") for k in keys[1:]])
+    joined = marked.join(others, [f"_{k}" for k in keys], "left").withColumn("_held", F.coalesce("_often", "_seldom"))
     return joined.where("_held IS NOT NULL").select(*rows.columns, *[F.col(f"_held.{c}").alias(c) for c in values])
 
 
