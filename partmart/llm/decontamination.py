@@ -35,64 +35,82 @@ def plain_words(texts: Texts) -> Words:
     return Texts(LOWER[texts.data], texts.offsets).words(APART)
 
 
-def rolling(tokens: np.ndarray, size: int) -> np.ndarray:
-    """Karp-Rabin hash of every run of ``size`` tokens, from running sums of a polynomial."""
-    powers = np.multiply.accumulate(np.full(len(tokens) + 1, BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens * powers[:-1])])
-    back = np.multiply.accumulate(np.full(len(tokens) + 1, INVERSE, np.uint64))
-    return (sums[size:] - sums[:-size]) * back[:len(sums) - size]
-
-
-def common_runs(item: np.ndarray, text: np.ndarray, free: tuple[np.ndarray, np.ndarray], size: int) -> list[tuple[int, int, int]]:
-    """Longest common runs of at least ``size`` free tokens: length, place in the item, place in the text."""
-    if size > min(len(item), len(text)):
-        return []
-    open_ = [np.flatnonzero(np.convolve(~f, np.ones(size, int), "valid") == 0) for f in free]
-    hashes = [rolling(tokens, size)[at] for tokens, at in zip((item, text), open_, strict=True)]
-    order = np.argsort(hashes[1], kind="stable")
-    low, high = (np.searchsorted(hashes[1][order], hashes[0], side) for side in ("left", "right"))
-    found = []
-    for i, a, b in zip(open_[0].tolist(), low.tolist(), high.tolist(), strict=True):
-        for t in open_[1][order[a:b]].tolist():
-            if i and t and free[0][i - 1] and free[1][t - 1] and item[i - 1] == text[t - 1]:
-                continue  # part of the run that begins one token earlier
-            rest = min(len(item) - i, len(text) - t)
-            same = (item[i:i + rest] == text[t:t + rest]) & free[0][i:i + rest] & free[1][t:t + rest]
-            length = rest if same.all() else int(same.argmin())
-            if length >= size:
-                found.append((length, i, t))
-    return found
+class Runs:
+    """The tokens of a text, which of them are covered, and Karp-Rabin hashes of its runs of free tokens."""
+
+    def __init__(self, tokens: np.ndarray):
+        self.tokens, self.covered = tokens, np.zeros(len(tokens), bool)
+        # running sums of a polynomial; the inverse powers move every run to the same place
+        powers = np.multiply.accumulate(np.full(len(tokens) + 1, BASE, np.uint64))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens * powers[:-1])])
+        self.back = np.multiply.accumulate(np.full(len(tokens) + 1, INVERSE, np.uint64))
+
+    def of(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of all runs of ``size`` free tokens."""
+        covered = np.concatenate([[0], np.cumsum(self.covered)])
+        at = np.flatnonzero(covered[size:] == covered[:-size])
+        return at, (self.sums[at + size] - self.sums[at]) * self.back[at]
+
+
+def longest(item: Runs, text: Runs, least: int, most: int) -> int:
+    """Length of the longest common run of free tokens from ``least`` to ``most``; less than ``least`` if none."""
+    size = most  # whole copies are found at once, other lengths by halving
+    while least <= most:
+        if np.isin(item.of(size)[1], text.of(size)[1]).any():
+            least = size + 1
+        else:
+            most = size - 1
+        size = (least + most + 1) // 2
+    return most
+
+
+def cover(item: Runs, text: Runs, size: int) -> None:
+    """Cover common runs of ``size`` free tokens in the order of the item, each with the first free place in the text."""
+    (starts, wanted), (places, hashes) = item.of(size), text.of(size)
+    order = np.argsort(hashes, kind="stable")
+    low, high = (np.searchsorted(hashes[order], wanted, side) for side in ("left", "right"))
+    shared = np.flatnonzero(high > low)
+    passed: dict[int, int] = {}  # covered places stay covered, so each is looked at once
+    for i, a, b in zip(starts[shared].tolist(), low[shared].tolist(), high[shared].tolist(), strict=True):
+        if item.covered[i:i + size].any():
+            continue
+        for k in range(passed.get(a, a), b):
+            t = places[order[k]]
+            passed[a] = k + 1
+            if not text.covered[t:t + size].any() and (item.tokens[i:i + size] == text.tokens[t:t + size]).all():
+                item.covered[i:i + size] = text.covered[t:t + size] = True
+                break
 
 
 def tiled(item: np.ndarray, text: np.ndarray, least: int = TILE) -> np.ndarray:
     """Which tokens of the item greedy string tiling covers with tokens of the text."""
-    free = np.ones(len(item), bool), np.ones(len(text), bool)
-    size = max(least, 20)
-    while True:
-        found = common_runs(item, text, free, size)
-        longest = max(found, default=(0,))[0]
-        if longest > 2 * size:
-            size = longest
-            continue
-        for length, i, t in sorted(found, key=lambda f: (-f[0], f[1], f[2])):
-            if free[0][i:i + length].all() and free[1][t:t + length].all():
-                free[0][i:i + length] = free[1][t:t + length] = False
-        if not found:
-            if size == least:
-                return ~free[0]
-            size = max(least, size // 2)
+    a, b = Runs(item), Runs(text)
+    size = min(len(item), len(text))
+    while (size := longest(a, b, least, size)) >= least:
+        cover(a, b, size)
+        size -= 1
+    return a.covered
+
+
+def distinct(seeds: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different seeds of each text, in the order of the seeds, and their texts."""
+    order = np.lexsort([doc, seeds])
+    seeds, doc = seeds[order], doc[order]
+    new = np.ones(len(seeds), bool)
+    new[1:] = (seeds[1:] != seeds[:-1]) | (doc[1:] != doc[:-1])
+    return seeds[new], doc[new]
 
 
 class Items:
-    """A block of benchmark items with the places of all their runs of ``TILE`` words."""
+    """A block of benchmark items with their runs of ``TILE`` words."""
 
     def __init__(self, texts: list[str]):
         (_, packed), = in_chunks_of_one(pa.array(texts, pa.string()))
         words = plain_words(packed)
-        self.tokens, self.first, self.doc = words.hashes(), words.first, words.doc
-        start, seeds = words.windows(self.tokens, TILE)
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.start = seeds[order], start[order]
+        self.tokens, self.first = words.hashes(), words.first
+        self.start, self.runs = words.windows(self.tokens, TILE)
+        self.ends = np.searchsorted(self.start, self.first)
+        self.seeds, self.item = distinct(self.runs, words.doc[self.start])
         self.sieve = np.zeros(1 << 22, bool)
         self.sieve[(self.seeds >> np.uint64(42)).astype(np.int64)] = True
 
@@ -101,22 +119,24 @@ class Items:
         words = plain_words(texts)
         tokens = words.hashes()
         start, seeds = words.windows(tokens, TILE)
+        ends = np.searchsorted(start, words.first)
         maybe = np.flatnonzero(self.sieve[(seeds >> np.uint64(42)).astype(np.int64)])
-        low, high = (np.searchsorted(self.seeds, seeds[maybe], side) for side in ("left", "right"))
+        seed, doc = distinct(seeds[maybe], words.doc[start[maybe]])
+        low, high = (np.searchsorted(self.seeds, seed, side) for side in ("left", "right"))
         n = high - low
-        place = self.start[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        at = np.repeat(start[maybe], n)
-        pair = words.doc[at] * len(self.first) + self.doc[place]
+        pair = np.repeat(doc, n) * len(self.first) + self.item[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        seed = np.repeat(seed, n)
         order = np.argsort(pair, kind="stable")
         out = []
         for one in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else ():
             doc, item = divmod(int(pair[one[0]]), len(self.first))
             a, b = self.first[item], self.first[item + 1]
-            seen = np.unique(place[one][:, None] + np.arange(TILE))
+            mine, theirs = slice(*self.ends[item:item + 2]), slice(*ends[doc:doc + 2])
+            seen = np.unique(self.start[mine][np.isin(self.runs[mine], seed[one])][:, None] + np.arange(TILE))
             if len(seen) < coverage * (b - a):
                 continue
             # words outside the shared runs cannot be covered; a token of no word keeps the parts apart
-            near = np.unique(at[one][:, None] + np.arange(TILE))
+            near = np.unique(start[theirs][np.isin(seeds[theirs], seed[one])][:, None] + np.arange(TILE))
             text = np.insert(tokens[near], np.flatnonzero(np.diff(near) > 1) + 1, 0)
             covered = int(tiled(self.tokens[a:b], text).sum())
             if covered >= coverage * (b - a):

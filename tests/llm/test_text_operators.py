@@ -164,6 +164,40 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     assert decontamination.contaminated(docs, items.where("item_id = 11")).count() == 0
 
 
+def greedy_tiles(item: list, text: list, least: int) -> list[bool]:
+    """Greedy string tiling by trying every pair of places again for each tile."""
+    free = [True] * len(item), [True] * len(text)
+    while True:
+        best = (least - 1, 0, 0)
+        for i in range(len(item)):
+            for t in range(len(text)):
+                n = 0
+                while i + n < len(item) and t + n < len(text) and item[i + n] == text[t + n] and free[0][i + n] and free[1][t + n]:
+                    n += 1
+                if n > best[0]:
+                    best = n, i, t
+        n, i, t = best
+        if n < least:
+            return [not f for f in free[0]]
+        free[0][i:i + n] = free[1][t:t + n] = [False] * n
+
+
+def test_tiling_matches_trying_all_places():
+    draw = np.random.default_rng(6)
+    for kinds in (1, 2, 3, 8):
+        for _ in range(25):
+            item, text = (draw.integers(1, kinds + 1, draw.integers(0, 30)).astype(np.uint64) for _ in range(2))
+            assert decontamination.tiled(item, text, 3).tolist() == greedy_tiles(item.tolist(), text.tolist(), 3)
+
+
+def test_very_repetitive_texts_are_compared_whole(spark):
+    """The texts are made up for the test: one word or one short phrase, thousands of times."""
+    docs = spark.createDataFrame([(1, "so " * 100_000), (2, "so " * 1200), (3, "on and on " * 20_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "so " * 1500), (2, "on and on and on " * 300)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.covered for r in decontamination.contaminated(docs, items).collect()}
+    assert found[1, 1] == 1500 and found[2, 1] == 1200 and (3, 1) not in found
+
+
 def test_pipeline_stages_handle_missing_and_repeated_ids(spark, tmp_path):
     """The documents and the benchmark passage are made up for the test."""
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
