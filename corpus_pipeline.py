@@ -14,18 +14,28 @@ from partmart.session import materialize, work_dir
 from partmart.sources.tables import read_table
 
 
+def renamed(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns beside id and text under names that no stage uses for its own."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column{i}" for i, c in enumerate(docs.columns)])
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier gives at least even odds."""
+    """Documents that the quality classifier gives at least even odds; a null text is judged as an empty one."""
     labels = read_table(spark, sf_dir, "labels")
     model = quality_classifier.fit(labelled_sample(read_table(spark, sf_dir, "documents"), labels, "quality", SAMPLE_ROWS))
     return docs.where(quality_classifier.quality_score("text", model) >= 0.5)
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that an earlier one holds and with ``n_chars`` brought up to date."""
-    left = line_dedup.dedup_lines(docs)
-    return (left.withColumn("text", F.col("lines.kept"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    """All documents, without the lines that an earlier one holds and with ``n_chars``, if there, brought up to date.
+
+    A null text becomes an empty one. Documents without an id keep all their lines.
+    """
+    own = renamed(docs)
+    left = line_dedup.dedup_lines(own).withColumn("text", F.col("lines.kept")).select(own.columns).toDF(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def text_key() -> Column:
@@ -40,7 +50,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     that share an id are told apart by their texts; of rows with the same id and
     the same text one stays.
     """
-    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key().alias("text")))
+    own = renamed(docs)
+    keyed = own.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key().alias("text")))
     groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=4, max_bits=4)
     rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(
         F.first(F.col("doc_id") != F.col("component_id")).alias("later"), F.count("*").alias("copies"))
@@ -49,25 +60,28 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     copied = marked.where("NOT later").select("_key")
     if not copied.isEmpty():
         left = left.unionByName(keyed.join(copied, "_key", "left_semi").dropDuplicates(["_key"]))
-    return left.select(docs.columns)
+    return left.select(own.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark; each row is judged by its text, whatever its id."""
-    keyed = docs.withColumn("_key", text_key())
+    own = renamed(docs)
+    keyed = own.withColumn("_key", text_key())
     leaks = decontamination.contaminated(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    clean = keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti")
+    return clean.select(own.columns).toDF(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, packed as little-endian unsigned 32-bit integers, and their number.
 
     Every text is decoded again; ``exact`` says that the ids give back its bytes.
+    Null and empty texts have no tokens.
     """
     ranks = byte_pairs.read_ranks(spark)
     ids = docs.select("doc_id", "lang", "source", "text", byte_pairs.encode("text", ranks).alias("ids"))
     return ids.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids",
-                      (byte_pairs.decode("ids", ranks) == F.col("text").cast("binary")).alias("exact"))
+                      (byte_pairs.decode("ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
 
 
 STAGES = [

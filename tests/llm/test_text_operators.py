@@ -210,6 +210,31 @@ def test_pipeline_stages_handle_missing_and_repeated_ids(spark, tmp_path):
     assert Counter(map(tuple, clean.collect())) == Counter(row for row in rows if row[1] != b)
 
 
+def test_pipeline_stages_keep_columns_with_clashing_names(spark, tmp_path):
+    """The documents are made up for the test; good texts are plain words, bad ones marks."""
+    line = "a line that stands in two documents"
+    good = [f"{line}\nthe text number {i} tells of the river and the town" for i in range(40)]
+    rows = [(i, t, f"key{i}", i, True) for i, t in enumerate([*good, *["### $$$ >>> ||| %%%"] * 40, None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, lines int, column0 boolean")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "something else altogether in here")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.keep_quality(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} - {80} == set(range(40))
+    left = corpus_pipeline.drop_known_lines(spark, docs.where("doc_id < 40 OR doc_id = 80"), str(tmp_path))
+    want = [(i, t if i == 0 else t.split("\n")[1], f"key{i}", i, True) for i, t in enumerate(good)] + [(80, "", "key80", 80, True)]
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == want
+    counted = corpus_pipeline.drop_known_lines(spark, docs.limit(3).withColumn("n_chars", F.lit(0)), str(tmp_path))
+    assert all(r.n_chars == len(r.text) for r in counted.collect())
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        assert set(map(tuple, out.collect())) <= set(rows)
+    ids = corpus_pipeline.tokenize(spark, docs.selectExpr("doc_id", "text", "'en' AS lang", "'s' AS source"), str(tmp_path)).collect()
+    assert len(ids) == len(rows) and all(r.exact and r.n_tokens == len(r.ids) // 4 for r in ids)
+    assert [r.n_tokens for r in ids if r.doc_id == 80] == [0]
+
+
 @pytest.mark.parametrize("module, score", [(quality_classifier, quality_classifier.quality_score), (toxicity, toxicity.toxicity_score)])
 def test_classifiers_learn_held_out_texts(spark, docs, module, score):
     """The insult is made up for the test."""
