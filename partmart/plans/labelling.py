@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..operators import labelling as lb
 from ..operators import tagging as tg
 from ..params import AS_OF, GOODS_WORDS
-from ..operators.ordering import dense_positions
 from ..sources.sinks import new_output_dir, write_batches
 from ..sources.tables import Tables
 from .duckdb_sql import reply_rows
@@ -99,21 +98,22 @@ def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_labels(labels: DataFrame, checkpoint: str) -> None:
-    """Append labels to the checkpoint; they are saved all together or not at all."""
-    labels.write.mode("append").parquet(checkpoint)
+    """Append labels to the checkpoint; each finished task's rows count at once, also if the job then stops."""
+    labels.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(checkpoint)
 
 
 def declaration_labelling(spark: SparkSession, root: str, out: str | None = None,
-                          batches_per_round: int = 100) -> DataFrame:
+                          batches_per_task: int = 100) -> DataFrame:
     """Label every declaration from the model replies, resumable from a saved checkpoint.
 
     A run writes the request batches (300 rows each) of the rows that have no
     saved label and copies malformed reply lines to a quarantine folder (both in
-    a folder of their own per run). The replies are parsed once, into one
-    partition per round of ``batches_per_round`` batches; each round appends its
-    own partition to the checkpoint, so a stop loses one round at most. A run
-    that stops and is started again with the same ``out`` skips the rows already saved, so every row is
-    labelled once; the final labels upsert by row id, newest save wins.
+    a folder of their own per run). One job then parses the replies and appends
+    the labels to the checkpoint. Each of its tasks takes about
+    ``batches_per_task`` batches and saves them when it ends, so a stop loses
+    only the tasks under way. A run that stops and is started again with the same
+    ``out`` skips the rows already saved; the final labels upsert by row id,
+    newest save wins.
     """
     t = Tables(spark, root)
     folder = out or new_output_dir(spark, "declaration-labelling")
@@ -125,19 +125,12 @@ def declaration_labelling(spark: SparkSession, root: str, out: str | None = None
         os.path.join(folder, "quarantine", run))
     valid = parsed.where(F.col("kept") & F.col("valid")).select("row_id", *LABEL_COLUMNS)
     saved = read_checkpoint(spark, checkpoint)
-    last_round = saved.agg(F.max("saved_round")).first()[0]
+    last_round, = saved.agg(F.max("saved_round")).first()
     pending = lb.pending_rows(t.customs_declarations, saved)
     write_batches(lb.build_requests(pending), os.path.join(folder, "requests", run), "batch", "body", "row_id")
-    rounds = dense_positions(pending.select("row_id"), ["row_id"], "_pos").select(
-        "row_id", F.floor(F.col("_pos") / (lb.BATCH_ROWS * batches_per_round)).alias("round"))
-    parsed_labels = os.path.join(folder, "labels", run)
-    labels = rounds.join(valid, "row_id").select("row_id", *LABEL_COLUMNS, "round")
-    labels.repartition("round").write.partitionBy("round").parquet(parsed_labels)
-    labels = spark.read.schema(labels.schema).parquet(parsed_labels)
-    last = labels.agg(F.max("round")).first()[0]
-    for k in range(0 if last is None else last + 1):
-        save_labels(labels.where(F.col("round") == k).select(
-            "row_id", *LABEL_COLUMNS, F.lit((last_round or 0) + 1 + k).cast("bigint").alias("saved_round")), checkpoint)
+    tasks = 1 + pending.count() // (lb.BATCH_ROWS * batches_per_task)
+    labels = pending.select("row_id").join(valid, "row_id").repartition(tasks, "row_id")
+    save_labels(labels.select("row_id", *LABEL_COLUMNS, F.lit((last_round or 0) + 1).cast("bigint").alias("saved_round")), checkpoint)
     return lb.saved_labels(t.customs_declarations, read_checkpoint(spark, checkpoint))
 
 

@@ -25,10 +25,9 @@ from ..session import work_dir
 
 
 def stream_source_path(path: str) -> str:
-    """A folder streams every file in it; a single dataset file is matched by a one-file glob."""
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    """A pattern that matches just ``path``: the stream takes a single file only by a pattern, and a folder by either."""
+    path = path.rstrip("/")
+    return path if set(path) & set("*?[{") else f"{path[:-1]}[{path[-1]}]"
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:

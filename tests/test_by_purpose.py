@@ -191,20 +191,20 @@ def test_labelling_resumes_without_repeating_rows(spark, sf001, tmp_path):
 
 
 def test_labelling_goes_on_after_a_stop(spark, sf001, tmp_path, monkeypatch):
-    out, save, rounds = str(tmp_path / "stopped"), lp.save_labels, []
+    out, save = str(tmp_path / "stopped"), lp.save_labels
 
     def stopping(labels, checkpoint):
-        if len(rounds) == 2:
-            raise RuntimeError("stopped")
-        rounds.append(labels)
-        save(labels, checkpoint)
+        """The last of many tasks fails; the others have ended by then."""
+        assert labels.rdd.getNumPartitions() > 20
+        last = F.spark_partition_id() == labels.rdd.getNumPartitions() - 1
+        save(labels.withColumn("brand", F.when(last, F.raise_error(F.lit("stopped"))).otherwise(F.col("brand"))), checkpoint)
 
-    monkeypatch.setattr(lb, "BATCH_ROWS", 40)
+    monkeypatch.setattr(lb, "BATCH_ROWS", 10)
     monkeypatch.setattr(lp, "save_labels", stopping)
-    with pytest.raises(RuntimeError, match="stopped"):
-        lp.declaration_labelling(spark, sf001, out, batches_per_round=1)
+    with pytest.raises(Exception, match="stopped"):
+        lp.declaration_labelling(spark, sf001, out, batches_per_task=1)
     kept = lp.read_checkpoint(spark, os.path.join(out, "checkpoint")).count()
-    assert 0 < kept <= 2 * lb.BATCH_ROWS
+    assert kept > 0
     monkeypatch.setattr(lp, "save_labels", save)
     got = sorted(map(tuple, lp.declaration_labelling(spark, sf001, out).collect()))
     assert got == sorted(map(tuple, lp.declaration_labelling(spark, sf001, str(tmp_path / "whole")).collect()))
@@ -243,8 +243,14 @@ def test_families_follow_chains_of_alternates(spark, tmp_path):
     assert all(r.group_key == min(x.part_key for x in got if x.group_key == r.group_key) for r in got)
 
 
-def test_heatmap_counts_every_priced_row(spark, sf001):
+def test_heatmap_has_the_median_of_every_priced_row(spark, sf001):
+    from partmart.operators.catalog import pivot_attributes
     from partmart.plans import margins
     from partmart.sources.tables import Tables
-    rows = margins._priced(Tables(spark, sf001)).where("margin IS NOT NULL").count()
-    assert sum(r.n for r in margins.margin_heatmap(spark, sf001).collect()) == rows
+    t = Tables(spark, sf001)
+    rows = margins._priced(t).where("margin IS NOT NULL").select("item_id", F.col("margin").cast("double").alias("margin")).toPandas()
+    groups = pivot_attributes(t.item_criteria).select("item_id", "pricing_group", "turnover").toPandas()
+    cells = rows.merge(groups, on="item_id", how="left").fillna({"pricing_group": "SIN_DATO", "turnover": "SIN_DATO"})
+    want = cells.groupby(["pricing_group", "turnover"])["margin"].agg(["size", "median"])
+    got = {(r.pricing_group, r.turnover): (r.n, float(r.median_margin)) for r in margins.margin_heatmap(spark, sf001).collect()}
+    assert got == {cell: (row["size"], pytest.approx(row["median"])) for cell, row in want.iterrows()}
