@@ -13,19 +13,23 @@ Quantile q of n sorted values is linear interpolation between the values at
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
 
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-              names: Sequence[str] | None = None, count: str | None = None) -> DataFrame:
+              names: Sequence[str] | None = None, count: str | None = None, moments: bool = False) -> DataFrame:
     """One row per group with ``n`` and one column per probability (exact, interpolated).
 
     A row stands for as many equal values as its column ``count`` says, by default for one.
     Groups without a non-NULL value are absent; NULL group values form their own group.
+    With ``moments`` the columns ``mean`` and ``stddev`` (of a sample, NULL for a single value)
+    come from the same pass over the values.
     """
     groups = list(groups)
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
@@ -37,29 +41,35 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequenc
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # read twice (partition sizes, then single values), and both reads must see the same range bounds
     dealt = materialize(counted.repartitionByRange(parts, "_gk", "_v").withColumn("_pid", F.spark_partition_id()))
-    pieces = dealt.groupBy("_pid", "_gk").agg(F.sum("_c").alias("_cnt"), F.first("_grp").alias("_grp"))
+    pieces = dealt.groupBy("_pid", "_gk").agg(
+        F.sum("_c").alias("_cnt"), F.sum(F.col("_v") * F.col("_c")).alias("_sum"), F.sum(F.col("_v") * F.col("_v") * F.col("_c")).alias("_sq"))
     whole = Window.partitionBy("_gk")
     before = whole.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = (pieces.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-              .withColumn("n", F.sum("_cnt").over(whole)))
-    place = (F.col("n") - 1) * F.col("_p")
-    wanted = (pieces.select("*", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p"))
-              .withColumns({"_lo": F.floor(place), "_hi": F.ceil(place), "_frac": place - F.floor(place)})
-              .where((F.col("_hi") >= F.col("_offset")) & (F.col("_lo") < F.col("_offset") + F.col("_cnt")))
-              .select("_pid", "_gk", "_offset", "n", "_qi", "_lo", "_hi", "_frac"))
+              .withColumns({"n": F.sum("_cnt").over(whole), "_total": F.sum("_sum").over(whole), "_squares": F.sum("_sq").over(whole)}))
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    after = F.col("_offset") + F.col("_cnt")
+    asked = reduce(or_, [(F.ceil(at) >= F.col("_offset")) & (F.floor(at) < after) for at in places])
+    wanted = pieces.where(asked).select("_pid", "_gk", "_offset", "n", "_total", "_squares")
     running = Window.partitionBy("_pid", "_gk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (dealt.join(wanted.select("_pid", "_gk").distinct(), ["_pid", "_gk"], "left_semi")
-              .withColumn("_upto", F.sum("_c").over(running)).join(wanted, ["_pid", "_gk"]))
-    end = F.col("_offset") + F.col("_upto")
+    ranked = dealt.join(wanted, ["_pid", "_gk"]).withColumn("_end", F.col("_offset") + F.sum("_c").over(running))
 
-    def at(rank: str):
-        return F.max(F.when((F.col(rank) < end) & (F.col(rank) >= end - F.col("_c")), F.col("_v")))
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v")))
 
-    found = ranked.groupBy("_gk", "n", "_qi", "_frac").agg(at("_lo").alias("_vlo"), at("_hi").alias("_vhi"), F.first("_grp").alias("_grp"))
-    result = found.withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    wide = result.groupBy("_gk", "n").agg(
-        F.first("_grp").alias("_grp"), *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
-    return wide.select(*[F.col(f"_grp.{g}").alias(g) for g in groups], "n", *names)
+    found = ranked.groupBy("_gk", "n").agg(
+        F.first("_grp").alias("_grp"), F.first("_total").alias("_total"), F.first("_squares").alias("_squares"),
+        *[at_rank(F.floor(at)).alias(f"_lo{i}") for i, at in enumerate(places)],
+        *[at_rank(F.ceil(at)).alias(f"_hi{i}") for i, at in enumerate(places)])
+    columns = []
+    if moments:
+        squares = F.greatest(F.col("_squares") - F.col("_total") * F.col("_total") / F.col("n"), F.lit(0.0))
+        columns = [(F.col("_total") / F.col("n")).alias("mean"),
+                   F.when(F.col("n") > 1, F.sqrt(squares / F.when(F.col("n") > 1, F.col("n") - 1))).alias("stddev")]
+    for i, (at, name) in enumerate(zip(places, names, strict=True)):
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        columns.append((low + (at - F.floor(at)) * (high - low)).alias(name))
+    return found.select(*[F.col(f"_grp.{g}").alias(g) for g in groups], "n", *columns)
 
 
 def batch_quantiles(df: DataFrame, value: str, probs: Sequence[float],

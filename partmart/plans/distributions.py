@@ -10,7 +10,6 @@ from ..functions.quantiles import batch_quantiles, quantiles
 from ..operators import pricing as pr
 from ..operators import audit as au
 from ..operators import sales as sa
-from ..session import materialize
 from ..sources.tables import Tables
 from .duckdb_sql import audit_chain, first_prices, sales_rows
 
@@ -30,17 +29,11 @@ def _margins(t: Tables) -> DataFrame:
 def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean, deviation, percentiles and outlier fences of line margins per business unit and overall."""
     lines = _margins(Tables(spark, root)).select(F.trim("business_unit").alias("business_unit"), "margin")
-    # the lines are read once, into counts of equal margins that everything else is derived from
-    counts = materialize(lines.groupBy("business_unit", "margin").agg(F.count("*").alias("lines")))
-    both = counts.unionByName(counts.withColumn("business_unit", F.lit("ALL")))
-    n, total = F.sum("lines"), F.sum(F.col("margin") * F.col("lines"))
-    squares = F.sum(F.col("margin") * F.col("margin") * F.col("lines")) - total * total / n
-    moments = both.groupBy("business_unit").agg(
-        n.alias("n"), (total / n).alias("mean"), F.when(n > 1, F.sqrt(F.greatest(squares, F.lit(0.0)) / F.when(n > 1, n - 1))).alias("stddev"))
-    probs = [0.05, 0.25, 0.5, 0.75, 0.90, 0.95]
+    # the lines are read once, into counts of equal margins that count for their unit and for all
+    counts = lines.groupBy("business_unit", "margin").agg(F.count("*").alias("lines"))
+    both = counts.withColumn("business_unit", F.explode(F.array("business_unit", F.lit("ALL"))))
     names = ["p05", "q1", "median", "q3", "p90", "p95"]
-    q = quantiles(both, "margin", probs, ["business_unit"], names, "lines").drop("n")
-    df = moments.join(q, "business_unit", "left")
+    df = quantiles(both, "margin", [0.05, 0.25, 0.5, 0.75, 0.90, 0.95], ["business_unit"], names, "lines", moments=True)
     iqr = F.col("q3") - F.col("q1")
     return df.select("business_unit", "n", "mean", "stddev", *names,
                      (F.col("q1") - 1.5 * iqr).alias("low_fence"), (F.col("q3") + 1.5 * iqr).alias("high_fence"))

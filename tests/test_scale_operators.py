@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import statistics
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -84,3 +86,12 @@ def test_severity_from_a_written_audit_mart(spark, sf001, tmp_path):
     stored = sorted(severity_job(spark, sf001, str(tmp_path / "store")).collect())
     exact = {r.item_id: r.severity for r in cost_severity(spark, sf001).collect()}
     assert len(stored) == len(exact) and sum(exact[r.item_id] != r.severity for r in stored) < 0.03 * len(exact)
+
+
+def test_moments_count_every_row_of_a_value(spark):
+    rows = [("a", 1.5, 3), ("a", 4.0, 1), ("b", 7.0, 1), (None, 2.0, 2), ("b", None, 5)]
+    counted = spark.createDataFrame(rows, "g string, v double, c int")
+    got = {r.g: r for r in quantiles(counted, "v", [0.5], ["g"], count="c", moments=True).collect()}
+    for g, values in (("a", [1.5, 1.5, 1.5, 4.0]), ("b", [7.0]), (None, [2.0, 2.0])):
+        assert got[g].n == len(values) and got[g].mean == pytest.approx(statistics.mean(values))
+        assert got[g].stddev == (pytest.approx(statistics.stdev(values)) if len(values) > 1 else None)
