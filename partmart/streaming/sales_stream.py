@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.sales import sales_lines
+from ..operators.sales import money_total, sales_lines
 from ..session import work_dir
 
 
@@ -34,7 +34,7 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
     """Monthly net sales and line count per site of posted lines (batch or stream)."""
     s = sales_lines(lines)
     return s.groupBy(F.trunc("invoice_date", "month").alias("month"), "site").agg(
-        F.sum("net_sale").cast("decimal(18,6)").alias("sales"), F.count("*").alias("lines"))
+        money_total("net_sale").alias("sales"), F.count("*").alias("lines"))
 
 
 def start_monthly_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
