@@ -31,7 +31,7 @@ def test_pareto_of_items_with_large_totals(spark, large):
     assert got == [(1, 1, 4 * AMOUNT, True), (2, 2, 2 * AMOUNT, True)]
 
 
-@pytest.mark.parametrize("job", ["sales_by_dimension", "monthly_sales", "trailing_comparison"])
+@pytest.mark.parametrize("job", ["sales_by_dimension", "monthly_sales", "trailing_comparison", "year_over_year"])
 def test_reports_with_large_totals_equal_their_sql(spark, large, job):
     cols, rows = duck_query(large, getattr(sales, f"{job.upper()}_SQL"))
     assert max(v for row in rows for v in row if isinstance(v, Decimal)) > 10**12
