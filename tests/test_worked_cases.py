@@ -55,6 +55,18 @@ def test_consensus_price(spark, landed, expected):
     assert got == pytest.approx(expected) if expected is not None else got is None
 
 
+def test_consensus_computes_each_gap_once(spark):
+    df = spark.range(3).selectExpr("id AS item_id", "rand(1) AS landed_br", "rand(2) AS landed_usa", "rand(3) AS landed_eur")
+    plan = hs.consensus(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("abs(") == 2  # between the first two origins, and from their mean to the third
+
+
+def test_clean_and_unclean_part_numbers(spark):
+    df = spark.createDataFrame([("ab-12/3 x.4",), ("a" + "-1" * 50_000,), ("a-1\n",), ("a--1",), (".a",), ("-",), (".",)], "raw string")
+    keys = df.select("raw", norm_key("raw").alias("key"))
+    assert [r.key for r in keys.collect()] == ["AB-12/3 X.4", "A" + "-1" * 50_000, "A-1", "A-1", "A", "-", None]
+
+
 def test_history_weighted_price(spark):
     prices = spark.createDataFrame([(1, 100.0, 200.0, None, 150.0)],
                                    "item_id long, landed_br double, landed_usa double, landed_eur double, "
