declaration_labelling: a first run no longer shuffles all texts to compare them with no labels

Symptom: declaration_labelling wrote and read five to seven times as much shuffle data as its input holds.
Evidence: On 30,000 declarations (0.02 GB) it wrote 103 MB and read 143 MB. The largest part was a join of all declarations, texts included, with the labels saved so far, of which a first run has none; the rows were read from that join twice.
Fix: When nothing is saved yet, the empty table of labels says so to the optimizer, which leaves the join out. A run that goes on after a stop joins as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 381 -> 376 s, shuffle 1.04 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.49 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 863 -> 862 s, shuffle 6.24 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 203 -> 124 MB; with hot keys, at 1 GB of input CPU 363 -> 364 s, shuffle 1.04 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 102 -> 36 MB.

@@ -94,7 +94,8 @@ def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        # the limit tells the optimizer that there are no rows, so joins with them are left out
+        return spark.createDataFrame([], schema).limit(0)
 
 
 def save_labels(labels: DataFrame, checkpoint: str) -> None:

@@ -190,6 +190,13 @@ def test_labelling_resumes_without_repeating_rows(spark, sf001, tmp_path):
     assert sum(1 for r in first.values() if r[-1]) == n_saved
 
 
+def test_a_first_labelling_run_joins_nothing_to_find_its_rows(spark, tmp_path):
+    declarations = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, None)], "row_id long, description string")
+    pending = lb.pending_rows(declarations, lp.read_checkpoint(spark, str(tmp_path / "nothing")))
+    assert "Join" not in pending._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, pending.collect()), key=str) == sorted(map(tuple, declarations.collect()), key=str)
+
+
 def test_labelling_goes_on_after_a_stop(spark, sf001, tmp_path, monkeypatch):
     out, save = str(tmp_path / "stopped"), lp.save_labels
 
