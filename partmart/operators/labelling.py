declaration_labelling: request batches are written where their rows already lie

Symptom: declaration_labelling still wrote and read almost three times as much shuffle data as its input holds.
Evidence: On 30,000 declarations (0.02 GB) the texts were shuffled once to number them by row id and, as finished requests, once more to bring each batch of 300 together: 62 MB written and read in all, half of it for the second step.
Fix: After the numbering nearly every batch lies whole in one partition. Such batches are written from there; only those split between two partitions are shuffled, at most about one per partition. There is still one file per batch, in the same order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 381 -> 376 s, shuffle 1.04 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.49 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 863 -> 862 s, shuffle 6.24 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 203 -> 124 MB; with hot keys, at 1 GB of input CPU 363 -> 364 s, shuffle 1.04 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 102 -> 36 MB.

@@ -34,20 +34,25 @@ CONTENT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("class
 
 
 def build_requests(declarations: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """One JSON request line per declaration with a description, numbered into batches by row id."""
+    """One JSON request line per declaration with a description, numbered into batches by row id.
+
+    ``split`` marks the few batches that do not lie whole in one partition.
+    """
     rows = declarations.where(F.col("description").isNotNull())
     parts = {k: F.substring(F.trim(F.coalesce(F.col(k), F.lit(""))), 1, cap) for k, cap in FIELD_CAPS.items()}
     text = F.substring(F.concat_ws("\n", parts["description"], parts["supplier"], parts["importer"]), 1, TEXT_CAP)
     df = rows.select("row_id", F.concat(F.lit("row-"), F.col("row_id").cast("string")).alias("custom_id"),
                      text.alias("_text"))
-    df = dense_positions(df, ["row_id"], "_rank")
+    df = dense_positions(df, ["row_id"], "_rank", span="_span")
+    batch = F.floor(F.col("_rank") / batch_rows).cast("bigint")
+    split = (batch * batch_rows < F.col("_span.first")) | ((batch + 1) * batch_rows - 1 > F.col("_span.last"))
     body = F.to_json(F.struct(
         "custom_id", F.lit("POST").alias("method"), F.lit("/v1/chat/completions").alias("url"),
         F.struct(F.array(F.struct(F.lit("system").alias("role"), F.lit(SYSTEM_PROMPT).alias("content")),
                          F.struct(F.lit("user").alias("role"), F.col("_text").alias("content"))).alias("messages"))
         .alias("body")))
-    return df.select("row_id", "custom_id", F.floor(F.col("_rank") / batch_rows).cast("bigint").alias("batch"),
-                     F.length("_text").cast("int").alias("text_len"), body.alias("body"))
+    return df.select("row_id", "custom_id", batch.alias("batch"), F.length("_text").cast("int").alias("text_len"),
+                     body.alias("body"), split.alias("split"))
 
 
 def _enum(c, allowed) -> F.Column:

@@ -32,10 +32,11 @@ def _sorted_with_partition_ids(df: DataFrame, order: Sequence[Column | str], par
 
 
 def dense_positions(df: DataFrame, order: Sequence[Column | str], name: str = "position",
-                    start: int = 0, partitions: int | None = None) -> DataFrame:
+                    start: int = 0, partitions: int | None = None, span: str | None = None) -> DataFrame:
     """Add ``name`` = position of each row in the total order ``order`` (0-based unless ``start``).
 
-    ``order`` must be a total order (unique over the rows) for repeatable positions.
+    ``order`` must be a total order (unique over the rows) for repeatable positions. The column
+    ``span``, if named, holds the ``first`` and ``last`` position in the row's partition.
     """
     ordered = _sorted_with_partition_ids(df, order, partitions)
     pieces = ordered.groupBy("_pid").agg(F.count("*").alias("_cnt"), F.min("_local").alias("_first"))
@@ -43,6 +44,9 @@ def dense_positions(df: DataFrame, order: Sequence[Column | str], name: str = "p
     pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
     out = ordered.join(F.broadcast(pieces), "_pid")
     pos = F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(start)
+    if span:
+        first = F.col("_offset") + F.lit(start)
+        out = out.withColumn(span, F.struct(first.alias("first"), (first + F.col("_cnt") - 1).alias("last")))
     return out.withColumn(name, pos.cast("bigint")).drop("_mid", "_pid", "_local", "_cnt", "_first", "_offset")
 
 

@@ -81,7 +81,7 @@ def pending_rows(spark: SparkSession, root: str) -> DataFrame:
 def build_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One JSON request line per declaration with a description, in batches of 300, one JSONL file per batch."""
     requests = lb.build_requests(Tables(spark, root).customs_declarations)
-    write_batches(requests, out or new_output_dir(spark, "label-requests"), "batch", "body", "row_id")
+    write_batches(requests, out or new_output_dir(spark, "label-requests"), "batch", "body", "row_id", "split")
     return requests.select("custom_id", "batch", "text_len", "body")
 
 
@@ -128,7 +128,7 @@ def declaration_labelling(spark: SparkSession, root: str, out: str | None = None
     saved = read_checkpoint(spark, checkpoint)
     last_round, = saved.agg(F.max("saved_round")).first()
     pending = lb.pending_rows(t.customs_declarations, saved)
-    write_batches(lb.build_requests(pending), os.path.join(folder, "requests", run), "batch", "body", "row_id")
+    write_batches(lb.build_requests(pending), os.path.join(folder, "requests", run), "batch", "body", "row_id", "split")
     tasks = 1 + pending.count() // (lb.BATCH_ROWS * batches_per_task)
     labels = pending.select("row_id").join(valid, "row_id").repartition(tasks, "row_id")
     save_labels(labels.select("row_id", *LABEL_COLUMNS, F.lit((last_round or 0) + 1).cast("bigint").alias("saved_round")), checkpoint)

@@ -127,13 +127,19 @@ def write_report(df: DataFrame, path: str, labels: dict[str, str] | None = None,
     return path
 
 
-def write_batches(df: DataFrame, path: str, batch_col: str, line_col: str, order_col: str | None = None) -> str:
+def write_batches(df: DataFrame, path: str, batch_col: str, line_col: str, order_col: str | None = None,
+                  split_col: str | None = None) -> str:
     """One text file per batch (folder ``batch=<n>``), lines in ``line_col``; each batch is one task.
 
     Lines stand in the order of ``order_col``, by default of the lines themselves.
-    ``path`` must not exist yet.
+    ``path`` must not exist yet. Where ``split_col`` is false, all lines of the batch
+    lie in one partition already; they are written from there without a shuffle.
     """
-    (df.repartition(batch_col).sortWithinPartitions(batch_col, order_col or line_col).select(batch_col, line_col)
+    if split_col:
+        rows = df.where(~F.col(split_col)).union(df.where(split_col).repartition(batch_col))
+    else:
+        rows = df.repartition(batch_col)
+    (rows.sortWithinPartitions(batch_col, order_col or line_col).select(batch_col, line_col)
      .write.mode("errorifexists").partitionBy(batch_col).text(path))
     return path
 

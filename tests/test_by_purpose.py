@@ -19,6 +19,7 @@ from partmart.operators.demand import allocate
 from partmart.operators.tagging import add_words, learn_dictionary, tag_descriptions
 from partmart.params import PIPELINE_FACTORS, AS_OF
 from partmart.plans import labelling as lp
+from partmart.sources.sinks import write_batches
 
 
 def _greedy(demand, offers):
@@ -190,6 +191,22 @@ def test_labelling_resumes_without_repeating_rows(spark, sf001, tmp_path):
     assert sum(1 for r in first.values() if r[-1]) == n_saved
 
 
+def test_only_split_request_batches_move_before_they_are_written(spark, tmp_path):
+    """With missing and repeated row ids, which count as rows of their own."""
+    ids = [None, None, *[7] * 45, *range(10, 3000)]
+    random.Random(5).shuffle(ids)
+    requests = lb.build_requests(spark.createDataFrame([(n, "lift", "", "") for n in ids], "row_id long, description string, supplier string, importer string"), 20)
+    place = requests.withColumn("part", F.spark_partition_id()).groupBy("batch", "split").agg(
+        F.count_distinct("part").alias("parts"), F.count("*").alias("n")).collect()
+    assert len(place) == 152 and all(r.split or (r.parts, r.n) == (1, 20) for r in place)
+    assert 0 < sum(r.split for r in place) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = write_batches(requests, str(tmp_path / "requests"), "batch", "body", "row_id", "split")
+    files = [list(folder.glob("part-*")) for folder in sorted((tmp_path / "requests").glob("batch=*"), key=lambda f: int(f.name[6:]))]
+    assert all(len(parts) == 1 for parts in files) and spark.read.text(out).count() == len(ids)
+    lines = [json.loads(line).get("custom_id") for (file,) in files for line in file.read_text().splitlines()]
+    assert lines == [None if n is None else f"row-{n}" for n in sorted(ids, key=lambda n: n or 0)]
+
+
 def test_a_first_labelling_run_joins_nothing_to_find_its_rows(spark, tmp_path):
     declarations = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, None)], "row_id long, description string")
     pending = lb.pending_rows(declarations, lp.read_checkpoint(spark, str(tmp_path / "nothing")))
